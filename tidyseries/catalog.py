@@ -333,3 +333,34 @@ def csv_export_replace(spark: SparkSession, data_dir: str) -> DataFrame:
         "area": "string", "year": "int", "month": "string", "month_num": "int",
         "total": "double", "prediction": "double"})
     return back.withColumn("line_no", F.col("line_no").cast("int"))
+
+
+# -- streaming ------------------------------------------------------------------------
+
+def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
+    base = work_dir(spark, name)
+    return f"{base}/checkpoint", f"{base}/out"
+
+
+def streaming_crosstab_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tidyseries.streaming.crosstab import streaming_crosstab_ingest as run
+    checkpoint, out = _stream_dirs(spark, "streaming_crosstab_ingest")
+    return run(spark, f"{data_dir.rstrip('/')}/crosstab_lines.parquet", checkpoint, out)
+
+
+def streaming_monthly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tidyseries.streaming.rollups import streaming_monthly_rollup as run
+    checkpoint, out = _stream_dirs(spark, "streaming_monthly_rollup")
+    return run(spark, f"{data_dir.rstrip('/')}/death_facts.parquet", checkpoint, out)
+
+
+def streaming_series_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tidyseries.streaming.series import streaming_series_load as run
+    checkpoint, out = _stream_dirs(spark, "streaming_series_load")
+    return run(spark, f"{data_dir.rstrip('/')}/series_lines.parquet", checkpoint, out)
+
+
+def streaming_top_areas(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tidyseries.streaming.rollups import streaming_top_areas as run
+    checkpoint, out = _stream_dirs(spark, "streaming_top_areas")
+    return run(spark, f"{data_dir.rstrip('/')}/death_facts.parquet", checkpoint, out)
