@@ -4,9 +4,12 @@ A crosstab can only be reshaped as a whole file, and its lines may arrive
 over several batches.  Each batch therefore
 
 1. stages its lines under ``staged/batch_id=<n>`` (bucketed by file),
-2. reshapes every file it touched from all staged lines of that file, and
-   writes the tidy rows under ``tidy/batch_id=<n>`` with a version row per
-   file under ``versions/batch_id=<n>``.
+2. reshapes every file it touched whose staged lines now form a gap-free
+   run from line 0 (so its header records are the true ones), from all
+   staged lines of that file, and writes the tidy rows under
+   ``tidy/batch_id=<n>`` with a version row per file under
+   ``versions/batch_id=<n>``.  A file still missing a line waits; when later
+   lines arrive it is reshaped again as a new version.
 
 Every write is an overwrite of the batch's own folder, so a batch replayed
 after a failure produces the same files.  The ingested table is the tidy
@@ -61,6 +64,10 @@ def streaming_crosstab_ingest(spark: SparkSession, source: str, checkpoint: str,
                   .where(F.col("batch_id") <= batch_id)
                   .join(touched.select("file_id"), "file_id", "left_semi")
                   .select("file_id", "line_no", "line"))
+        gap_free = (staged.groupBy("file_id")
+                    .agg(F.count(F.lit(1)).alias("_n"), F.max("line_no").alias("_last"))
+                    .where(F.col("_n") == F.col("_last") + 1).select("file_id"))
+        staged = staged.join(gap_free, "file_id", "left_semi")
         layouts = C.complete_layouts(staged)
         bad = C.year_label_validation(staged, layouts).where(F.col("emitted_cells") > 0).limit(MAX_LISTED).collect()
         if bad:
