@@ -252,21 +252,24 @@ def unpivot_cells(lines: DataFrame, block_lines: int = DEFAULT_BLOCK_LINES) -> D
         "file_id", "record_idx", "pos", "sex_cell", "age_cell", "value")
 
 
-def _labelled_cells(complete_only: bool = True) -> Column:
-    zipped = F.arrays_zip(F.col("columns").alias("c"), F.col("values").alias("value"),
-                          F.col("complete").alias("ok"))
+def labelled_cells(data: DataFrame, *extra: str, complete_only: bool = True) -> DataFrame:
+    """One row per value cell of ``data`` with its column's labels.
+
+    ``posexplode`` over the value array is code-generated; each cell then
+    looks its labels up by index in the file's column array.
+    """
+    x = data.select(*extra, "columns", "complete", F.posexplode("values").alias("_i", "value"))
     if complete_only:
-        zipped = F.filter(zipped, lambda z: z["ok"])
-    return F.transform(zipped, lambda z: F.struct(
-        z["c"]["pos"].alias("pos"), z["c"]["area"].alias("area"),
-        z["c"]["year_label"].alias("year_label"), z["c"]["month"].alias("month"),
-        z["value"].alias("value")))
+        x = x.where(F.get(F.col("complete"), F.col("_i")))
+    c = F.get(F.col("columns"), F.col("_i"))
+    return x.select(*extra, c["pos"].alias("pos"), c["area"].alias("area"),
+                    c["year_label"].alias("year_label"), c["month"].alias("month"), "value")
 
 
 def attach_headers(lines: DataFrame, block_lines: int = DEFAULT_BLOCK_LINES) -> DataFrame:
     """Value cells of data records with the labels of their column; incomplete columns dropped."""
     d = data_records(lines, numbered=True, block_lines=block_lines)
-    return d.select("file_id", "record_idx", F.inline(_labelled_cells()))
+    return labelled_cells(d, "file_id", "record_idx")
 
 
 def keyed_records(data: DataFrame) -> DataFrame:
@@ -344,8 +347,7 @@ def year_from_label(label: Column | str) -> Column:
 def kept_cells(data: DataFrame, *extra: str) -> DataFrame:
     """Cells of kept records (non-empty keys) at kept columns, with labels and parsed count."""
     d = keyed_records(data).where(_has_keys())
-    return (d.select("file_id", *extra, "sex", "age_group", F.inline(_labelled_cells()))
-             .withColumn("deaths", parse_count("value")))
+    return labelled_cells(d, "file_id", *extra, "sex", "age_group").withColumn("deaths", parse_count("value"))
 
 
 def tidy_rows(lines: DataFrame, layouts: DataFrame | None = None) -> DataFrame:

@@ -13,16 +13,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidyseries.session import checkpoint_root
+from tidyseries.session import checkpointed
 
 
 def with_row_index(df: DataFrame, name: str = "position", start: int = 1) -> DataFrame:
     """Adds a gap-free ``bigint`` index following the DataFrame's partition and row order."""
-    checkpoint_root(df.sparkSession)
-    tagged = df.withColumns({
+    tagged = checkpointed(df.withColumns({
         "_pid": F.spark_partition_id(),
         "_mid": F.monotonically_increasing_id(),
-    }).checkpoint(eager=True)
+    }))
     counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_m0"))
     # One row per partition: the offset table is bounded by the partition count.
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)

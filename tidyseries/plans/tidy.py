@@ -9,7 +9,11 @@ per-file layout table before anything is written:
    expensive second half of this check (reading data records) only runs
    for files that have such a column at all.
 
-Layouts are checkpointed once and reused by the checks and the reshape.
+Layouts are stored once as a Parquet table under the checkpoint root and
+reused by the checks and the reshape.  When suspicious year columns exist,
+the reshape runs once into a staging table that keeps ``year_label``; the
+check reads the staging table and the output is copied from it, so the
+CSV splitting and parsing never run twice.
 """
 
 from __future__ import annotations
@@ -18,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidyseries.operators import crosstab as C
-from tidyseries.session import checkpoint_root
+from tidyseries.session import materialize
 from tidyseries.sources.sinks import write_parquet
 
 MAX_LISTED = 20
@@ -29,8 +33,7 @@ class CrosstabError(ValueError):
 
 
 def _layouts(lines: DataFrame) -> DataFrame:
-    checkpoint_root(lines.sparkSession)
-    return C.file_layouts(lines).checkpoint(eager=True)
+    return materialize(C.file_layouts(lines), "crosstab-layouts")
 
 
 def offending_year_columns(lines: DataFrame, layouts: DataFrame) -> DataFrame:
@@ -41,25 +44,41 @@ def offending_year_columns(lines: DataFrame, layouts: DataFrame) -> DataFrame:
     return C.year_label_validation(lines, complete).where(F.col("emitted_cells") > 0)
 
 
-def validate_crosstabs(lines: DataFrame, layouts: DataFrame) -> None:
-    """Raises :class:`CrosstabError` naming the files the reshape must not accept."""
+def _check_short(lines: DataFrame, layouts: DataFrame) -> None:
     short = C.short_files(lines, layouts).limit(MAX_LISTED).collect()
     if short:
         listed = ", ".join(f"{r['file_id']} ({r['records']} records)" for r in short)
         raise CrosstabError(f"crosstab files with fewer than four records: {listed}")
-    bad = offending_year_columns(lines, layouts).limit(MAX_LISTED).collect()
+
+
+def _raise_bad_years(bad: list) -> None:
     if bad:
-        listed = ", ".join(f"{r['file_id']} (column {r['pos']}, year label {r['year_label']!r})" for r in bad)
+        listed = ", ".join(f"{r['file_id']} (year label {r['year_label']!r})" for r in bad)
         raise CrosstabError(f"non-integer year labels above emitted counts in files: {listed}")
 
 
+def validate_crosstabs(lines: DataFrame, layouts: DataFrame) -> None:
+    """Raises :class:`CrosstabError` naming the files the reshape must not accept."""
+    _check_short(lines, layouts)
+    _raise_bad_years(offending_year_columns(lines, layouts).limit(MAX_LISTED).collect())
+
+
 def crosstab_to_tidy(lines: DataFrame, out_path: str) -> DataFrame:
     """Validates, reshapes and writes the tidy counts as Parquet; returns the stored table."""
+    spark = lines.sparkSession
     layouts = _layouts(lines)
-    validate_crosstabs(lines, layouts)
+    _check_short(lines, layouts)
     complete = layouts.where(F.col("header_records") == C.HEADER_RECORDS)
-    write_parquet(C.tidy_counts(lines, complete), out_path)
-    return lines.sparkSession.read.parquet(out_path)
+    if C.bad_year_columns(complete).limit(1).count() == 0:
+        write_parquet(C.tidy_counts(lines, complete), out_path)
+        return spark.read.parquet(out_path)
+    staged = materialize(C.tidy_rows(lines, complete), "crosstab-tidy-staging")
+    _raise_bad_years(staged.where(F.col("year").isNull())
+                     .select("file_id", "year_label").distinct().limit(MAX_LISTED).collect())
+    write_parquet(staged.select(
+        "sex", "age_group", "area", F.col("year").cast("int").alias("year"), "month",
+        F.col("deaths").cast("bigint").alias("deaths")), out_path)
+    return spark.read.parquet(out_path)
 
 
 def crosstab_quarantine(lines: DataFrame, out_dir: str) -> DataFrame:

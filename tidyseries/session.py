@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -35,6 +35,27 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/tidyseries/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Writes ``df`` as a Parquet table under the checkpoint root and returns it read back.
+
+    Cuts lineage so later actions reuse the stored rows, and survives the
+    loss of executors; row order is not kept.
+    """
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Reliable checkpoint that keeps partitions and row order, computing ``df`` only once."""
+    checkpoint_root(df.sparkSession)
+    df.persist()
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
+
+
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "tidyseries") -> SparkSession:
     """A local session with the settings the jobs are tuned for (tests and timing runs)."""
     return (SparkSession.builder.master(f"local[{cores}]").appName(app)
