@@ -364,3 +364,8 @@ def streaming_top_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     from tidyseries.streaming.rollups import streaming_top_areas as run
     checkpoint, out = _stream_dirs(spark, "streaming_top_areas")
     return run(spark, f"{data_dir.rstrip('/')}/death_facts.parquet", checkpoint, out)
+
+
+def approx_top_areas(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tidyseries.operators.heavy_hitters import approx_top_areas as run
+    return run(_facts(spark, data_dir))
