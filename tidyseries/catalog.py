@@ -24,7 +24,7 @@ from tidyseries.plans import rollups as PM
 from tidyseries.plans import tidy as PT
 from tidyseries.sources.sinks import export_single_csv, read_exported_csv
 from tidyseries.sources.tables import TABLE_NAMES, read_table
-from tidyseries.session import work_dir
+from tidyseries.session import materialize, work_dir
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -246,7 +246,10 @@ def series_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- backtest -------------------------------------------------------------------------
 
 def _tagged(spark: SparkSession, data_dir: str) -> DataFrame:
-    return B.temporal_holdout(B.monthly_series(_facts(spark, data_dir)))
+    # The series is bounded by the label sets; storing it once spares every
+    # later action (latest year, side checks, means) a pass over the facts.
+    series = materialize(B.monthly_series(_facts(spark, data_dir)), "monthly-series")
+    return B.temporal_holdout(series)
 
 
 def temporal_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
