@@ -62,3 +62,14 @@ def test_series_number_parsing(spark):
 def test_split_csv_record(spark):
     got = apply(spark, ['a,"b,c",,"x""y"', "", ",,", ' a ,"4,234"'], split_csv_record)
     assert got == [["a", "b,c", "", 'x"y'], [""], ["", "", ""], [" a ", "4,234"]]
+
+
+def test_csv_cell_agrees_with_the_full_split(spark):
+    from tidyseries.functions import csv_cell
+    lines = ['"Nota: cifras, corte 2021"', 'a,"b,c",d', '"x""y",z', '"ab"junk,c', "solo", "", ",", '"open,b']
+    df = spark.createDataFrame([(t,) for t in lines], "line string")
+    rows = df.select(split_csv_record("line").alias("all"), csv_cell("line", 0).alias("c0"),
+                     csv_cell("line", 1).alias("c1")).collect()
+    for r in rows:
+        full = list(r["all"]) + ["", ""]
+        assert (r["c0"], r["c1"]) == (full[0], full[1])

@@ -48,10 +48,12 @@ def csv_cell(line: Column | str, index: int) -> Column:
     """Cell ``index`` of a CSV line, unquoted; ``""`` when the line has fewer cells.
 
     An anchored match that reads only the start of the line, for the row keys
-    of very wide records.
+    of very wide records.  Atomic groups keep a quoted cell whole, as
+    :func:`split_csv_record` does: a comma inside quotes never splits, and
+    text between a closing quote and the next comma is skipped.
     """
     line = F.col(line) if isinstance(line, str) else line
-    pattern = rf"^(?:(?:{CELL}),){{{index}}}({CELL})"
+    pattern = rf"^(?:(?>{CELL})[^,]*+,){{{index}}}((?>{CELL}))"
     return _unquote(F.regexp_extract(line, pattern, 1))
 
 
