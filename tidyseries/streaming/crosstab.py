@@ -56,8 +56,10 @@ def streaming_crosstab_ingest(spark: SparkSession, source: str, checkpoint: str,
 
     def process(batch: DataFrame, batch_id: int) -> None:
         staged_batch = f"{out}/staged/batch_id={batch_id}"
-        batch.withColumn("bucket", _bucket()).write.mode("overwrite").partitionBy("bucket").parquet(staged_batch)
-        touched = spark.read.parquet(staged_batch).select("file_id", "bucket").distinct()
+        arrived = batch.withColumn("bucket", _bucket()).persist()
+        # One shuffle by bucket, so each bucket is one file per batch.
+        arrived.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(staged_batch)
+        touched = arrived.select("file_id", "bucket").distinct()
         buckets = [r[0] for r in touched.select("bucket").distinct().collect()]  # at most BUCKETS values
         staged = (spark.read.parquet(f"{out}/staged")
                   .where(F.col("bucket").isin(buckets))
@@ -67,16 +69,29 @@ def streaming_crosstab_ingest(spark: SparkSession, source: str, checkpoint: str,
         gap_free = (staged.groupBy("file_id")
                     .agg(F.count(F.lit(1)).alias("_n"), F.max("line_no").alias("_last"))
                     .where(F.col("_n") == F.col("_last") + 1).select("file_id"))
-        staged = staged.join(gap_free, "file_id", "left_semi")
-        layouts = C.complete_layouts(staged)
-        bad = C.year_label_validation(staged, layouts).where(F.col("emitted_cells") > 0).limit(MAX_LISTED).collect()
-        if bad:
-            listed = ", ".join(f"{r['file_id']} (column {r['pos']})" for r in bad)
-            raise CrosstabError(f"non-integer year labels above emitted counts in files: {listed}")
+        staged = staged.join(gap_free, "file_id", "left_semi").persist()
+        try:
+            _reshape_batch(staged, batch_id)
+        finally:
+            staged.unpersist()
+            arrived.unpersist()
+
+    def _reshape_batch(staged: DataFrame, batch_id: int) -> None:
+        layouts_path = f"{out}/layouts/batch_id={batch_id}"
+        C.complete_layouts(staged).write.mode("overwrite").parquet(layouts_path)
+        layouts = spark.read.parquet(layouts_path)
+        tidy_path = f"{out}/tidy/batch_id={batch_id}"
         rows = C.tidy_rows(staged, layouts).select(
-            "file_id", *[F.col(c).cast(t).alias(c) for c, t in zip(
+            "file_id", "year_label", *[F.col(c).cast(t).alias(c) for c, t in zip(
                 C.TIDY_COLUMNS, ("string", "string", "string", "int", "string", "bigint"))])
-        rows.write.mode("overwrite").parquet(f"{out}/tidy/batch_id={batch_id}")
+        rows.write.mode("overwrite").parquet(tidy_path)
+        # Rows of this batch stay invisible until its versions are written, so
+        # a failed check leaves the ingested table as it was.
+        bad = (spark.read.parquet(tidy_path).where(F.col("year").isNull())
+               .select("file_id", "year_label").distinct().limit(MAX_LISTED).collect())
+        if bad:
+            listed = ", ".join(f"{r['file_id']} (year label {r['year_label']!r})" for r in bad)
+            raise CrosstabError(f"non-integer year labels above emitted counts in files: {listed}")
         layouts.select("file_id").write.mode("overwrite").parquet(f"{out}/versions/batch_id={batch_id}")
 
     run_available(lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(process))
