@@ -52,3 +52,12 @@ def top_k_per_group(df: DataFrame, group: list[str], k: int, order: list[Column]
     """The first ``k`` rows of every group; Spark applies the limit per task before the shuffle."""
     w = Window.partitionBy(*group).orderBy(*order)
     return df.withColumn(name, F.row_number().over(w)).where(F.col(name) <= k)
+
+
+def rank_labels(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
+    """Numbers the rows of a per-label aggregate (one row per year, month or sex) 1..n.
+
+    Only for tables whose size is bounded by a label set, such as the yearly
+    or monthly totals of a report; larger tables use :func:`sorted_positions`.
+    """
+    return df.withColumn(name, F.row_number().over(Window.orderBy(*order)))

@@ -6,11 +6,11 @@ rollups they come from do.  Rankings break ties by ascending label.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidyseries.functions.text import trim_spaces
-from tidyseries.operators.ordering import sorted_positions, top_k, top_k_per_group
+from tidyseries.operators.ordering import rank_labels, sorted_positions, top_k, top_k_per_group
 from tidyseries.operators.rollups import known_months, monthly_by_area, with_month_number
 
 TOP_K = 15
@@ -41,9 +41,8 @@ def seasonality_by_area(facts: DataFrame) -> DataFrame:
 def segment_totals(facts: DataFrame) -> DataFrame:
     """All-time total per sex label, ranked largest first (ties by sex)."""
     totals = known_months(facts).groupBy("sex").agg(F.sum("deaths").cast("bigint").alias("total"))
-    ranked = totals.withColumn("position", F.row_number().over(
-        Window.orderBy(F.desc("total"), F.asc("sex"))).cast("int"))
-    return ranked.select("sex", "total", "position")
+    ranked = rank_labels(totals, [F.desc("total"), F.asc("sex")])
+    return ranked.select("sex", "total", F.col("position").cast("int").alias("position"))
 
 
 def year_range(facts: DataFrame) -> DataFrame:
@@ -112,16 +111,14 @@ def descriptive_reports(facts: DataFrame, k: int = TOP_K) -> DataFrame:
     by_area = monthly.groupBy("area").agg(F.sum("total").alias("total"))
     top = top_k(by_area, k, [F.desc("total"), F.asc("area")]).select(
         F.lit("top_areas").alias("report"), F.col("area").alias("label"), "position", "total")
-    yearly = monthly.groupBy("year").agg(F.sum("total").alias("total"))
+    yearly = rank_labels(monthly.groupBy("year").agg(F.sum("total").alias("total")), [F.asc("year")])
     yearly = yearly.select(F.lit("yearly").alias("report"), F.col("year").cast("string").alias("label"),
-                           F.row_number().over(Window.orderBy("year")).alias("position"), "total")
-    season = monthly.groupBy("month_num").agg(F.sum("total").alias("total"))
+                           "position", "total")
+    season = rank_labels(monthly.groupBy("month_num").agg(F.sum("total").alias("total")), [F.asc("month_num")])
     season = season.select(F.lit("seasonality").alias("report"), F.col("month_num").cast("string").alias("label"),
-                           F.row_number().over(Window.orderBy("month_num")).alias("position"), "total")
-    by_sex = known.groupBy("sex").agg(F.sum("deaths").alias("total"))
-    by_sex = by_sex.select(F.lit("by_sex").alias("report"), F.col("sex").alias("label"),
-                           F.row_number().over(Window.orderBy(F.desc("total"), F.asc("sex"))).alias("position"),
-                           "total")
+                           "position", "total")
+    by_sex = rank_labels(known.groupBy("sex").agg(F.sum("deaths").alias("total")), [F.desc("total"), F.asc("sex")])
+    by_sex = by_sex.select(F.lit("by_sex").alias("report"), F.col("sex").alias("label"), "position", "total")
     out = top.unionByName(yearly).unionByName(season).unionByName(by_sex)
     return out.select("report", "label", F.col("position").cast("int").alias("position"),
                       F.col("total").cast("double").alias("total"))
