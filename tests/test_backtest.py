@@ -98,3 +98,14 @@ def test_baseline_and_sample(spark):
     assert E.sample_predictions(s, n=5).count() == 5
     assert E.sample_predictions(s, n=5).exceptAll(E.sample_predictions(s.repartition(3), n=5)).count() == 0
     assert E.sample_predictions(s).count() == 24
+
+
+def test_metrics_of_an_empty_series_are_null(spark):
+    empty = series(spark).limit(0)
+    tagged = B.temporal_holdout(empty)
+    train = tagged.where("split = 'train'").drop("split")
+    test = tagged.where("split = 'test'").drop("split")
+    m = E.backtest_metrics(E.seasonal_mean_baseline(train, test)).first()
+    assert (m["n"], m["rmse"], m["mae"], m["r2"]) == (0, None, None, None)
+    with pytest.raises(ValueError, match="no training rows"):
+        B.checked_sides(tagged)

@@ -292,7 +292,10 @@ def crosstab_to_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _baseline_scored(spark: SparkSession, data_dir: str) -> DataFrame:
-    train, test = B.checked_sides(_tagged(spark, data_dir))
+    # No side check here: with no test rows the metrics are NULL and n is 0.
+    tagged = _tagged(spark, data_dir)
+    train = tagged.where(F.col("split") == "train").drop("split")
+    test = tagged.where(F.col("split") == "test").drop("split")
     return E.seasonal_mean_baseline(train, test)
 
 
