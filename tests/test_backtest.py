@@ -109,3 +109,37 @@ def test_metrics_of_an_empty_series_are_null(spark):
     assert (m["n"], m["rmse"], m["mae"], m["r2"]) == (0, None, None, None)
     with pytest.raises(ValueError, match="no training rows"):
         B.checked_sides(tagged)
+
+
+def test_compare_models_matches_a_brute_force_count(spark):
+    base = scored(spark, [4, 6, 10], [5, 5, 5]).union(
+        spark.createDataFrame([("B", 2020, "m1", 1, 7.0, 7.0)], scored(spark, [1], [1]).schema))
+    model = scored(spark, [4, 6, 10], [4, 8, 10]).union(
+        spark.createDataFrame([("B", 2020, "m1", 1, 7.0, 9.0),
+                               ("C", 2020, "m1", 1, 1.0, 1.0)], scored(spark, [1], [1]).schema))
+    got = {r["area"]: r.asDict() for r in E.compare_models(base, model).collect()}
+    assert set(got) == {"A", "B"}
+    assert (got["A"]["n"], got["A"]["baseline_mae"], got["A"]["model_mae"]) == (3, pytest.approx(7 / 3), 2 / 3)
+    assert got["A"]["model_better"] is True
+    assert (got["B"]["baseline_mae"], got["B"]["model_mae"], got["B"]["model_better"]) == (0.0, 2.0, False)
+
+
+def test_forest_holds_out_the_latest_year_and_beats_a_flat_forecast(spark, data_dir):
+    from tidyseries import catalog
+
+    tagged = catalog.temporal_holdout(spark, data_dir)
+    train_mean = tagged.where("split = 'train'").agg(F.avg("total")).first()[0]
+    predicted = catalog.forest_predict(spark, data_dir).toPandas()
+    test = tagged.where("split = 'test'").select("area", "year", "month", "total").toPandas()
+    assert len(predicted) == len(test) > 0
+    assert predicted["year"].nunique() == 1 and predicted["year"].iloc[0] == tagged.agg(F.max("year")).first()[0]
+    err = predicted["total"] - predicted["prediction"]
+    rmse = math.sqrt((err ** 2).mean())
+    flat_rmse = math.sqrt(((predicted["total"] - train_mean) ** 2).mean())
+    assert rmse < flat_rmse
+    metrics = E.backtest_metrics(spark.createDataFrame(predicted)).first()
+    sst = ((predicted["total"] - predicted["total"].mean()) ** 2).sum()
+    assert metrics["n"] == len(predicted)
+    assert metrics["rmse"] == pytest.approx(rmse)
+    assert metrics["mae"] == pytest.approx(err.abs().mean())
+    assert metrics["r2"] == pytest.approx(1 - (err ** 2).sum() / sst)

@@ -331,6 +331,16 @@ def sample_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.sample_predictions(_baseline_scored(spark, data_dir))
 
 
+def forest_backtest_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """RMSE, MAE and R2 of the forest's own predictions of the held-out year."""
+    return E.backtest_metrics(forest_predict(spark, data_dir))
+
+
+def baseline_vs_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per area, the seasonal-mean baseline and the forest scored on the held-out year."""
+    return E.compare_models(_baseline_scored(spark, data_dir), forest_predict(spark, data_dir))
+
+
 def csv_export_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = _baseline_scored(spark, data_dir)
     out = work_dir(spark, "csv_export_replace")
