@@ -22,7 +22,7 @@ from tidyseries.plans import backtest as PB
 from tidyseries.plans import roundtrip as PR
 from tidyseries.plans import rollups as PM
 from tidyseries.plans import tidy as PT
-from tidyseries.sources.sinks import export_single_csv, read_exported_csv
+from tidyseries.sources.sinks import export_single_csv, read_exported_csv, write_parquet
 from tidyseries.sources.tables import TABLE_NAMES, read_table
 from tidyseries.session import materialize, work_dir
 
@@ -111,6 +111,10 @@ def repair_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.repair_encoding(_lines(spark, data_dir))
 
 
+def parse_year_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return C.parse_year_labels(_lines(spark, data_dir))
+
+
 def year_label_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.year_label_validation(_lines(spark, data_dir))
 
@@ -137,6 +141,21 @@ def crosstab_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- rollups and reports ---------------------------------------------------------
 
+def parquet_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _facts(spark, data_dir)
+
+
+def monthly_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    return M.monthly_by_area(_facts(spark, data_dir))
+
+
+def parquet_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly totals per area written as a Parquet table and read back from storage."""
+    path = write_parquet(M.monthly_by_area(_facts(spark, data_dir)),
+                         f"{work_dir(spark, 'parquet_sink')}/monthly_by_area")
+    return spark.read.parquet(path)
+
+
 def trim_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.trim_labels(_facts(spark, data_dir))
 
@@ -223,6 +242,10 @@ def csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- monthly-series files -----------------------------------------------------------
 
+def csv_scan_raw(spark: SparkSession, data_dir: str) -> DataFrame:
+    return S.raw_fields(_series_lines(spark, data_dir))
+
+
 def csv_scan_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.csv_scan_inferred(_series_lines(spark, data_dir))
 
@@ -260,6 +283,11 @@ def random_split_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.random_split_fallback(B.monthly_series(_facts(spark, data_dir)))
 
 
+def project_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The split-tagged monthly series cut back to the output columns."""
+    return B.project_columns(_tagged(spark, data_dir))
+
+
 def index_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.index_categories(_tagged(spark, data_dir))
 

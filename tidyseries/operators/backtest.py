@@ -149,6 +149,15 @@ def assemble_features(tagged: DataFrame) -> DataFrame:
                      indices.cast("array<int>").alias("indices"), values.alias("values"))
 
 
+# The series columns a scored or featured table is cut back to for output.
+OUTPUT_COLUMNS = ("area", "year", "month", "month_num", "total")
+
+
+def project_columns(df: DataFrame, names: tuple[str, ...] | list[str] = OUTPUT_COLUMNS) -> DataFrame:
+    """Keeps the named columns, in that order, dropping model intermediates such as feature vectors."""
+    return df.select(*names)
+
+
 @dataclass(frozen=True)
 class ForestSettings:
     num_trees: int = NUM_TREES
@@ -188,4 +197,4 @@ def forest_trees(model: PipelineModel) -> list[tuple[int, int, int]]:
 
 def forest_predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """Scores rows; the prediction is the mean of the trees' outputs, not rounded."""
-    return model.transform(rows).select("area", "year", "month", "month_num", "total", "prediction")
+    return project_columns(model.transform(rows), (*OUTPUT_COLUMNS, "prediction"))

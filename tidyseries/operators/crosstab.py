@@ -375,6 +375,18 @@ def bad_year_columns(layouts: DataFrame) -> DataFrame:
             .select("file_id", "pos", "year_label"))
 
 
+def parse_year_labels(lines: DataFrame, layouts: DataFrame | None = None) -> DataFrame:
+    """Every kept column of complete files with its year label parsed: ``(file_id, pos, year_label, year)``.
+
+    ``year`` is NULL where the label is not an optional sign and digits that
+    fit an ``int``; the reshape plan refuses to publish while any such column
+    exists (see :func:`bad_year_columns`).
+    """
+    lay = complete_layouts(lines) if layouts is None else layouts
+    return (lay.select("file_id", F.inline("kept"))
+            .select("file_id", "pos", "year_label", year_from_label("year_label").alias("year")))
+
+
 def year_label_validation(lines: DataFrame, layouts: DataFrame | None = None) -> DataFrame:
     """Kept columns with a non-integer year label and how many counts they would emit."""
     lay = complete_layouts(lines) if layouts is None else layouts
