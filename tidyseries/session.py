@@ -46,6 +46,39 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+class WorkTables:
+    """Intermediate Parquet tables of one run, deleted when the ``with`` block ends.
+
+    Cuts lineage like :func:`materialize`; a result that outlives the block is
+    stored with :func:`materialize` before the block ends.
+    """
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark = spark
+        self.folder = work_dir(spark, name)
+        self.paths: dict[str, str] = {}
+
+    def store(self, df: DataFrame, name: str) -> DataFrame:
+        """Writes ``df`` as the table ``name`` of this run and returns it read back."""
+        self.paths[name] = f"{self.folder}/{name}"
+        df.write.parquet(self.paths[name])
+        return self.spark.read.schema(df.schema).parquet(self.paths[name])
+
+    def drop(self, name: str) -> None:
+        """Deletes one table of this run that nothing will read any more."""
+        self._delete(self.paths.pop(name))
+
+    def _delete(self, path: str) -> None:
+        target = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        target.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(target, True)
+
+    def __enter__(self) -> "WorkTables":
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._delete(self.folder)
+
+
 def checkpointed(df: DataFrame) -> DataFrame:
     """Reliable checkpoint that keeps partitions and row order, computing ``df`` only once."""
     checkpoint_root(df.sparkSession)
