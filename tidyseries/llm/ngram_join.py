@@ -11,9 +11,11 @@ the other, which bounds what any part of the matrix must show:
 2. The others, one for each distinct set, give their whole rows.  Their
    shingles are ordered from rare to frequent, and of each row only the leading
    fifth is multiplied, so passages that many documents share rarely meet.
-3. Overlap is counted between each document and the first document of its
-   columns, and exact sets decide.  What that connects is a component already,
-   so the rest of the product is taken only between different components.
+   A row with more than a fifth of its shingles to itself links to none.
+3. Overlap is counted between each document and the most typical document of
+   its columns, and exact sets decide.  What that connects is a component
+   already, so the rest of the product is taken only between different
+   components, where sizes and parities leave room for a link.
 
 Columns of any length are joined and summed by Spark; no column is gathered
 in a task.  Hashes have 64 bits.
@@ -23,7 +25,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidyseries.llm.components import connected_components
@@ -32,8 +34,9 @@ from tidyseries.llm.word_hashes import mixed, shingle_hashes, word_hashes
 from tidyseries.session import WorkTables, materialize
 
 WIDTH = 5
-#: Counters of the shingle frequencies that order the rows; only speed depends on their number.
-COUNTERS = 1 << 22
+#: Each set also has the parity of its shingles in this many classes.  Where two sets differ
+#: in parity they differ in a shingle, so the parities bound how unlike the sets are.
+CLASSES = 512
 
 
 def _least(n, share: int = 80):
@@ -84,32 +87,14 @@ def _sets_of(wanted):
             some = batch.filter(pa.array(may_contain(wanted.value, batch.column("doc_id").fill_null(-1).to_numpy(
                 zero_copy_only=False))))
             if some.num_rows:
-                yield pa.RecordBatch.from_arrays([some.column("doc_id"), _lists(_row_sets(some.column("text")))],
-                                                 names=["doc", "shingles"])
+                sets = _row_sets(some.column("text"))
+                parity = [np.packbits(np.bincount((s % CLASSES).astype(np.int64), minlength=CLASSES).astype(np.uint8) & 1)
+                          .view(np.uint64) for s in sets]
+                yield pa.RecordBatch.from_arrays([some.column("doc_id"), _lists(sets), _lists(parity)],
+                                                 names=["doc", "shingles", "parity"])
     return read
 
 
-def _columns_of(frequency):
-    """Per document the leading, rarest shingles that other documents have too."""
-    def order(batches):
-        for batch in _parts(batches):
-            docs, sizes, kept = [], [], []
-            for doc, row in zip(batch.column("doc").to_pylist(), batch.column("shingles")):
-                s = row.values.to_numpy()
-                often = frequency.value[s & (COUNTERS - 1)]
-                if (often > 1).sum() < _least(len(s)):
-                    continue
-                lead = np.lexsort((s, often))[:len(s) - _least(len(s)) + 1]
-                lead = lead[often[lead] > 1]
-                docs.append(np.full(len(lead), doc, np.int64))
-                sizes.append(np.full(len(lead), len(s), np.int64))
-                kept.append(s[lead])
-            if docs:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in (docs, sizes, kept)],
-                                                 names=["doc", "n", "shingle"])
-    return order
-
-
 def _linked(batches):
     """Keeps the pairs whose whole sets reach the threshold."""
     for batch in _parts(batches):
@@ -121,6 +106,19 @@ def _linked(batches):
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
+def _leading_columns(sets: DataFrame) -> DataFrame:
+    """``(doc, n, typical, shingle)``: of each set the rarest fifth, without shingles that no other set has."""
+    rows = sets.select("doc", F.size("shingles").cast("long").alias("n"), F.explode("shingles").alias("shingle"))
+    often = rows.groupBy("shingle").agg(F.count("*").alias("often")).where("often > 1")
+    own = Window.partitionBy("doc")
+    least = F.floor((F.col("n") * 80 + 99) / 100)
+    return (rows.join(often, "shingle")
+            .withColumns({"shared": F.count("*").over(own), "typical": F.sum(F.log("often")).over(own) / F.col("n"),
+                          "place": F.row_number().over(own.orderBy("often", "shingle"))})
+            .where((F.col("shared") >= least) & (F.col("place") + F.col("n") - F.col("shared") <= F.col("n") - least + 1))
+            .select("doc", "n", "typical", "shingle"))
+
+
 def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     x = sets.select(F.col("doc").alias("a"), F.col("shingles").alias("x"))
     y = sets.select(F.col("doc").alias("b"), F.col("shingles").alias("y"))
@@ -141,29 +139,24 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     with WorkTables(spark, "ngram-join") as tables:
         profiles = tables.store(docs.mapInArrow(
             _profiles, "doc_id long, n long, f1 long, f2 long, needed long, leading array<long>"), "profiles")
-        some = profiles.where("n > 0 and doc_id is not null")
         # Documents that share enough of their leading shingles.
-        leading = some.select("doc_id", "needed", F.explode("leading").alias("shingle"))
-        shared = (leading.groupBy("shingle").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"))
-                  .where("a < b").select("shingle"))
+        leading = profiles.where("doc_id is not null").select("doc_id", "needed", F.explode("leading").alias("shingle"))
+        shared = leading.groupBy("shingle").count().where("count > 1").select("shingle")
         near = tables.store(leading.join(shared, "shingle", "left_semi").groupBy("doc_id")
                             .agg(F.count("*").alias("found"), F.min("needed").alias("needed"))
                             .where("found >= needed").select("doc_id"), "near")
+        ids = tables.store(profiles.select("doc_id", "n", "f1", "f2"), "ids")
+        tables.drop("profiles")
         # Equal sets are one class, named by its smallest document.
-        classes = tables.store(some.join(near, "doc_id", "left_semi").groupBy("n", "f1", "f2")
+        classes = tables.store(ids.join(near, "doc_id", "left_semi").groupBy("n", "f1", "f2")
                                .agg(F.min("doc_id").alias("doc")), "classes")
         wanted = spark.sparkContext.broadcast(key_bitmap(classes.select("doc")))
-        sets = tables.store(docs.where("doc_id is not null").mapInArrow(_sets_of(wanted), "doc long, shingles array<long>")
+        sets = tables.store(docs.where("doc_id is not null")
+                            .mapInArrow(_sets_of(wanted), "doc long, shingles array<long>, parity array<long>")
                             .join(classes.select("doc"), "doc", "left_semi").dropDuplicates(["doc"]), "sets")
-        counts = (sets.select(F.explode("shingles").alias("shingle"))
-                  .groupBy(F.col("shingle").bitwiseAND(COUNTERS - 1).cast("int").alias("counter"))
-                  .agg(F.count("*").cast("int").alias("often")).where("often > 1").toArrow())
-        often = np.ones(COUNTERS, np.int32)
-        often[counts["counter"].to_numpy()] = counts["often"].to_numpy()
-        frequency = spark.sparkContext.broadcast(often)
-        columns = tables.store(sets.mapInArrow(_columns_of(frequency), "doc long, n long, shingle long"), "columns")
-        # Each document against the first document of its columns: the one with most in common.
-        first = (columns.groupBy("shingle").agg(F.min_by("doc", F.xxhash64("doc")).alias("pivot"),
+        columns = tables.store(_leading_columns(sets), "columns")
+        # Each document against the most typical one of its columns: the one it meets in most of them.
+        first = (columns.groupBy("shingle").agg(F.max_by("doc", F.struct("typical", "doc")).alias("pivot"),
                                                 F.count("*").alias("docs")).where("docs > 1"))
         stars = (columns.join(first, "shingle").where("doc != pivot").groupBy("doc", "pivot").count()
                  .groupBy("doc").agg(F.max_by("pivot", F.struct("count", "pivot")).alias("pivot")))
@@ -176,20 +169,22 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
                         .agg(F.count("*").alias("components"),
                              F.max_by("component", F.struct("count", "component")).alias("main"))
                         .where("components > 1").select("shingle", "main"))
-        rest = placed.join(open_columns, "shingle")
-        minor = rest.where("component != main").select(
-            "shingle", F.col("doc").alias("a"), F.col("n").alias("n_a"), F.col("component").alias("c_a"))
-        major = rest.select("shingle", F.col("doc").alias("b"), F.col("n").alias("n_b"),
-                            F.col("component").alias("c_b"))
+        rest = (placed.join(open_columns, "shingle").join(sets.select("doc", "parity"), "doc")
+                .select("shingle", "doc", "n", "component", "main", "parity"))
+        minor = rest.where("component != main").toDF("shingle", "a", "n_a", "c_a", "main", "p_a").drop("main")
+        major = rest.toDF("shingle", "b", "n_b", "c_b", "main", "p_b").drop("main")
+        unlike = sum(F.bit_count(F.col("p_a")[i].bitwiseXOR(F.col("p_b")[i])) for i in range(CLASSES // 64))
+        # A link leaves at most a ninth of the two sizes together in only one of the sets.
         pairs = (minor.join(major, "shingle")
                  .where("c_a != c_b and 100 * least(n_a, n_b) >= 80 * greatest(n_a, n_b)")
+                 .where(9 * unlike <= F.col("n_a") + F.col("n_b"))
                  .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
         more = tables.store(_verified(pairs, sets), "more")
         groups = connected_components(links.union(more), tables, "all")
         roots = (classes.join(groups.withColumnRenamed("node", "doc"), "doc", "left")
                  .select("n", "f1", "f2", F.coalesce("component", "doc").alias("component")))
         # Every class takes its group's smallest document; documents outside stay alone.
-        named = profiles.join(roots, ["n", "f1", "f2"], "left")
+        named = ids.join(roots, ["n", "f1", "f2"], "left")
         return materialize(named.select(
             "doc_id", F.col("n").alias("n_shingles"),
             F.when(F.col("n") > 0, F.coalesce("component", "doc_id")).otherwise(F.col("doc_id")).alias("component_id")),
