@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from tidyseries.functions import (
+    is_blank_line,
     month_number,
     parse_count,
     parse_decimal_double,
@@ -31,6 +32,24 @@ def test_trim_spaces_only(spark):
     assert apply(spark, [" Enero ", "\tEnero", " Enero"], trim_spaces) == ["Enero", "\tEnero", " Enero"]
 
 
+def test_line_ends_are_not_spaces(spark):
+    assert apply(spark, ["a \r", "a \x85", "  "], trim_spaces) == ["a \r", "a \x85", ""]
+    assert apply(spark, ["", "  ", "\r", "\x85", " \u2028"], is_blank_line) == [True, True, False, False, False]
+    assert apply(spark, ["2011\r", "2011\n", "2011"], parse_truncated_int) == [None, None, 2011]
+    assert apply(spark, ["57.0\r", "57.0"], parse_decimal_double) == [None, 57.0]
+
+
+def test_counts_are_cut_exactly(spark):
+    cases = {"9223372036854775808.0": 0, "9223372036854775807.9": 2 ** 63 - 1, "0.99999999999999999999": 0, "-2.9": -2,
+             ".5": 0, "12.5e1": 125, "1e30": 0, "+3": 3}
+    assert apply(spark, list(cases), parse_count) == list(cases.values())
+
+
+def test_text_after_a_closing_quote_stays(spark):
+    lines = ['"ab"junk,c', '"a,b",c', '"a""b"x"",d', '""', 'a,']
+    assert apply(spark, lines, split_csv_record) == [['"ab"junk', "c"], ["a,b", "c"], ['"a""b"x""', "d"], [""], ["a", ""]]
+
+
 def test_repair_year_spelling(spark):
     damaged = ["5 a�os", "A�o", "M�xico", "A�O"]
     assert apply(spark, damaged, repair_year_spelling) == ["5 años", "Año", "M�xico", "A�O"]

@@ -11,7 +11,7 @@ TYPES = {"area": "string", "year": "int", "month": "string", "month_num": "int",
 
 def monthly(spark):
     rows = [("B", 2020, "Enero", 1, 5), ("A, sur", 2020, 'Mes "x"', None, 7), (" A ", 2021, "Enero", 1, 3),
-            ("", 2019, "Marzo", 3, 1)]
+            ("", 2019, "Marzo", 3, 1), ("Two\nlines", 2020, "Enero", 1, 2)]
     return spark.createDataFrame(rows, "area string, year int, month string, month_num int, total bigint")
 
 
@@ -28,7 +28,7 @@ def test_export_keeps_other_files_and_reads_back(spark, scratch):
     with open(path) as fh:
         assert fh.readline().strip() == "area,year,month,month_num,total"
     back = read_exported_csv(spark, path, TYPES).orderBy("line_no").collect()
-    assert [r["line_no"] for r in back] == [1, 2, 3, 4]
+    assert [r["line_no"] for r in back] == [1, 2, 3, 4, 5]
     assert [tuple(r)[1:] for r in back] == [tuple(r) for r in monthly(spark).orderBy(*order()).collect()]
 
 
@@ -36,4 +36,4 @@ def test_export_replace_leaves_only_the_file(spark, scratch):
     with open(os.path.join(scratch, "old.csv"), "w") as fh:
         fh.write("old")
     export_single_csv(monthly(spark), scratch, "predictions.csv", order(), replace=True)
-    assert sorted(f for f in os.listdir(scratch) if not f.startswith(".")) == ["predictions.csv"]
+    assert os.listdir(scratch) == ["predictions.csv"]

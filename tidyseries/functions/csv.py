@@ -11,19 +11,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # One cell after a comma: either a double-quoted cell, with doubled quotes
-# inside, or a run of characters other than a comma.  Matched against
+# inside and any text up to the next comma, or a run of characters other than a comma.  Matched against
 # "," + line, group 1 is the cell text with its enclosing quotes.
-CELL = r'"[^"]*+(?:""[^"]*+)*+"|[^,]*+'
+CELL = r'"[^"]*+(?:""[^"]*+)*+"[^,]*+|[^,]*+'
 CELL_PATTERN = rf",({CELL})"
 
 
-def unquote_cell(cell: Column) -> Column:
-    """Removes enclosing double quotes and turns ``""`` inside into ``"``."""
-    return _unquote(cell)
-
-
 def _unquote(cell: Column) -> Column:
-    quoted = cell.startswith('"') & cell.endswith('"') & (F.length(cell) >= 2)
+    """Removes enclosing double quotes and turns ``""`` inside into ``"``."""
+    # A cell with text after its closing quote is not enclosed and stays as it is.
+    quoted = cell.startswith('"') & cell.endswith('"') & cell.rlike(r'\A"[^"]*+(?:""[^"]*+)*+"\z')
     inner = F.substring(cell, F.lit(2), F.length(cell) - 2)
     return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(cell)
 
@@ -49,11 +46,10 @@ def csv_cell(line: Column | str, index: int) -> Column:
 
     An anchored match that reads only the start of the line, for the row keys
     of very wide records.  Atomic groups keep a quoted cell whole, as
-    :func:`split_csv_record` does: a comma inside quotes never splits, and
-    text between a closing quote and the next comma is skipped.
+    :func:`split_csv_record` does: a comma inside quotes never splits.
     """
     line = F.col(line) if isinstance(line, str) else line
-    pattern = rf"^(?:(?>{CELL})[^,]*+,){{{index}}}((?>{CELL}))"
+    pattern = rf"^(?:(?>{CELL}),){{{index}}}((?>{CELL}))"
     return _unquote(F.regexp_extract(line, pattern, 1))
 
 

@@ -15,10 +15,10 @@ from tidyseries.functions.text import strip_unicode
 
 # Optional sign, digits with an optional point and digits (or a point and
 # digits), then an optional exponent.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+DECIMAL_PATTERN = r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+INTEGER_PATTERN = r"\A[+-]?[0-9]+\z"
 # Optional sign and digits with an optional fractional part.
-FRACTIONAL_INT_PATTERN = r"^[+-]?[0-9]+(\.[0-9]*)?$"
+FRACTIONAL_INT_PATTERN = r"\A[+-]?[0-9]+(\.[0-9]*)?\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -30,11 +30,10 @@ def is_decimal_number(c: Column | str) -> Column:
 
 
 def _truncate_to_long(text: Column) -> Column:
-    # Exact for plain integers; decimals and exponents go through a double
-    # and are truncated toward zero.  Anything beyond 64 bits is NULL.
-    as_long = text.try_cast("bigint")
-    via_double = text.try_cast("double").try_cast("bigint")
-    return F.when(text.rlike(INTEGER_PATTERN), as_long).otherwise(via_double)
+    # What stands before the point is exact; only exponents need a decimal.
+    # Anything beyond 64 bits is NULL.
+    whole = F.substring_index(text, ".", 1).try_cast("bigint")
+    return F.when(text.rlike("[eE]"), text.try_cast("decimal(38,18)").try_cast("bigint")).otherwise(whole)
 
 
 def parse_count(c: Column | str) -> Column:

@@ -40,7 +40,7 @@ def strip_unicode(c: Column | str) -> Column:
 
 def trim_spaces(c: Column | str) -> Column:
     """Remove leading and trailing U+0020 spaces only (tabs, NBSP stay)."""
-    return F.regexp_replace(_col(c), r"^ +| +$", "")
+    return F.trim(_col(c))
 
 
 def repair_year_spelling(c: Column | str) -> Column:
@@ -58,4 +58,4 @@ def clean_key(c: Column | str) -> Column:
 
 def is_blank_line(c: Column | str) -> Column:
     """True for lines that are empty or hold only U+0020 spaces (not records)."""
-    return _col(c).rlike(r"^ *$")
+    return F.trim(_col(c)) == ""

@@ -38,7 +38,7 @@ HEADER_RECORDS = 4          # records 0..3 are headers
 AREA_RECORD, TITLE_RECORD, YEAR_RECORD, MONTH_RECORD = 0, 1, 2, 3
 FIRST_VALUE_POS = 2         # cells 0 and 1 are the row keys
 DEFAULT_BLOCK_LINES = 4096  # lines per numbering block
-YEAR_LABEL_PATTERN = r"^[+-]?[0-9]+$"
+YEAR_LABEL_PATTERN = r"\A[+-]?[0-9]+\z"
 SUBTOTAL_LABEL = "Total"
 
 ROLE_BY_RECORD = {AREA_RECORD: "area", TITLE_RECORD: "title", YEAR_RECORD: "year", MONTH_RECORD: "month"}
@@ -338,6 +338,11 @@ def repair_encoding(lines: DataFrame) -> DataFrame:
 # The reshape
 # ---------------------------------------------------------------------------
 
+def is_year(label: str) -> Column:
+    """True for an optional sign and digits, whether or not they fit an ``int``."""
+    return F.col(label).rlike(YEAR_LABEL_PATTERN)
+
+
 def year_from_label(label: Column | str) -> Column:
     """Year label to ``int`` when it is an optional sign and digits; else NULL."""
     label = F.col(label) if isinstance(label, str) else label
@@ -390,10 +395,11 @@ def parse_year_labels(lines: DataFrame, layouts: DataFrame | None = None) -> Dat
 def year_label_validation(lines: DataFrame, layouts: DataFrame | None = None) -> DataFrame:
     """Kept columns with a non-integer year label and how many counts they would emit."""
     lay = complete_layouts(lines) if layouts is None else layouts
-    bad = bad_year_columns(lay)
+    bad = (lay.select("file_id", F.inline("kept")).where(~is_year("year_label"))
+           .select("file_id", "pos", "year_label"))
     affected = lay.join(bad.select("file_id").distinct(), "file_id", "left_semi")
     emitted = (kept_cells(data_records(lines, affected))
-               .where((F.col("deaths") > 0) & year_from_label("year_label").isNull())
+               .where((F.col("deaths") > 0) & ~is_year("year_label"))
                .groupBy("file_id", "pos").agg(F.count(F.lit(1)).alias("emitted_cells")))
     return (bad.join(emitted, ["file_id", "pos"], "left")
             .select("file_id", "pos", "year_label",

@@ -1,4 +1,5 @@
--- Every non-blank series line, header included, as five positional text fields.
-WITH rec AS (SELECT file_id, line_no, list_transform(regexp_extract_all(',' || line, ',("[^"]*(?:""[^"]*)*"|[^,]*)', 1), lambda c: CASE WHEN length(c) >= 2 AND starts_with(c, '"') AND suffix(c, '"') THEN replace(c[2:length(c) - 1], '""', '"') ELSE c END) AS c
-         FROM series_lines WHERE NOT regexp_full_match(line, ' *'))
-SELECT file_id, line_no, nullif(c[1], '') AS _c0, nullif(c[2], '') AS _c1, nullif(c[3], '') AS _c2, nullif(c[4], '') AS _c3, nullif(c[5], '') AS _c4 FROM rec
+-- Every non-blank series line, header included, with all its fields as text.
+SELECT file_id, line_no,
+       list_transform(regexp_extract_all(',' || line, ',("[^"]*(?:""[^"]*)*"[^,]*|[^,]*)', 1),
+                      lambda c: nullif(CASE WHEN regexp_full_match(c, '"[^"]*(?:""[^"]*)*"') THEN replace(c[2:length(c) - 1], '""', '"') ELSE c END, '')) AS fields
+FROM series_lines WHERE NOT regexp_full_match(line, ' *')

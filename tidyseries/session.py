@@ -35,6 +35,15 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/tidyseries/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def path_kind(spark: SparkSession, path: str) -> str | None:
+    """``folder`` or ``file``, as the file system says that Spark takes the path from; None if nothing has that name."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    store = target.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not store.exists(target):
+        return None
+    return "folder" if store.getFileStatus(target).isDirectory() else "file"
+
+
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Writes ``df`` as a Parquet table under the checkpoint root and returns it read back.
 

@@ -13,8 +13,6 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidyseries.functions.csv import split_csv_raw, unquote_cell
-
 
 def write_parquet(df: DataFrame, path: str) -> str:
     """Writes ``df`` as a Parquet table at ``path``, replacing earlier output."""
@@ -41,7 +39,7 @@ def export_single_csv(df: DataFrame, out_dir: str, file_name: str, order: list[C
     spark = df.sparkSession
     out_dir = out_dir.rstrip("/")
     target = out_dir if replace else f"{out_dir}/_export-{uuid.uuid4().hex[:12]}"
-    (df.orderBy(*order).coalesce(1).write
+    (df.repartition(1).sortWithinPartitions(*order).write
        .mode("overwrite" if replace else "errorifexists")
        .option("header", "true").option("quote", '"').option("escape", '"')
        .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
@@ -56,6 +54,9 @@ def export_single_csv(df: DataFrame, out_dir: str, file_name: str, order: list[C
         fs.delete(final, False)
     if not fs.rename(parts[0], final):
         raise RuntimeError(f"could not move the export to {out_dir}/{file_name}")
+    if fs.getUri().getScheme() == "file":
+        # The local file system keeps a hidden checksum next to each file that Spark writes.
+        fs.getRawFileSystem().delete(fs.getChecksumFile(final), False)
     if replace:
         # What is left are the markers and checksums of this write.
         for s in fs.listStatus(target_path):
@@ -67,18 +68,15 @@ def export_single_csv(df: DataFrame, out_dir: str, file_name: str, order: list[C
 
 
 def read_exported_csv(spark: SparkSession, path: str, types: dict[str, str]) -> DataFrame:
-    """Reads an exported CSV file back: ``line_no`` numbers data lines from 1 in file order.
+    """Reads an exported CSV file back: ``line_no`` numbers its rows from 1 in file order.
 
     An empty unquoted field is NULL; a quoted empty field is an empty string.
     """
     from tidyseries.operators.ordering import with_row_index
 
-    text = with_row_index(spark.read.text(path), "_line", start=0)
-    data = text.where(F.col("_line") > 0).select(
-        F.col("_line").alias("line_no"), split_csv_raw("value").alias("_c"))
-
-    def field(i: int, t: str) -> Column:
-        raw = F.get(F.col("_c"), i)
-        return F.when(raw != "", unquote_cell(raw)).try_cast(t)
-
-    return data.select("line_no", *[field(i, t).alias(name) for i, (name, t) in enumerate(types.items())])
+    # Only fields without quotes take the null value, which no field holds.
+    text = (spark.read.option("nullValue", "\u0000").schema(", ".join(f"`{name}` string" for name in types))
+            .option("header", "true").option("multiLine", "true").option("quote", '"').option("escape", '"')
+            .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").csv(path))
+    return with_row_index(text, "line_no").select(
+        "line_no", *[F.col(name).try_cast(t).alias(name) for name, t in types.items()])

@@ -7,6 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from tidyseries.session import path_kind
+
 
 def read_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A stream over the Parquet files of ``source`` (a folder, or one Parquet file or folder).
@@ -17,14 +19,12 @@ def read_stream(spark: SparkSession, source: str, max_files_per_trigger: int | N
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if source.rstrip("/").endswith(".parquet") and not _is_dir_of_parts(source):
+    if path_kind(spark, source) == "file":
         folder, name = os.path.split(source.rstrip("/"))
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(source)
 
 
-def _is_dir_of_parts(path: str) -> bool:
-    return os.path.isdir(path) if "://" not in path or path.startswith("file:") else True
 
 
 def run_available(writer: DataStreamWriter) -> None:

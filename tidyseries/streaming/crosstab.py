@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from tidyseries.operators import crosstab as C
 from tidyseries.plans.tidy import CrosstabError, MAX_LISTED
+from tidyseries.session import path_kind
 from tidyseries.streaming.common import read_stream, run_available
 
 BUCKETS = 64
@@ -37,12 +38,11 @@ def _bucket(c: str = "file_id"):
 def ingested_tidy(spark: SparkSession, out_dir: str) -> DataFrame:
     """The current result: each file's rows from its latest version."""
     out = out_dir.rstrip("/")
-    try:
-        versions = spark.read.parquet(f"{out}/versions")
-        tidy = spark.read.parquet(f"{out}/tidy")
-    except Exception:
+    if not (path_kind(spark, f"{out}/versions") and path_kind(spark, f"{out}/tidy")):
         return spark.createDataFrame([], ", ".join(f"{c} {t}" for c, t in zip(
             C.TIDY_COLUMNS, ("string", "string", "string", "int", "string", "bigint"))))
+    versions = spark.read.parquet(f"{out}/versions")
+    tidy = spark.read.parquet(f"{out}/tidy")
     latest = versions.groupBy("file_id").agg(F.max("batch_id").alias("batch_id"))
     current = tidy.join(latest, ["file_id", "batch_id"], "left_semi")
     return current.select(*C.TIDY_COLUMNS)
