@@ -113,15 +113,19 @@ def _surroundings(batches):
 
 
 def _occurrences(wanted):
-    """The terms of each document that the bitmap may hold."""
+    """The terms of each document that the bitmap may hold, each once."""
     def find(batches):
         for batch in batches:
             for start in range(0, batch.num_rows, ROWS):
                 part = batch.slice(start, ROWS)
                 terms, at = term_hashes(part.column("text"))
                 some = np.flatnonzero(may_contain(wanted.value, terms))
-                row = np.searchsorted(at, some, side="right") - 1
-                yield pa.RecordBatch.from_arrays([part.column("doc_id").take(pa.array(row)), pa.array(terms[some])],
+                row, term = np.searchsorted(at, some, side="right") - 1, terms[some]
+                order = np.lexsort((term, row))
+                row, term = row[order], term[order]
+                first = np.ones(len(row), bool)
+                first[1:] = (row[1:] != row[:-1]) | (term[1:] != term[:-1])
+                yield pa.RecordBatch.from_arrays([part.column("doc_id").take(pa.array(row[first])), pa.array(term[first])],
                                                  names=["doc_id", "term"])
     return find
 
@@ -132,18 +136,22 @@ def revealing_terms(documents: DataFrame, tables: WorkTables) -> DataFrame:
     pairs = tables.store(near.groupBy("term", "entity").agg(F.count_distinct("context").alias("contexts"),
                                                             F.count_distinct("doc_id").alias("together"))
                          .where(F.col("contexts") >= LEAST_CONTEXTS), "pairs")
+
+    def occurrences(terms: DataFrame) -> DataFrame:
+        wanted = documents.sparkSession.sparkContext.broadcast(key_bitmap(terms.select("term")))
+        return documents.mapInArrow(_occurrences(wanted), "doc_id long, term long")
+
+    # Most candidates are common words, so their documents are counted, not kept.
     candidates = tables.store(pairs.select("term").distinct(), "candidates")
-    wanted = documents.sparkSession.sparkContext.broadcast(key_bitmap(candidates))
-    occurs = tables.store(documents.mapInArrow(_occurrences(wanted), "doc_id long, term long").distinct()
-                          .join(candidates, "term", "left_semi"), "occurs")
+    spread = occurrences(candidates).groupBy("term").agg(F.count("doc_id").alias("with_term"))
     total = max(2, documents.count())
     known = near.join(pairs.select("entity").distinct(), "entity", "left_semi").groupBy("entity").agg(
         F.count_distinct("doc_id").alias("documents"))
     chance = F.col("together") / F.col("with_term")
     disclosure = 1 - F.log(F.least(chance, F.lit(1.0))) / F.log(F.least(F.col("documents") / total, F.lit(1 - 1e-9)))
-    revealing = (pairs.join(occurs.groupBy("term").agg(F.count("doc_id").alias("with_term")), "term").join(known, "entity")
-                 .groupBy("term").agg(F.max(disclosure).alias("disclosure")).where(F.col("disclosure") >= GENERALISE))
-    return tables.store(occurs.join(revealing, "term").groupBy("doc_id").agg(
+    revealing = tables.store(pairs.join(spread, "term").join(known, "entity").groupBy("term")
+                             .agg(F.max(disclosure).alias("disclosure")).where(F.col("disclosure") >= GENERALISE), "terms")
+    return tables.store(occurrences(revealing).join(revealing, "term").groupBy("doc_id").agg(
         F.collect_list("term").alias("terms"), F.collect_list(F.col("disclosure") >= REMOVE).alias("removed")), "revealing")
 
 
