@@ -20,9 +20,11 @@ Design notes for large inputs:
   blocks of ``line_no``: a running count inside each (file, block), plus an
   offset per block from a small running sum.  A file of any size is spread
   over many tasks.
-* Data records meet their file layout through an equi-join on ``file_id``;
-  adaptive execution turns it into a broadcast when the measured layout side
-  is small and splits skewed files otherwise.
+* Layouts store each distinct label once and refer to it by number, so they
+  stay small next to the text of the records.
+* Data records meet their file layout through an equi-join on the file and the
+  block of line numbers.  Spark broadcasts layouts that it measures to be small
+  and sorts and spills otherwise; a file of any size is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -129,11 +131,6 @@ def head_preview(lines: DataFrame, n_records: int = 15, n_cells: int = 12) -> Da
 # File layouts: the header dimension of every file
 # ---------------------------------------------------------------------------
 
-def _positions(width: Column) -> Column:
-    return F.when(width > FIRST_VALUE_POS, F.sequence(F.lit(FIRST_VALUE_POS), width - 1)).otherwise(
-        F.array().cast("array<int>"))
-
-
 def padded_slice(cells: Column, start: int, length: Column) -> Column:
     """Cells ``start .. start+length-1`` (0-based), missing cells as ``""``.
 
@@ -155,10 +152,12 @@ def file_layouts(lines: DataFrame) -> DataFrame:
     """One row per file that has records: its header records and column labels.
 
     Columns: ``file_id``, ``header_records`` (records found among 0..3),
-    ``last_header_line`` (line_no of the last of them), ``width`` (cells of
-    record 0), ``columns`` (one struct per position ``2 <= pos < width`` with
-    stripped ``area``, ``year_label`` and ``month``), ``complete`` (a flag per
-    column: all three labels non-empty) and ``kept`` (the complete columns).
+    ``last_header_line`` (line_no of the last of them), ``last_line`` (the
+    file's largest line_no) and ``width`` (cells of record 0).  ``areas``,
+    ``years`` and ``months`` hold the file's distinct stripped labels;
+    ``area_at``, ``year_at`` and ``month_at`` give, for every position
+    ``2 <= pos < width``, the number of its label in them, from 1, or 0 for a
+    blank one.  ``complete`` flags the columns without a blank label.
     """
     head = leading_records(lines, HEADER_RECORDS)
 
@@ -168,27 +167,30 @@ def file_layouts(lines: DataFrame) -> DataFrame:
     per_file = head.groupBy("file_id").agg(
         F.count(F.lit(1)).cast("int").alias("header_records"),
         F.max("line_no").alias("last_header_line"),
-        line_of(AREA_RECORD).alias("_l0"),
-        line_of(YEAR_RECORD).alias("_l2"),
-        line_of(MONTH_RECORD).alias("_l3"),
-    )
-    width = F.size(split_csv_record("_l0")).cast("int")
-    per_file = per_file.select("file_id", "header_records", "last_header_line", "_l0", "_l2", "_l3",
-                               width.alias("width"))
-    labels = F.arrays_zip(
-        _positions(F.col("width")).alias("pos"),
-        *[value_texts(split_csv_record(c), F.col("width")).alias(name)
-          for c, name in (("_l0", "area"), ("_l2", "year_label"), ("_l3", "month"))])
-    columns = F.transform(labels, lambda c: F.struct(
-        c["pos"].cast("int").alias("pos"),
-        strip_unicode(c["area"]).alias("area"),
-        strip_unicode(c["year_label"]).alias("year_label"),
-        strip_unicode(c["month"]).alias("month")))
-    per_file = per_file.select("file_id", "header_records", "last_header_line", "width",
-                               columns.alias("columns"))
-    complete = F.transform("columns", lambda c: (c["area"] != "") & (c["year_label"] != "") & (c["month"] != ""))
-    kept = F.filter("columns", lambda c: (c["area"] != "") & (c["year_label"] != "") & (c["month"] != ""))
-    return per_file.withColumn("complete", complete).withColumn("kept", kept)
+        line_of(AREA_RECORD).alias("_area"),
+        line_of(YEAR_RECORD).alias("_year"),
+        line_of(MONTH_RECORD).alias("_month"),
+    ).join(lines.groupBy("file_id").agg(F.max("line_no").alias("last_line")), "file_id")
+    fixed = ["file_id", "header_records", "last_header_line", "last_line", "width"]
+    kinds = ("area", "year", "month")
+    per_file = per_file.withColumn("width", F.size(split_csv_record("_area")).cast("int"))
+    labels = per_file.select(*fixed, *[
+        F.transform(value_texts(split_csv_record(f"_{k}"), F.col("width")), strip_unicode).alias(f"_{k}")
+        for k in kinds])
+    labels = labels.select("*", *[F.array_remove(F.array_distinct(f"_{k}"), "").alias(f"{k}s") for k in kinds])
+    numbered = labels.select(*fixed, *[f"{k}s" for k in kinds], *[_numbers_in(f"{k}s", f"_{k}").alias(f"{k}_at")
+                                                                  for k in kinds])
+    complete = F.transform(F.arrays_zip("area_at", "year_at", "month_at"),
+                           lambda c: (c["area_at"] > 0) & (c["year_at"] > 0) & (c["month_at"] > 0))
+    return numbered.withColumn("complete", complete)
+
+
+def _numbers_in(distinct: str, labels: str) -> Column:
+    """The number of each label among the distinct ones, from 1; 0 for blank labels."""
+    # Using the distinct labels twice keeps them a column of their own; the
+    # optimizer would otherwise compute them again for every cell.
+    return F.when(F.size(distinct) == 0, F.transform(labels, lambda _: F.lit(0))).otherwise(
+        F.transform(labels, lambda label: F.array_position(distinct, label).cast("int")))
 
 
 def complete_layouts(lines: DataFrame) -> DataFrame:
@@ -196,74 +198,88 @@ def complete_layouts(lines: DataFrame) -> DataFrame:
     return file_layouts(lines).where(F.col("header_records") == HEADER_RECORDS)
 
 
+LAYOUT_ARRAYS = ("areas", "years", "months", "area_at", "year_at", "month_at", "complete")
+
+
+def _column_labels(index: str) -> list[Column]:
+    """Position and labels of the column with that index, from the layout arrays beside it."""
+    def label(kind: str) -> Column:
+        return F.coalesce(F.get(F.col(f"{kind}s"), F.get(F.col(f"{kind}_at"), F.col(index)) - 1), F.lit(""))
+    return [(F.col(index) + FIRST_VALUE_POS).cast("int").alias("pos"), label("area").alias("area"),
+            label("year").alias("year_label"), label("month").alias("month")]
+
+
+def layout_columns(layouts: DataFrame, complete_only: bool = True) -> DataFrame:
+    """One row per file and value column: ``(file_id, pos, area, year_label, month)``."""
+    each = layouts.select("file_id", *LAYOUT_ARRAYS[:-1], F.posexplode("complete").alias("_i", "_complete"))
+    if complete_only:
+        each = each.where("_complete")
+    return each.select("file_id", *_column_labels("_i"))
+
+
 def header_dimension(lines: DataFrame) -> DataFrame:
     """One row per file and value column with its stripped area, year and month labels."""
-    return (complete_layouts(lines)
-            .select("file_id", F.inline("columns"))
-            .select("file_id", "pos", "area", "year_label", "month"))
+    return layout_columns(complete_layouts(lines), complete_only=False)
 
 
 def drop_incomplete_headers(lines: DataFrame) -> DataFrame:
     """Value columns whose area, year and month labels are all non-empty."""
-    return (complete_layouts(lines)
-            .select("file_id", F.inline("kept"))
-            .select("file_id", "pos", "area", "year_label", "month"))
+    return layout_columns(complete_layouts(lines))
 
 
 # ---------------------------------------------------------------------------
 # Data records and value cells
 # ---------------------------------------------------------------------------
 
+def _block(line_no: str, block_lines: int) -> Column:
+    return F.floor(F.col(line_no) / F.lit(block_lines)).cast("int")
+
+
 def data_records(lines: DataFrame, layouts: DataFrame | None = None, *, numbered: bool = False,
                  block_lines: int = DEFAULT_BLOCK_LINES) -> DataFrame:
     """Data records (record 4 onward) of complete files, joined with their layout.
 
     Columns: ``file_id``, ``line_no``, ``record_idx`` (only when
     ``numbered``), ``sex_cell`` and ``age_cell`` (raw cells 0 and 1, ``""``
-    when missing), ``values`` (raw value cells aligned with ``columns``),
-    ``width``, ``columns`` and ``complete``.
+    when missing), ``values`` (raw value cells, positions 2 to
+    ``width - 1``) and the arrays of the layout.
     """
     lay = complete_layouts(lines) if layouts is None else layouts
-    # The layout side is the hash-table side of a shuffled join: records are
-    # streamed and spread over tasks by file, and adaptive execution splits
-    # the partitions of very large files.
-    lay = lay.select("file_id", "last_header_line", "width", "columns", "complete").hint("shuffle_hash")
+    # A layout meets its file's records once per block of lines, so that no task gets a whole large file.
+    lay = lay.select("file_id", "last_header_line", "width", *LAYOUT_ARRAYS,
+                     F.explode(F.sequence(F.lit(0), _block("last_line", block_lines))).alias("_block"))
     if numbered:
         src = numbered_records(lines, block_lines).where(F.col("record_idx") >= HEADER_RECORDS)
         keep = ["file_id", "line_no", "record_idx"]
     else:
         src = records(lines)
         keep = ["file_id", "line_no"]
-    src = src.select(*keep, "line", csv_cell("line", 0).alias("sex_cell"), csv_cell("line", 1).alias("age_cell"))
-    joined = src.join(lay, "file_id")
+    src = src.select(*keep, "line", _block("line_no", block_lines).alias("_block"),
+                     csv_cell("line", 0).alias("sex_cell"), csv_cell("line", 1).alias("age_cell"))
+    joined = src.join(lay, ["file_id", "_block"])
     if not numbered:
         joined = joined.where(F.col("line_no") > F.col("last_header_line"))
     return joined.select(
         *keep, "sex_cell", "age_cell",
-        value_texts(split_csv_record("line"), F.col("width")).alias("values"),
-        "width", "columns", "complete")
+        value_texts(split_csv_record("line"), F.col("width")).alias("values"), *LAYOUT_ARRAYS)
 
 
 def unpivot_cells(lines: DataFrame, block_lines: int = DEFAULT_BLOCK_LINES) -> DataFrame:
     """One row per data record and value position, with the raw key cells and value text."""
     d = data_records(lines, numbered=True, block_lines=block_lines)
-    cells = F.arrays_zip(F.col("columns")["pos"].alias("pos"), F.col("values").alias("value"))
-    return d.select("file_id", "record_idx", "sex_cell", "age_cell", F.inline(cells)).select(
-        "file_id", "record_idx", "pos", "sex_cell", "age_cell", "value")
+    cells = d.select("file_id", "record_idx", "sex_cell", "age_cell", F.posexplode("values").alias("_i", "value"))
+    return cells.select("file_id", "record_idx", (F.col("_i") + FIRST_VALUE_POS).cast("int").alias("pos"),
+                        "sex_cell", "age_cell", "value")
 
 
-def labelled_cells(data: DataFrame, *extra: str, complete_only: bool = True) -> DataFrame:
-    """One row per value cell of ``data`` with its column's labels.
+def labelled_cells(data: DataFrame, *extra: str) -> DataFrame:
+    """One row per value cell of ``data`` in a complete column, with the column's labels.
 
     ``posexplode`` over the value array is code-generated; each cell then
-    looks its labels up by index in the file's column array.
+    looks its labels up by index in the arrays of the file's layout.
     """
-    x = data.select(*extra, "columns", "complete", F.posexplode("values").alias("_i", "value"))
-    if complete_only:
-        x = x.where(F.get(F.col("complete"), F.col("_i")))
-    c = F.get(F.col("columns"), F.col("_i"))
-    return x.select(*extra, c["pos"].alias("pos"), c["area"].alias("area"),
-                    c["year_label"].alias("year_label"), c["month"].alias("month"), "value")
+    cells = data.select(*extra, *LAYOUT_ARRAYS, F.posexplode("values").alias("_i", "value"))
+    return cells.where(F.get(F.col("complete"), F.col("_i"))).select(*extra, *_column_labels("_i"), "value")
 
 
 def attach_headers(lines: DataFrame, block_lines: int = DEFAULT_BLOCK_LINES) -> DataFrame:
@@ -375,8 +391,7 @@ def tidy_counts(lines: DataFrame, layouts: DataFrame | None = None) -> DataFrame
 
 def bad_year_columns(layouts: DataFrame) -> DataFrame:
     """Kept columns whose year label is not an integer: ``(file_id, pos, year_label)``."""
-    return (layouts.select("file_id", F.inline("kept"))
-            .where(year_from_label("year_label").isNull())
+    return (layout_columns(layouts).where(year_from_label("year_label").isNull())
             .select("file_id", "pos", "year_label"))
 
 
@@ -388,15 +403,13 @@ def parse_year_labels(lines: DataFrame, layouts: DataFrame | None = None) -> Dat
     exists (see :func:`bad_year_columns`).
     """
     lay = complete_layouts(lines) if layouts is None else layouts
-    return (lay.select("file_id", F.inline("kept"))
-            .select("file_id", "pos", "year_label", year_from_label("year_label").alias("year")))
+    return layout_columns(lay).select("file_id", "pos", "year_label", year_from_label("year_label").alias("year"))
 
 
 def year_label_validation(lines: DataFrame, layouts: DataFrame | None = None) -> DataFrame:
     """Kept columns with a non-integer year label and how many counts they would emit."""
     lay = complete_layouts(lines) if layouts is None else layouts
-    bad = (lay.select("file_id", F.inline("kept")).where(~is_year("year_label"))
-           .select("file_id", "pos", "year_label"))
+    bad = layout_columns(lay).where(~is_year("year_label")).select("file_id", "pos", "year_label")
     affected = lay.join(bad.select("file_id").distinct(), "file_id", "left_semi")
     emitted = (kept_cells(data_records(lines, affected))
                .where((F.col("deaths") > 0) & ~is_year("year_label"))
@@ -422,48 +435,45 @@ def short_files(lines: DataFrame, layouts: DataFrame | None = None) -> DataFrame
 def crosstab_subtotal_check(lines: DataFrame) -> DataFrame:
     """Published ``Total`` cells that differ from the sum of the same record's area cells.
 
-    Partial aggregation collapses each record's cells per (year, month) before
-    the shuffle, so only one row per record and period moves; the subtotal
-    cells are then matched to those sums.
+    One pass: each record's cells collapse per (year, month) into the sum of
+    the areas and the list of published totals, before the shuffle.
     """
     cells = kept_cells(data_records(lines, numbered=True), "record_idx")
-    group = ["file_id", "record_idx", "year_label", "month"]
     is_total = F.col("area") == SUBTOTAL_LABEL
-    sums = (cells.where(~is_total).groupBy(*group)
-            .agg(F.sum("deaths").alias("summed")))
-    published = cells.where(is_total).select(*group, "pos", "sex", "age_group",
-                                              F.col("deaths").alias("published"))
-    return (published.join(sums, group, "left")
-            .withColumn("summed", F.coalesce("summed", F.lit(0)).cast("bigint"))
-            .where(F.col("published") != F.col("summed"))
+    periods = cells.groupBy("file_id", "record_idx", "sex", "age_group", "year_label", "month").agg(
+        F.coalesce(F.sum(F.when(~is_total, F.col("deaths"))), F.lit(0)).cast("bigint").alias("summed"),
+        F.collect_list(F.when(is_total, F.struct("pos", F.col("deaths").alias("published")))).alias("_totals"))
+    return (periods.select("*", F.inline("_totals")).where(F.col("published") != F.col("summed"))
             .select("file_id", "record_idx", "pos", "sex", "age_group", "year_label", "month",
                     F.col("published").cast("bigint").alias("published"), "summed"))
 
 
 def crosstab_quality_report(lines: DataFrame) -> DataFrame:
-    """Per file: columns kept and dropped, records kept, unparsed cells, rows and deaths emitted."""
+    """Per file: columns kept and dropped, records kept, unparsed cells, rows and deaths emitted.
+
+    All figures of the data records come from one pass over their cells.
+    """
     lay = complete_layouts(lines)
-    cols = lay.select(
-        "file_id",
-        F.size("kept").cast("int").alias("kept_columns"),
-        (F.size("columns") - F.size("kept")).cast("int").alias("dropped_columns"))
-    data = keyed_records(data_records(lines, lay))
-    recs = data.groupBy("file_id").agg(
-        F.count(F.lit(1)).alias("data_records"),
-        F.sum(_has_keys().cast("long")).alias("kept_records"))
-    cells = kept_cells(data_records(lines, lay))
-    stripped = strip_unicode("value")
-    unparsed = (stripped != "") & ~stripped.rlike(DECIMAL_PATTERN)
-    positive = F.col("deaths") > 0
-    cell_stats = cells.groupBy("file_id").agg(
-        F.sum(unparsed.cast("long")).alias("unparsed_cells"),
-        F.sum(positive.cast("long")).alias("emitted_rows"),
-        F.sum(F.when(positive, F.col("deaths"))).alias("emitted_deaths"))
-    out = cols.join(recs, "file_id", "left").join(cell_stats, "file_id", "left")
-    zero = F.lit(0).cast("bigint")
-    return out.select(
+    kept_columns = F.size(F.filter("complete", lambda c: c))
+    columns = lay.select("file_id", kept_columns.cast("int").alias("kept_columns"),
+                         (F.size("complete") - kept_columns).cast("int").alias("dropped_columns"))
+    cells = keyed_records(data_records(lines, lay)).select(
+        "file_id", _has_keys().alias("_keyed"), "complete", F.posexplode_outer("values").alias("_i", "value"))
+    # A record counts at its first cell; one without value cells has a single row without an index.
+    first = F.coalesce(F.col("_i"), F.lit(0)) == 0
+    kept_text = F.when(F.col("_keyed") & F.get(F.col("complete"), F.col("_i")), F.col("value"))
+    cells = cells.select("file_id", first.alias("_first"), "_keyed", strip_unicode(kept_text).alias("_text"))
+    cells = cells.withColumn("_deaths", parse_count("_text"))
+    unparsed = (F.col("_text") != "") & ~F.col("_text").rlike(DECIMAL_PATTERN)
+    figures = cells.groupBy("file_id").agg(
+        F.count_if("_first").alias("data_records"),
+        F.count_if(F.col("_first") & F.col("_keyed")).alias("kept_records"),
+        F.count_if(unparsed).alias("unparsed_cells"),
+        F.count_if(F.col("_deaths") > 0).alias("emitted_rows"),
+        F.sum(F.greatest("_deaths", F.lit(0))).alias("emitted_deaths"))
+    return columns.join(figures, "file_id", "left").select(
         "file_id", "kept_columns", "dropped_columns",
-        *[F.coalesce(c, zero).cast("bigint").alias(c) for c in
+        *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in
           ("data_records", "kept_records", "unparsed_cells", "emitted_rows", "emitted_deaths")])
 
 
