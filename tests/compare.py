@@ -7,7 +7,7 @@ import os
 
 import duckdb
 
-TABLES = ("export_files", "crosstab_lines", "series_lines", "death_facts")
+TABLES = ("export_files", "file_manifests", "crosstab_lines", "series_lines", "death_facts")
 
 
 def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

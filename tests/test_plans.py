@@ -2,6 +2,8 @@
 
 import re
 
+from pyspark.sql import functions as F
+
 from tidyseries.operators import crosstab as C
 from tidyseries.operators import evaluate as E
 from tidyseries.operators import reports as R
@@ -30,10 +32,20 @@ def test_header_records_are_limited_before_the_shuffle(spark, data_dir):
     assert "WindowGroupLimit" in p and "Partial" in p
 
 
-def test_records_meet_layouts_in_a_hash_join(spark, data_dir):
-    p = plan(C.tidy_counts(lines(spark, data_dir)))
-    assert "ShuffledHashJoin" in p or "BroadcastHashJoin" in p
-    assert "SortMergeJoin" not in p
+def test_a_large_file_meets_its_layout_in_many_tasks(spark):
+    head = [",,A,A", ",,t,t", ",,2020,2020", ",,Enero,Mayo"]
+    one_file = spark.createDataFrame([(7, i, text) for i, text in enumerate(head + ["Mujer,Total,1,0"] * 396)],
+                                     "file_id bigint, line_no int, line string")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        records = C.data_records(one_file, block_lines=10)
+        sizes = records.groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert sum(r["count"] for r in sizes) == 396
+    assert len(sizes) > 4 and max(r["count"] for r in sizes) < 200
 
 
 def test_top_areas_is_a_distributed_top_k_over_a_pruned_scan(spark, data_dir):

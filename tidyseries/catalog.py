@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tidyseries.operators import backtest as B
 from tidyseries.operators import crosstab as C
+from tidyseries.operators import deliveries
 from tidyseries.operators import evaluate as E
 from tidyseries.operators import reports as R
 from tidyseries.operators import rollups as M
@@ -57,6 +58,11 @@ def charset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.charset_audit(read_table(spark, data_dir, "export_files"), _lines(spark, data_dir))
 
 
+def delivery_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    return deliveries.delivery_check(
+        *[read_table(spark, data_dir, t) for t in ("file_manifests", "export_files", "crosstab_lines", "series_lines")])
+
+
 def encoding_damage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.encoding_damage_report(_facts(spark, data_dir))
 
@@ -131,6 +137,17 @@ def crosstab_to_tidy(spark: SparkSession, data_dir: str) -> DataFrame:
     return PT.crosstab_to_tidy(_lines(spark, data_dir), work_dir(spark, "crosstab_to_tidy"))
 
 
+def crosstab_to_detail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reshape without subtotal labels and without columns of an unusable year."""
+    return PT.crosstab_to_tidy(_lines(spark, data_dir), work_dir(spark, "crosstab_to_detail"),
+                               on_bad_year="drop", exclude_labels=(C.SUBTOTAL_LABEL,))
+
+
+def latest_release_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return PT.latest_release_counts(_lines(spark, data_dir), read_table(spark, data_dir, "export_files"),
+                                    work_dir(spark, "latest_release_counts"))
+
+
 def crosstab_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return PT.crosstab_quarantine(_lines(spark, data_dir), work_dir(spark, "crosstab_quarantine"))
 
@@ -240,6 +257,14 @@ def csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
         "area": "string", "year": "int", "month": "string", "month_num": "int", "total": "bigint"})
 
 
+def death_totals_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    return M.death_totals_cube(_facts(spark, data_dir))
+
+
+def excess_deaths(spark: SparkSession, data_dir: str) -> DataFrame:
+    return M.excess_deaths(_facts(spark, data_dir))
+
+
 # -- monthly-series files -----------------------------------------------------------
 
 def csv_scan_raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -266,6 +291,10 @@ def series_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.series_reports(_series_lines(spark, data_dir))
 
 
+def current_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    return S.current_series(_series_lines(spark, data_dir), read_table(spark, data_dir, "export_files"))
+
+
 # -- backtest -------------------------------------------------------------------------
 
 def _tagged(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -319,6 +348,15 @@ def crosstab_to_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return PB.crosstab_to_backtest(_lines(spark, data_dir), work_dir(spark, "crosstab_to_backtest")).predictions
 
 
+def series_to_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return PB.series_to_backtest(_series_lines(spark, data_dir), read_table(spark, data_dir, "export_files"),
+                                 work_dir(spark, "series_to_backtest")).predictions
+
+
+def monthly_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return PB.monthly_forecast(_facts(spark, data_dir), work_dir(spark, "monthly_forecast"))
+
+
 def _baseline_scored(spark: SparkSession, data_dir: str) -> DataFrame:
     # No side check here: with no test rows the metrics are NULL and n is 0.
     tagged = _tagged(spark, data_dir)

@@ -23,7 +23,7 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidyseries.functions.calendar import month_number
+from tidyseries.functions.calendar import MONTH_NAMES, month_number
 from tidyseries.functions.text import trim_spaces
 
 SEED = 42
@@ -46,15 +46,13 @@ def monthly_series(facts: DataFrame) -> DataFrame:
         "area", F.col("year").cast("int").alias("year"), "month", "month_num", "total")
 
 
-def monthly_series_from_rollup(monthly: DataFrame) -> DataFrame:
-    """The model input from a per-area monthly rollup: trimmed labels, complete rows, double totals."""
-    m = (monthly.withColumn("area", trim_spaces("area"))
-                .withColumn("month", trim_spaces("month"))
-                .withColumn("total", F.col("total").cast("double"))
-                .dropna(subset=["area", "year", "month_num", "total"]))
-    return m.groupBy("area", "year", "month", "month_num").agg(F.sum("total").alias("total")).select(
-        "area", F.col("year").cast("int").alias("year"), "month", F.col("month_num").cast("int").alias("month_num"),
-        "total")
+def months_after(series: DataFrame, year: int, month_num: int, months: int = 12) -> DataFrame:
+    """Rows without a total for every area of the series and each month after the given one."""
+    ahead = [divmod(year * 12 + month_num + i, 12) for i in range(months)]
+    labels = F.array(*[F.struct(F.lit(y).alias("year"), F.lit(MONTH_NAMES[m]).alias("month"),
+                                F.lit(m + 1).alias("month_num")) for y, m in ahead])
+    return series.select("area").distinct().select("area", F.inline(labels)).withColumn(
+        "total", F.lit(None).cast("double"))
 
 
 def hashed_test_flag(keys: list[str], seed: int = SEED, fraction: float = TEST_FRACTION):
@@ -181,7 +179,7 @@ def forest_pipeline(settings: ForestSettings = ForestSettings()) -> Pipeline:
 
 def stable_layout(df: DataFrame, partitions: int) -> DataFrame:
     """Fixed partitioning and row order, so a seeded fit sees the same rows in the same places."""
-    return df.repartition(partitions, *SERIES_KEYS).sortWithinPartitions(*SERIES_KEYS)
+    return df.repartition(partitions, *SERIES_KEYS).sortWithinPartitions(*SERIES_KEYS, "month_num")
 
 
 def forest_fit(train: DataFrame, settings: ForestSettings = ForestSettings()) -> PipelineModel:

@@ -10,11 +10,11 @@ so a hot area costs one partial row per task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidyseries.functions.calendar import month_number
-from tidyseries.functions.text import strip_unicode, trim_spaces
+from tidyseries.functions.text import clean_key, strip_unicode, trim_spaces
 
 SUBTOTAL_LABEL = "Total"
 MONTHLY_KEYS = ["area", "year", "month", "month_num"]
@@ -63,3 +63,34 @@ def monthly_rollups_without_subtotals(facts: DataFrame, label: str = SUBTOTAL_LA
 def drop_null_required(df: DataFrame, required: list[str] | None = None) -> DataFrame:
     """Drops rows with NULL (or NaN) in a required column; empty strings stay."""
     return df.dropna(subset=required or ["area", "year", "month_num", "total"])
+
+
+def death_totals_cube(facts: DataFrame, label: str = SUBTOTAL_LABEL) -> DataFrame:
+    """Deaths at every level of detail over area, year, sex and age group; NULL means all values.
+
+    Delivered subtotals are left out and recomputed.  The facts collapse to
+    the finest level first, so only its rows are multiplied by the levels.
+    """
+    keys = ["area", "year", "sex", "age_group"]
+    finest = (facts.select(strip_unicode("area").alias("area"), F.col("year").cast("int").alias("year"),
+                           clean_key("sex").alias("sex"), clean_key("age_group").alias("age_group"), "deaths")
+              .where((F.col("area") != label) & (F.col("sex") != label) & (F.col("age_group") != label))
+              .groupBy(*keys).agg(F.sum("deaths").alias("deaths")))
+    return finest.cube(*keys).agg(F.sum("deaths").cast("bigint").alias("deaths"))
+
+
+def excess_deaths(facts: DataFrame, years: int = 5) -> DataFrame:
+    """Each area's monthly deaths against the mean of the same month in the preceding years.
+
+    A month without deaths counts as zero.  Rows start once the series spans
+    that many years; ``ratio`` is NULL where nothing was expected.
+    """
+    series = (known_months(facts).withColumn("area", trim_spaces("area"))
+              .groupBy("area", F.col("year").cast("int").alias("year"), "month_num").agg(_total()))
+    before = Window.partitionBy("area", "month_num").orderBy("year").rangeBetween(-years, -1)
+    expected = F.coalesce(F.sum("total").over(before), F.lit(0)) / F.lit(float(years))
+    first_year = known_months(facts).agg(F.min("year")).scalar()
+    return (series.withColumn("expected", expected).where(F.col("year") >= first_year + years)
+            .select("area", "year", "month_num", "total", "expected",
+                    (F.col("total") - F.col("expected")).alias("excess"),
+                    F.try_divide("total", "expected").alias("ratio")))

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidyseries.operators import crosstab as C
-from tidyseries.session import materialize
+from tidyseries.session import WorkTables
 from tidyseries.sources.sinks import write_parquet
 
 MAX_LISTED = 20
@@ -32,18 +32,6 @@ class CrosstabError(ValueError):
     """A crosstab export that the reshape cannot turn into tidy counts."""
 
 
-def _layouts(lines: DataFrame) -> DataFrame:
-    return materialize(C.file_layouts(lines), "crosstab-layouts")
-
-
-def offending_year_columns(lines: DataFrame, layouts: DataFrame) -> DataFrame:
-    """Columns with a non-integer year label that would emit a count (empty when none)."""
-    complete = layouts.where(F.col("header_records") == C.HEADER_RECORDS)
-    if C.bad_year_columns(complete).limit(1).count() == 0:
-        return C.year_label_validation(lines, complete.limit(0))
-    return C.year_label_validation(lines, complete).where(F.col("emitted_cells") > 0)
-
-
 def _check_short(lines: DataFrame, layouts: DataFrame) -> None:
     short = C.short_files(lines, layouts).limit(MAX_LISTED).collect()
     if short:
@@ -57,28 +45,73 @@ def _raise_bad_years(bad: list) -> None:
         raise CrosstabError(f"non-integer year labels above emitted counts in files: {listed}")
 
 
-def validate_crosstabs(lines: DataFrame, layouts: DataFrame) -> None:
-    """Raises :class:`CrosstabError` naming the files the reshape must not accept."""
+def crosstab_to_tidy(lines: DataFrame, out_path: str, *, on_bad_year: str = "fail",
+                     exclude_labels: tuple[str, ...] = ()) -> DataFrame:
+    """Validates, reshapes and writes the tidy counts as Parquet; returns the stored table.
+
+    ``on_bad_year="drop"`` leaves out columns whose year label is not an
+    integer instead of failing on their counts.  Records and columns whose
+    sex, age group, area or month is one of ``exclude_labels`` are left out.
+    """
+    if on_bad_year not in ("fail", "drop"):
+        raise ValueError(f"on_bad_year must be 'fail' or 'drop', not {on_bad_year!r}")
+    with WorkTables(lines.sparkSession, "crosstab-to-tidy") as work:
+        complete = checked_layouts(lines, work)
+        rows = C.tidy_rows(lines, complete)
+        if exclude_labels:
+            for label in ("sex", "age_group", "area", "month"):
+                rows = rows.where(~F.col(label).isin(*exclude_labels))
+        if on_bad_year == "drop":
+            rows = rows.where(F.col("year").isNotNull())
+        else:
+            rows = checked_years(rows, complete, work)
+        write_parquet(rows.select(*C.TIDY_COLUMNS), out_path)
+    return lines.sparkSession.read.parquet(out_path)
+
+
+def checked_layouts(lines: DataFrame, work: WorkTables) -> DataFrame:
+    """The stored layouts of all files; raises when a file lacks header records."""
+    layouts = work.store(C.file_layouts(lines), "layouts")
     _check_short(lines, layouts)
-    _raise_bad_years(offending_year_columns(lines, layouts).limit(MAX_LISTED).collect())
+    return layouts.where(F.col("header_records") == C.HEADER_RECORDS)
 
 
-def crosstab_to_tidy(lines: DataFrame, out_path: str) -> DataFrame:
-    """Validates, reshapes and writes the tidy counts as Parquet; returns the stored table."""
-    spark = lines.sparkSession
-    layouts = _layouts(lines)
-    _check_short(lines, layouts)
-    complete = layouts.where(F.col("header_records") == C.HEADER_RECORDS)
+def checked_years(rows: DataFrame, complete: DataFrame, work: WorkTables) -> DataFrame:
+    """The rows, stored first if some column has a bad year label; raises when such a column has a count."""
     if C.bad_year_columns(complete).limit(1).count() == 0:
-        write_parquet(C.tidy_counts(lines, complete), out_path)
-        return spark.read.parquet(out_path)
-    staged = materialize(C.tidy_rows(lines, complete), "crosstab-tidy-staging")
-    _raise_bad_years(staged.where(F.col("year").isNull())
+        return rows
+    staged = work.store(rows, "rows")
+    _raise_bad_years(staged.where(F.col("year").isNull() & (F.col("deaths") > 0))
                      .select("file_id", "year_label").distinct().limit(MAX_LISTED).collect())
-    write_parquet(staged.select(
-        "sex", "age_group", "area", F.col("year").cast("int").alias("year"), "month",
-        F.col("deaths").cast("bigint").alias("deaths")), out_path)
-    return spark.read.parquet(out_path)
+    return staged
+
+
+def latest_release_counts(lines: DataFrame, export_files: DataFrame, out_path: str) -> DataFrame:
+    """Tidy counts of overlapping exports in which the latest publication of a cell holds.
+
+    An export covers a cell (registration year, sex, age group, area, year,
+    month) with a blank or zero count too, so a later zero removes an earlier
+    count.  Ties go to the larger file; files without an entry in
+    ``export_files`` count as published first.  Fails as
+    :func:`crosstab_to_tidy` does; writes and returns the Parquet table.
+    """
+    cell = ["sex", "age_group", "area", "year", "month"]
+    with WorkTables(lines.sparkSession, "latest-release-counts") as work:
+        complete = checked_layouts(lines, work)
+        cells = C.kept_cells(C.data_records(lines, complete)).withColumn("year", C.year_from_label("year_label"))
+        # Only a bad year label needs its text; with it, zeros stay apart from the checked counts.
+        per_file = cells.groupBy("file_id", *cell, F.when(F.col("year").isNull(), F.col("year_label"))
+                                 .alias("year_label")).agg(
+            F.sum(F.greatest("deaths", F.lit(0))).cast("bigint").alias("deaths"))
+        per_file = checked_years(per_file, complete, work).where(F.col("year").isNotNull())
+        published = export_files.select("file_id", "registration_year", "published_at")
+        # Structs compare field by field, with NULL below every time.
+        latest = per_file.join(published, "file_id", "left").groupBy("registration_year", *cell).agg(
+            F.max(F.struct("published_at", "file_id", "deaths")).alias("_last"))
+        write_parquet(latest.where("_last.deaths > 0").select(
+            F.col("registration_year").cast("int").alias("registration_year"), *cell, "_last.deaths", "_last.file_id"),
+            out_path)
+    return lines.sparkSession.read.parquet(out_path)
 
 
 def crosstab_quarantine(lines: DataFrame, out_dir: str) -> DataFrame:
@@ -87,17 +120,18 @@ def crosstab_quarantine(lines: DataFrame, out_dir: str) -> DataFrame:
     Writes ``out_dir/tidy`` (tidy counts of good files) and
     ``out_dir/quarantine`` (``file_id, reason, detail``); returns the latter.
     """
+    out = out_dir.rstrip("/")
     spark = lines.sparkSession
-    layouts = _layouts(lines)
-    short = C.short_files(lines, layouts).select(
-        "file_id", F.lit("short_header").alias("reason"), F.col("records").alias("detail"))
-    complete = layouts.where(F.col("header_records") == C.HEADER_RECORDS)
-    bad_year = (C.year_label_validation(lines, complete).where(F.col("emitted_cells") > 0)
-                .groupBy("file_id").agg(F.count(F.lit(1)).alias("detail"))
-                .select("file_id", F.lit("bad_year").alias("reason"), F.col("detail").cast("bigint")))
-    quarantine_path = f"{out_dir.rstrip('/')}/quarantine"
-    write_parquet(short.unionByName(bad_year), quarantine_path)
-    quarantined = spark.read.parquet(quarantine_path)
-    good = complete.join(quarantined.select("file_id").distinct(), "file_id", "left_anti")
-    write_parquet(C.tidy_counts(lines, good), f"{out_dir.rstrip('/')}/tidy")
+    with WorkTables(spark, "crosstab-quarantine") as work:
+        layouts = work.store(C.file_layouts(lines), "layouts")
+        short = C.short_files(lines, layouts).select(
+            "file_id", F.lit("short_header").alias("reason"), F.col("records").alias("detail"))
+        complete = layouts.where(F.col("header_records") == C.HEADER_RECORDS)
+        bad_year = (C.year_label_validation(lines, complete).where(F.col("emitted_cells") > 0)
+                    .groupBy("file_id").agg(F.count(F.lit(1)).alias("detail"))
+                    .select("file_id", F.lit("bad_year").alias("reason"), F.col("detail").cast("bigint")))
+        write_parquet(short.unionByName(bad_year), f"{out}/quarantine")
+        quarantined = spark.read.parquet(f"{out}/quarantine")
+        good = complete.join(quarantined.select("file_id").distinct(), "file_id", "left_anti")
+        write_parquet(C.tidy_counts(lines, good), f"{out}/tidy")
     return quarantined
