@@ -211,9 +211,10 @@ def _column_labels(index: str) -> list[Column]:
 
 def layout_columns(layouts: DataFrame, complete_only: bool = True) -> DataFrame:
     """One row per file and value column: ``(file_id, pos, area, year_label, month)``."""
-    each = layouts.select("file_id", *LAYOUT_ARRAYS[:-1], F.posexplode("complete").alias("_i", "_complete"))
-    if complete_only:
-        each = each.where("_complete")
+    # The outer form spares the filter for empty arrays that Spark puts before
+    # a plain explode, which would compute the whole array once more.
+    each = layouts.select("file_id", *LAYOUT_ARRAYS[:-1], F.posexplode_outer("complete").alias("_i", "_complete"))
+    each = each.where("_complete" if complete_only else "_i IS NOT NULL")
     return each.select("file_id", *_column_labels("_i"))
 
 
@@ -247,7 +248,7 @@ def data_records(lines: DataFrame, layouts: DataFrame | None = None, *, numbered
     lay = complete_layouts(lines) if layouts is None else layouts
     # A layout meets its file's records once per block of lines, so that no task gets a whole large file.
     lay = lay.select("file_id", "last_header_line", "width", *LAYOUT_ARRAYS,
-                     F.explode(F.sequence(F.lit(0), _block("last_line", block_lines))).alias("_block"))
+                     F.explode_outer(F.sequence(F.lit(0), _block("last_line", block_lines))).alias("_block"))
     if numbered:
         src = numbered_records(lines, block_lines).where(F.col("record_idx") >= HEADER_RECORDS)
         keep = ["file_id", "line_no", "record_idx"]
@@ -256,7 +257,9 @@ def data_records(lines: DataFrame, layouts: DataFrame | None = None, *, numbered
         keep = ["file_id", "line_no"]
     src = src.select(*keep, "line", _block("line_no", block_lines).alias("_block"),
                      csv_cell("line", 0).alias("sex_cell"), csv_cell("line", 1).alias("age_cell"))
-    joined = src.join(lay, ["file_id", "_block"])
+    # Splitting wide records costs far more than moving their text, so they are spread by the join's
+    # keys even where the layouts are broadcast and the table arrives in a few large pieces.
+    joined = src.repartition("file_id", "_block").join(lay, ["file_id", "_block"])
     if not numbered:
         joined = joined.where(F.col("line_no") > F.col("last_header_line"))
     return joined.select(
@@ -267,7 +270,8 @@ def data_records(lines: DataFrame, layouts: DataFrame | None = None, *, numbered
 def unpivot_cells(lines: DataFrame, block_lines: int = DEFAULT_BLOCK_LINES) -> DataFrame:
     """One row per data record and value position, with the raw key cells and value text."""
     d = data_records(lines, numbered=True, block_lines=block_lines)
-    cells = d.select("file_id", "record_idx", "sex_cell", "age_cell", F.posexplode("values").alias("_i", "value"))
+    cells = d.select("file_id", "record_idx", "sex_cell", "age_cell",
+                     F.posexplode_outer("values").alias("_i", "value")).where("_i IS NOT NULL")
     return cells.select("file_id", "record_idx", (F.col("_i") + FIRST_VALUE_POS).cast("int").alias("pos"),
                         "sex_cell", "age_cell", "value")
 
@@ -278,8 +282,9 @@ def labelled_cells(data: DataFrame, *extra: str) -> DataFrame:
     ``posexplode`` over the value array is code-generated; each cell then
     looks its labels up by index in the arrays of the file's layout.
     """
-    cells = data.select(*extra, *LAYOUT_ARRAYS, F.posexplode("values").alias("_i", "value"))
-    return cells.where(F.get(F.col("complete"), F.col("_i"))).select(*extra, *_column_labels("_i"), "value")
+    cells = data.select(*extra, *LAYOUT_ARRAYS, F.posexplode_outer("values").alias("_i", "value"))
+    # Without the default, Spark would first test the flags for NULL, next to the header lines they come from.
+    return cells.where(F.coalesce(F.get(F.col("complete"), F.col("_i")), F.lit(False))).select(*extra, *_column_labels("_i"), "value")
 
 
 def attach_headers(lines: DataFrame, block_lines: int = DEFAULT_BLOCK_LINES) -> DataFrame:
