@@ -427,7 +427,8 @@ def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
 def streaming_crosstab_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     from tidyseries.streaming.crosstab import streaming_crosstab_ingest as run
     checkpoint, out = _stream_dirs(spark, "streaming_crosstab_ingest")
-    return run(spark, f"{data_dir.rstrip('/')}/crosstab_lines.parquet", checkpoint, out)
+    return run(spark, f"{data_dir.rstrip('/')}/crosstab_lines.parquet",
+               read_table(spark, data_dir, "file_manifests"), checkpoint, out)
 
 
 def streaming_monthly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,6 +44,19 @@ def path_kind(spark: SparkSession, path: str) -> str | None:
     return "folder" if store.getFileStatus(target).isDirectory() else "file"
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """The names of what a folder holds; none if there is no such folder."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    store = target.getFileSystem(spark._jsc.hadoopConfiguration())
+    return [entry.getPath().getName() for entry in store.listStatus(target)] if store.exists(target) else []
+
+
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Deletes a folder that the caller wrote in this run."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
+
+
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Writes ``df`` as a Parquet table under the checkpoint root and returns it read back.
 
@@ -75,17 +88,13 @@ class WorkTables:
 
     def drop(self, name: str) -> None:
         """Deletes one table of this run that nothing will read any more."""
-        self._delete(self.paths.pop(name))
-
-    def _delete(self, path: str) -> None:
-        target = self.spark._jvm.org.apache.hadoop.fs.Path(path)
-        target.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(target, True)
+        delete_folder(self.spark, self.paths.pop(name))
 
     def __enter__(self) -> "WorkTables":
         return self
 
     def __exit__(self, *_) -> None:
-        self._delete(self.folder)
+        delete_folder(self.spark, self.folder)
 
 
 def checkpointed(df: DataFrame) -> DataFrame:

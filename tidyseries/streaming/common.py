@@ -25,8 +25,6 @@ def read_stream(spark: SparkSession, source: str, max_files_per_trigger: int | N
     return reader.parquet(source)
 
 
-
-
 def run_available(writer: DataStreamWriter) -> None:
     """Processes everything available now, then stops; errors of the query are raised."""
     query = writer.trigger(availableNow=True).start()

@@ -1,21 +1,25 @@
 """Streaming ingest of crosstab exports whose lines arrive in any order.
 
 A crosstab can only be reshaped as a whole file, and its lines may arrive
-over several batches.  Each batch therefore
-
-1. stages its lines under ``staged/batch_id=<n>`` (bucketed by file),
-2. reshapes every file it touched whose staged lines now form a gap-free
-   run from line 0 (so its header records are the true ones), from all
-   staged lines of that file, and writes the tidy rows under
-   ``tidy/batch_id=<n>`` with a version row per file under
-   ``versions/batch_id=<n>``.  A file still missing a line waits; when later
-   lines arrive it is reshaped again as a new version.
-
-Every write is an overwrite of the batch's own folder, so a batch replayed
-after a failure produces the same files.  The ingested table is the tidy
-rows of each file's latest version.  Files that do not yet have their four
-header records wait for more lines; a non-integer year label above an
-emitted count stops the job, as it stops the batch reshape.
+over several batches.  The manifests announce how many lines each file has.
+Each batch therefore
+
+1. reshapes the files that it completes, by the rules and checks of the batch
+   reshape, and writes their rows under ``tidy/batch_id=<n>`` and their ids
+   under ``complete/batch_id=<n>``;
+2. stages the lines of files that still wait under ``staged/<n>``.
+
+Staged folders are folded into each other like the digits of a binary
+counter, without the lines of files that have been reshaped.  After n batches
+at most log2(n) folders are left, and no line is written more often than that.
+
+Files that were cut short or never announced stay open.  When all data has
+been read, what has arrived of them is reshaped into ``unfinished``, which the
+next run replaces.  A file still missing a line at or above its last header
+record waits, as its labels are not known yet.
+
+Every write overwrites the batch's own folder, so a batch replayed after a
+failure gives the same files.
 """
 
 from __future__ import annotations
@@ -24,75 +28,101 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidyseries.operators import crosstab as C
-from tidyseries.plans.tidy import CrosstabError, MAX_LISTED
-from tidyseries.session import path_kind
+from tidyseries.plans.tidy import checked_layouts, checked_years
+from tidyseries.session import WorkTables, delete_folder, folder_names, path_kind
+from tidyseries.sources.sinks import write_parquet
 from tidyseries.streaming.common import read_stream, run_available
 
-BUCKETS = 64
+LINES = "file_id bigint, line_no int, line string"
+ROWS = "file_id bigint, sex string, age_group string, area string, year int, month string, deaths bigint"
+
+
+def staged_batches(batches: int) -> set[int]:
+    """The batches whose folders hold all waiting lines once that many batches are done."""
+    left = set()
+    while batches:
+        left.add(batches - 1)
+        batches &= batches - 1
+    return left
+
 
+def _stored(spark: SparkSession, paths: list[str], schema: str) -> DataFrame:
+    paths = [path for path in paths if path_kind(spark, path)]
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
 
-def _bucket(c: str = "file_id"):
-    return F.pmod(F.xxhash64(c), F.lit(BUCKETS)).cast("int")
+
+def _staged(spark: SparkSession, out: str, batches: set[int]) -> DataFrame:
+    return _stored(spark, [f"{out}/staged/{n}" for n in sorted(batches)], LINES)
+
+
+def _completed(spark: SparkSession, out: str) -> DataFrame:
+    return _stored(spark, [f"{out}/complete"], "file_id bigint, batch_id long")
 
 
 def ingested_tidy(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The current result: each file's rows from its latest version."""
+    """The current result: the rows of complete files and what has arrived of the others."""
     out = out_dir.rstrip("/")
-    if not (path_kind(spark, f"{out}/versions") and path_kind(spark, f"{out}/tidy")):
-        return spark.createDataFrame([], ", ".join(f"{c} {t}" for c, t in zip(
-            C.TIDY_COLUMNS, ("string", "string", "string", "int", "string", "bigint"))))
-    versions = spark.read.parquet(f"{out}/versions")
-    tidy = spark.read.parquet(f"{out}/tidy")
-    latest = versions.groupBy("file_id").agg(F.max("batch_id").alias("batch_id"))
-    current = tidy.join(latest, ["file_id", "batch_id"], "left_semi")
-    return current.select(*C.TIDY_COLUMNS)
+    done = _completed(spark, out)
+    # Rows count from the moment that their batch lists its files.
+    tidy = _stored(spark, [f"{out}/tidy"], f"{ROWS}, batch_id long").join(done, ["file_id", "batch_id"], "left_semi")
+    unfinished = _stored(spark, [f"{out}/unfinished"], ROWS).join(done, "file_id", "left_anti")
+    return tidy.select(*C.TIDY_COLUMNS).unionByName(unfinished.select(*C.TIDY_COLUMNS))
 
 
-def streaming_crosstab_ingest(spark: SparkSession, source: str, checkpoint: str, out_dir: str,
+def streaming_crosstab_ingest(spark: SparkSession, source: str, manifests: DataFrame, checkpoint: str, out_dir: str,
                               max_files_per_trigger: int | None = None) -> DataFrame:
-    """Ingests arriving crosstab lines into tidy counts; returns the ingested table."""
+    """Ingests arriving crosstab lines into tidy counts; returns the ingested table.
+
+    ``manifests (file_id, line_count)`` announces the length of the files.  No
+    line follows once a file is complete; if one does, it is a repetition and
+    is left out.
+    """
     out = out_dir.rstrip("/")
     lines = read_stream(spark, source, max_files_per_trigger).select("file_id", "line_no", "line")
+    announced = manifests.groupBy("file_id").agg(F.max("line_count").alias("line_count"))
+    written: set[int] = set()
+
+    def release(needed: set[int]) -> None:
+        """Deletes the staged folders of this run that have been folded into later ones."""
+        for n in written - needed:
+            delete_folder(spark, f"{out}/staged/{n}")
+        written.intersection_update(needed)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        staged_batch = f"{out}/staged/batch_id={batch_id}"
-        arrived = batch.withColumn("bucket", _bucket()).persist()
-        # One shuffle by bucket, so each bucket is one file per batch.
-        arrived.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(staged_batch)
-        touched = arrived.select("file_id", "bucket").distinct()
-        buckets = [r[0] for r in touched.select("bucket").distinct().collect()]  # at most BUCKETS values
-        staged = (spark.read.parquet(f"{out}/staged")
-                  .where(F.col("bucket").isin(buckets))
-                  .where(F.col("batch_id") <= batch_id)
-                  .join(touched.select("file_id"), "file_id", "left_semi")
-                  .select("file_id", "line_no", "line"))
-        gap_free = (staged.groupBy("file_id")
-                    .agg(F.count(F.lit(1)).alias("_n"), F.max("line_no").alias("_last"))
-                    .where(F.col("_n") == F.col("_last") + 1).select("file_id"))
-        staged = staged.join(gap_free, "file_id", "left_semi").persist()
-        try:
-            _reshape_batch(staged, batch_id)
-        finally:
-            staged.unpersist()
-            arrived.unpersist()
-
-    def _reshape_batch(staged: DataFrame, batch_id: int) -> None:
-        layouts_path = f"{out}/layouts/batch_id={batch_id}"
-        C.complete_layouts(staged).write.mode("overwrite").parquet(layouts_path)
-        layouts = spark.read.parquet(layouts_path)
-        tidy_path = f"{out}/tidy/batch_id={batch_id}"
-        rows = C.tidy_rows(staged, layouts).select(
-            "file_id", "year_label", *[F.col(c).cast(t).alias(c) for c, t in zip(
-                C.TIDY_COLUMNS, ("string", "string", "string", "int", "string", "bigint"))])
-        rows.write.mode("overwrite").parquet(tidy_path)
-        # Rows of this batch stay invisible until its versions are written, so
-        # a failed check leaves the ingested table as it was.
-        bad = (spark.read.parquet(tidy_path).where(F.col("year").isNull())
-               .select("file_id", "year_label").distinct().limit(MAX_LISTED).collect())
-        if bad:
-            listed = ", ".join(f"{r['file_id']} (year label {r['year_label']!r})" for r in bad)
-            raise CrosstabError(f"non-integer year labels above emitted counts in files: {listed}")
-        layouts.select("file_id").write.mode("overwrite").parquet(f"{out}/versions/batch_id={batch_id}")
+        session = batch.sparkSession
+        before = staged_batches(batch_id)
+        release(before)
+        done = _completed(session, out).where(F.col("batch_id") < batch_id).select("file_id")
+        arrived = batch.join(done, "file_id", "left_anti")
+        present = arrived.unionByName(_staged(session, out, before).join(done, "file_id", "left_anti"))
+        with WorkTables(session, "crosstab-ingest") as work:
+            complete = work.store(
+                present.join(batch.select("file_id").distinct(), "file_id", "left_semi")
+                .groupBy("file_id").agg(F.count_distinct("line_no").alias("present"))
+                .join(announced, "file_id").where("present >= line_count").select("file_id"), "complete")
+            whole = present.join(complete, "file_id", "left_semi")
+            layouts = checked_layouts(whole, work)
+            rows = checked_years(C.tidy_rows(whole, layouts), layouts, work)
+            write_parquet(rows.select("file_id", *C.TIDY_COLUMNS), f"{out}/tidy/batch_id={batch_id}")
+            folded = _staged(session, out, before - staged_batches(batch_id + 1)).join(done, "file_id", "left_anti")
+            write_parquet(arrived.unionByName(folded).join(complete, "file_id", "left_anti"), f"{out}/staged/{batch_id}")
+            written.add(batch_id)
+            write_parquet(complete, f"{out}/complete/batch_id={batch_id}")
 
     run_available(lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(process))
+    needed = staged_batches(max(map(int, folder_names(spark, f"{out}/staged")), default=-1) + 1)
+    release(needed)
+    _reshape_unfinished(_staged(spark, out, needed).join(_completed(spark, out), "file_id", "left_anti"), out)
     return ingested_tidy(spark, out)
+
+
+def _reshape_unfinished(waiting: DataFrame, out: str) -> None:
+    with WorkTables(waiting.sparkSession, "crosstab-unfinished") as work:
+        layouts = work.store(C.complete_layouts(waiting), "layouts")
+        known = (waiting.select("file_id", "line_no").join(layouts.select("file_id", "last_header_line"), "file_id")
+                 .where("line_no <= last_header_line").groupBy("file_id", "last_header_line")
+                 .agg(F.count_distinct("line_no").alias("present")).where("present = last_header_line + 1"))
+        # Both sides of the later join start from stored tables.
+        settled = work.store(layouts.join(known, "file_id", "left_semi"), "settled")
+        rows = checked_years(C.tidy_rows(waiting, settled), settled, work)
+        write_parquet(rows.select("file_id", *C.TIDY_COLUMNS), f"{out}/unfinished")
