@@ -1,5 +1,7 @@
 """The reshape on a small dirty crosstab, its variants, and numbering independent of layout."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -135,6 +137,20 @@ def test_quarantine_sets_bad_files_aside(spark, scratch):
     assert tidy_set(spark.read.parquet(f"{scratch}/tidy")) == EXPECTED
 
 
+def test_a_harmless_year_label_moves_the_rows_into_place(spark, scratch):
+    harmless = [line + "," + ("Total" if n in (0, 2, 3) else "") for n, line in enumerate(GOLDEN)]
+    harmful = [line + "," + ("Total" if n in (0, 2, 3) else "5") for n, line in enumerate(GOLDEN)]
+    out = f"{scratch}/tidy"
+    crosstab_to_tidy(lines_df(spark, GOLDEN[:5]), out)
+    assert tidy_set(crosstab_to_tidy(lines_df(spark, harmless), out)) == EXPECTED
+    many = spark.range(25).crossJoin(lines_df(spark, harmful).drop("file_id")).withColumnRenamed("id", "file_id")
+    with pytest.raises(CrosstabError, match="in 25 crosstab files: .*year label 'Total'.*, [.]{3}$"):
+        crosstab_to_tidy(many, out)
+    # The failed run leaves the earlier table as it was, and nothing beside it.
+    assert tidy_set(spark.read.parquet(out)) == EXPECTED
+    assert os.listdir(scratch) == ["tidy"]
+
+
 def test_record_numbering_does_not_depend_on_layout(spark, data_dir):
     lines = spark.read.parquet(f"{data_dir}/crosstab_lines.parquet")
     a = C.row_ordinal(lines)

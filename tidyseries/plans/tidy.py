@@ -11,19 +11,20 @@ per-file layout table before anything is written:
 
 Layouts are stored once as a Parquet table under the checkpoint root and
 reused by the checks and the reshape.  When suspicious year columns exist,
-the reshape runs once into a staging table that keeps ``year_label``; the
-check reads the staging table and the output is copied from it, so the
-CSV splitting and parsing never run twice.
+the rows are written once, next to the output; the check reads only their
+years, and the files then move into place.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidyseries.operators import crosstab as C
-from tidyseries.session import WorkTables
-from tidyseries.sources.sinks import write_parquet
+from tidyseries.session import WorkTables, delete_folder
+from tidyseries.sources.sinks import move_parquet, write_parquet
 
 MAX_LISTED = 20
 
@@ -32,17 +33,21 @@ class CrosstabError(ValueError):
     """A crosstab export that the reshape cannot turn into tidy counts."""
 
 
-def _check_short(lines: DataFrame, layouts: DataFrame) -> None:
-    short = C.short_files(lines, layouts).limit(MAX_LISTED).collect()
-    if short:
-        listed = ", ".join(f"{r['file_id']} ({r['records']} records)" for r in short)
-        raise CrosstabError(f"crosstab files with fewer than four records: {listed}")
+def _raise_for(found: DataFrame, problem: str, detail: str) -> None:
+    """Raises if there are rows ``(file_id, ...)``; names the first files and counts them all."""
+    first = found.select("file_id", F.format_string(detail, found.columns[1]).alias("detail")).limit(MAX_LISTED).collect()
+    if first:
+        files = found.select("file_id").distinct().count()
+        more = ", ..." if files > MAX_LISTED else ""
+        raise CrosstabError(f"{problem} in {files} crosstab files: "
+                            + ", ".join(f"{r['file_id']} ({r['detail']})" for r in first) + more)
+
 
+def _bad_years(rows: DataFrame) -> DataFrame:
+    return rows.where(F.col("year").isNull() & (F.col("deaths") > 0)).select("file_id", "year_label").distinct()
 
-def _raise_bad_years(bad: list) -> None:
-    if bad:
-        listed = ", ".join(f"{r['file_id']} (year label {r['year_label']!r})" for r in bad)
-        raise CrosstabError(f"non-integer year labels above emitted counts in files: {listed}")
+
+BAD_YEARS = ("non-integer year labels above emitted counts", "year label '%s'")
 
 
 def crosstab_to_tidy(lines: DataFrame, out_path: str, *, on_bad_year: str = "fail",
@@ -63,26 +68,43 @@ def crosstab_to_tidy(lines: DataFrame, out_path: str, *, on_bad_year: str = "fai
                 rows = rows.where(~F.col(label).isin(*exclude_labels))
         if on_bad_year == "drop":
             rows = rows.where(F.col("year").isNotNull())
-        else:
-            rows = checked_years(rows, complete, work)
+        elif _has_bad_year_columns(complete):
+            _write_checked(rows, out_path.rstrip("/"))
+            return lines.sparkSession.read.parquet(out_path)
         write_parquet(rows.select(*C.TIDY_COLUMNS), out_path)
     return lines.sparkSession.read.parquet(out_path)
 
 
+def _write_checked(rows: DataFrame, out_path: str) -> None:
+    """Writes the rows once; they take the place of earlier output only if every year is sound."""
+    spark = rows.sparkSession
+    unchecked = f"{out_path}-unchecked-{uuid.uuid4().hex[:12]}"
+    try:
+        write_parquet(rows.select(*C.TIDY_COLUMNS), unchecked)
+        if not spark.read.parquet(unchecked).where(F.col("year").isNull()).isEmpty():
+            _raise_for(_bad_years(rows), *BAD_YEARS)
+        move_parquet(spark, unchecked, out_path)
+    finally:
+        delete_folder(spark, unchecked)
+
+
+def _has_bad_year_columns(complete: DataFrame) -> bool:
+    return not C.bad_year_columns(complete).isEmpty()
+
+
 def checked_layouts(lines: DataFrame, work: WorkTables) -> DataFrame:
     """The stored layouts of all files; raises when a file lacks header records."""
     layouts = work.store(C.file_layouts(lines), "layouts")
-    _check_short(lines, layouts)
+    _raise_for(C.short_files(lines, layouts).select("file_id", "records"), "fewer than four records", "%s records")
     return layouts.where(F.col("header_records") == C.HEADER_RECORDS)
 
 
 def checked_years(rows: DataFrame, complete: DataFrame, work: WorkTables) -> DataFrame:
     """The rows, stored first if some column has a bad year label; raises when such a column has a count."""
-    if C.bad_year_columns(complete).limit(1).count() == 0:
+    if not _has_bad_year_columns(complete):
         return rows
     staged = work.store(rows, "rows")
-    _raise_bad_years(staged.where(F.col("year").isNull() & (F.col("deaths") > 0))
-                     .select("file_id", "year_label").distinct().limit(MAX_LISTED).collect())
+    _raise_for(_bad_years(staged), *BAD_YEARS)
     return staged
 
 

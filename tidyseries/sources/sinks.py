@@ -26,6 +26,16 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def move_parquet(spark: SparkSession, written: str, path: str) -> None:
+    """Moves the files of a table that this run wrote to ``path``, replacing earlier output there."""
+    spark.read.parquet(written).limit(0).write.mode("overwrite").parquet(path)
+    fs, source = _fs(spark, written)
+    _, target = _fs(spark, path)
+    for part in [entry.getPath() for entry in fs.listStatus(source)]:
+        if part.getName().startswith("part-") and not fs.rename(part, target):
+            raise RuntimeError(f"could not move {part.getName()} to {path}")
+
+
 def export_single_csv(df: DataFrame, out_dir: str, file_name: str, order: list[Column],
                       replace: bool = False) -> str:
     """Exports ``df`` sorted by ``order`` as ``out_dir/file_name``: a header line, then one line per row.
