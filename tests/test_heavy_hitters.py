@@ -25,11 +25,19 @@ def test_small_capacity_keeps_heavy_areas(spark):
                                                                for i in range(200)]
     facts = spark.createDataFrame(rows, "area string, year int, month string, sex string, age_group string, deaths int")
     est = approx_top_areas(facts.repartition(4), k=1, capacity=8).first()
-    assert est["area"] == "big" and est["estimate"] >= 3000 - 3200 / 9
+    assert est["area"] == "big" and 2970 <= est["estimate"] <= 3000
+
+
+def test_exact_totals_where_the_summaries_lose_too_much(spark):
+    rows = [(f"a{i:03}", 2020, "Enero", "Hombre", "x", 100 + i) for i in range(200)]
+    facts = spark.createDataFrame(rows, "area string, year int, month string, sex string, age_group string, deaths int")
+    est = approx_top_areas(facts.repartition(4), k=3, capacity=8).orderBy("position").collect()
+    assert [tuple(r) for r in est] == [("a199", 299.0, 1), ("a198", 298.0, 2), ("a197", 297.0, 3)]
+    assert approx_top_areas(facts.limit(0)).count() == 0
 
 
 def test_prune_bounds_the_summary():
     import pandas as pd
     s = pd.Series({"a": 10.0, "b": 5.0, "c": 1.0, "d": 1.0})
-    out = _prune(s, 2)
-    assert list(out.index) == ["a", "b"] and list(out) == [9.0, 4.0]
+    out, cut = _prune(s, 2)
+    assert cut == 1.0 and list(out.index) == ["a", "b"] and list(out) == [9.0, 4.0]

@@ -3,11 +3,10 @@
 Every task folds its rows into a summary of at most ``capacity`` counters:
 when a summary grows past the capacity, the (capacity+1)-th largest count
 is subtracted from every counter and counters that drop to zero or below
-are removed.  Each kept estimate undercounts its true total by at most
-``W / (capacity + 1)``, where ``W`` is the task's total weight, so the
-merged estimates undercount by at most ``total / (capacity + 1)`` overall.
-Task summaries are merged by an ordinary Spark aggregate, and the memory
-of every task is bounded by the capacity whatever the number of areas.
+are removed.  The memory of every task is bounded by the capacity whatever the
+number of areas.  An estimate undercounts its true total by at most what a
+task has subtracted, summed over the tasks; every summary carries that loss.
+Where it is too large for the stated error, the exact totals are ranked.
 """
 
 from __future__ import annotations
@@ -19,40 +18,52 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidyseries.operators.ordering import top_k
+from tidyseries.operators.reports import area_totals
 from tidyseries.operators.rollups import known_months
+from tidyseries.session import WorkTables, materialize
 
 CAPACITY = 10_000
 TOP_K = 15
+MAX_ERROR = 0.01
 
 
-def _prune(counts: pd.Series, capacity: int) -> pd.Series:
+def _prune(counts: pd.Series, capacity: int) -> tuple[pd.Series, float]:
+    """The counters that stay, and what each of them has lost."""
     if len(counts) <= capacity:
-        return counts
+        return counts, 0.0
     cut = counts.nlargest(capacity + 1).iloc[-1]
     reduced = counts - cut
-    return reduced[reduced > 0]
+    return reduced[reduced > 0], float(cut)
 
 
 def _summarize(capacity: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = pd.Series(dtype="float64")
+        counts, lost = pd.Series(dtype="float64"), 0.0
         for batch in batches:
             part = batch.groupby("area", sort=False)["deaths"].sum().astype("float64")
-            counts = _prune(counts.add(part, fill_value=0.0), capacity)
-        yield pd.DataFrame({"area": counts.index.astype(object), "estimate": counts.to_numpy()})
+            counts, cut = _prune(counts.add(part, fill_value=0.0), capacity)
+            lost += cut
+        yield pd.DataFrame({"area": counts.index.astype(object), "estimate": counts.to_numpy(), "lost": 0.0})
+        yield pd.DataFrame({"area": [None], "estimate": [None], "lost": [lost]})
     return run
 
 
-def approx_top_areas(facts: DataFrame, k: int = TOP_K, capacity: int = CAPACITY) -> DataFrame:
-    """Estimated ``k`` areas with the largest totals: ``(area, estimate, position)``."""
+def approx_top_areas(facts: DataFrame, k: int = TOP_K, capacity: int = CAPACITY,
+                     max_error: float = MAX_ERROR) -> DataFrame:
+    """The ``k`` areas with the largest totals, each within ``max_error`` of the truth: ``(area, estimate, position)``."""
     rows = known_months(facts).select("area", F.col("deaths").cast("double").alias("deaths"))
-    summaries = rows.mapInPandas(_summarize(capacity), "area string, estimate double")
-    merged = summaries.groupBy("area").agg(F.sum("estimate").alias("estimate"))
-    ranked = top_k(merged, k, [F.desc("estimate"), F.asc("area")])
-    return ranked.select("area", "estimate", F.col("position").cast("int").alias("position"))
+    with WorkTables(facts.sparkSession, "approx-top-areas") as work:
+        summaries = work.store(rows.mapInPandas(_summarize(capacity), "area string, estimate double, lost double"),
+                               "summaries")
+        merged = (summaries.where("estimate is not null").groupBy("area").agg(F.sum("estimate").alias("estimate")))
+        ranked = materialize(_ranked(merged, k), "approx-top-areas")
+        lost = summaries.agg(F.sum("lost")).first()[0] or 0.0
+    found, smallest = ranked.agg(F.count("*"), F.min("estimate")).first()
+    if lost and (found < k or lost > max_error * smallest):
+        return _ranked(area_totals(facts).select("area", F.col("total").cast("double").alias("estimate")), k)
+    return ranked
 
 
-def error_bound(facts: DataFrame, capacity: int = CAPACITY) -> float:
-    """The largest possible undercount of any estimate: total weight / (capacity + 1)."""
-    total = known_months(facts).agg(F.sum("deaths")).first()[0] or 0
-    return float(total) / (capacity + 1)
+def _ranked(totals: DataFrame, k: int) -> DataFrame:
+    top = top_k(totals, k, [F.desc("estimate"), F.asc("area")])
+    return top.select("area", "estimate", F.col("position").cast("int").alias("position"))
