@@ -335,11 +335,15 @@ def forest_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(B.forest_trees(model), "tree int, nodes int, depth int")
 
 
-def forest_predict(spark: SparkSession, data_dir: str) -> DataFrame:
-    train, test = B.checked_sides(_tagged(spark, data_dir))
+def _forest_scored(tagged: DataFrame) -> DataFrame:
+    train, test = B.checked_sides(tagged)
     return B.forest_predict(B.forest_fit(train), test)
 
 
+def forest_predict(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _forest_scored(_tagged(spark, data_dir))
+
+
 def forest_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return PB.forest_backtest(_facts(spark, data_dir), work_dir(spark, "forest_backtest")).predictions
 
@@ -358,8 +362,11 @@ def monthly_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _baseline_scored(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _baseline_of(_tagged(spark, data_dir))
+
+
+def _baseline_of(tagged: DataFrame) -> DataFrame:
     # No side check here: with no test rows the metrics are NULL and n is 0.
-    tagged = _tagged(spark, data_dir)
     train = tagged.where(F.col("split") == "train").drop("split")
     test = tagged.where(F.col("split") == "test").drop("split")
     return E.seasonal_mean_baseline(train, test)
@@ -404,7 +411,8 @@ def forest_backtest_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def baseline_vs_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per area, the seasonal-mean baseline and the forest scored on the held-out year."""
-    return E.compare_models(_baseline_scored(spark, data_dir), forest_predict(spark, data_dir))
+    tagged = _tagged(spark, data_dir)
+    return E.compare_models(_baseline_of(tagged), _forest_scored(tagged))
 
 
 def csv_export_replace(spark: SparkSession, data_dir: str) -> DataFrame:
