@@ -36,12 +36,15 @@ def test_a_large_file_meets_its_layout_in_many_tasks(spark):
     head = [",,A,A", ",,t,t", ",,2020,2020", ",,Enero,Mayo"]
     one_file = spark.createDataFrame([(7, i, text) for i, text in enumerate(head + ["Mujer,Total,1,0"] * 396)],
                                      "file_id bigint, line_no int, line string")
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "8")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
         records = C.data_records(one_file, block_lines=10)
         sizes = records.groupBy(F.spark_partition_id()).count().collect()
     finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert sum(r["count"] for r in sizes) == 396
