@@ -44,6 +44,14 @@ def test_every_similar_window_is_found(spark):
     assert find_benchmark_passages(docs.limit(0), benchmark).count() == 0
 
 
+def test_items_that_share_a_text_are_all_found(spark):
+    words = ["w%d" % i for i in range(100)]
+    benchmark = spark.createDataFrame([(i, " ".join(words)) for i in range(20)], "item_id long, text string")
+    docs = spark.createDataFrame([(1, " ".join(words[:50] + ["changed"] + words[51:]))], "doc_id long, text string")
+    found = {r.item_id: r.similarity for r in find_benchmark_passages(docs, benchmark).collect()}
+    assert found == dict.fromkeys(range(20), 91 / 101)
+
+
 def test_blocks_find_all_fingerprints_within_the_radius():
     rng = np.random.default_rng(2)
     items = Items(list(range(200)), [" ".join(map(str, rng.integers(0, 99, 20))) for _ in range(200)])

@@ -4,7 +4,7 @@ Windows of a document as long as an item are compared with it by SimHash over
 their words.  Fingerprints are looked up in four blocks of 16 bits: two that
 differ in at most 15 bits differ in at most 3 bits in one of the blocks, so a
 table of all such neighbours finds every item within the radius.  Of those,
-the exact similarity of weighted 5-word shingles decides.
+the exact similarity of their 5-word shingles decides.
 
 Only windows that hold a shingle of some item are fingerprinted; any other has
 a similarity of 0.  Documents stay where they are; items go to them in blocks
@@ -59,9 +59,7 @@ class Items:
         self.lengths = np.diff(rows)[full]
         self.shingles = [Counter(shingles[at[i]:at[i + 1]].tolist()) for i in full]
         self.prints = np.array([fingerprints(words[rows[i]:rows[i + 1]], rows[i + 1] - rows[i])[0] for i in full], np.uint64)
-        #: A shingle that several items share tells less of each.
-        self.weights = {s: 1 / n for s, n in Counter(s for own in self.shingles for s in own).items()}
-        self.known = np.array(sorted(self.weights), np.uint64)
+        self.known = np.unique(shingles)
         self.blocks = []
         for block in range(4):
             part = ((self.prints >> np.uint64(16 * block)) & np.uint64(0xFFFF)).astype(np.int64)
@@ -78,10 +76,10 @@ class Items:
         return [i for i in sorted(found) if (int(self.prints[i]) ^ fingerprint).bit_count() <= RADIUS]
 
     def similarity(self, item: int, window: Counter) -> float:
-        own, weight = self.shingles[item], lambda s: self.weights.get(s, 1.0)
-        common = sum(weight(s) * min(n, window[s]) for s, n in own.items() if s in window)
-        total = sum(weight(s) * n for s, n in own.items()) + sum(weight(s) * n for s, n in window.items())
-        return common / (total - common)
+        """Shingles in common by all shingles, each as often as it stands in the text; other items have no say."""
+        own = self.shingles[item]
+        common = sum(min(n, window[s]) for s, n in own.items() if s in window)
+        return common / (own.total() + window.total() - common)
 
     def matches(self, words: np.ndarray, shingles: np.ndarray) -> dict[int, tuple[float, int]]:
         """For each item that one text holds: the best similarity and the first word of that window."""
