@@ -29,7 +29,7 @@ def test_every_similar_window_is_found(spark):
         words = text.lower().split()
         for item, passage in items[:30]:
             own = passage.split()
-            for at in range(len(words) - len(own) + 1):
+            for at in range(max(1, len(words) - len(own) + 1)):
                 a, b = shingles(own), shingles(words[at:at + len(own)])
                 common = (a & b).total()
                 if common >= 0.8 * (a.total() + b.total() - common):
@@ -52,6 +52,14 @@ def test_items_that_share_a_text_are_all_found(spark):
     assert found == dict.fromkeys(range(20), 91 / 101)
 
 
+def test_texts_shorter_than_an_item_are_compared_whole(spark):
+    words = ["w%d" % i for i in range(50)]
+    benchmark = spark.createDataFrame([(1, " ".join(words))], "item_id long, text string")
+    docs = spark.createDataFrame([(n, " ".join(words[n:])) for n in (1, 9, 10)], "doc_id long, text string")
+    found = {r.doc_id: (r.similarity, r.first_word) for r in find_benchmark_passages(docs, benchmark).collect()}
+    assert found == {1: (45 / 46, 0), 9: (37 / 46, 0)}
+
+
 def test_blocks_find_all_fingerprints_within_the_radius():
     rng = np.random.default_rng(2)
     items = Items(list(range(200)), [" ".join(map(str, rng.integers(0, 99, 20))) for _ in range(200)])

@@ -4,7 +4,8 @@ Windows of a document as long as an item are compared with it by SimHash over
 their words.  Fingerprints are looked up in four blocks of 16 bits: two that
 differ in at most 15 bits differ in at most 3 bits in one of the blocks, so a
 table of all such neighbours finds every item within the radius.  Of those,
-the exact similarity of their 5-word shingles decides.
+the exact similarity of their 5-word shingles decides.  A document shorter than
+an item is a single window, and compared with it directly.
 
 Only windows that hold a shingle of some item are fingerprinted; any other has
 a similarity of 0.  Documents stay where they are; items go to them in blocks
@@ -58,6 +59,7 @@ class Items:
         self.ids = [ids[i] for i in full]
         self.lengths = np.diff(rows)[full]
         self.shingles = [Counter(shingles[at[i]:at[i + 1]].tolist()) for i in full]
+        self.sizes = np.diff(at)[full]
         self.prints = np.array([fingerprints(words[rows[i]:rows[i + 1]], rows[i + 1] - rows[i])[0] for i in full], np.uint64)
         self.known = np.unique(shingles)
         self.blocks = []
@@ -88,6 +90,13 @@ class Items:
         if not len(hits):
             return best
         longest = int(self.lengths.max())
+        if len(words) < longest:
+            # Sizes alone tell which longer items can reach the threshold; fingerprints could miss some of these.
+            window = Counter(shingles.tolist())
+            for item in np.flatnonzero((self.lengths > len(words)) & (len(shingles) / self.sizes >= SIMILARITY)).tolist():
+                likeness = self.similarity(item, window)
+                if likeness >= SIMILARITY:
+                    best[item] = likeness, 0
         for group in np.split(hits, np.flatnonzero(np.diff(hits) > longest) + 1):
             present = set(shingles[group].tolist())
             lengths = {int(self.lengths[i]) for i, own in enumerate(self.shingles) if not present.isdisjoint(own)}
@@ -141,7 +150,8 @@ def _item_blocks(benchmark: DataFrame):
 def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``(doc_id, item_id, similarity, first_word)`` of every item that a document holds, at its best window.
 
-    A window matches from a similarity of 0.8.  Items of fewer than five words
+    A window matches from a similarity of 0.8; of a document shorter than the item
+    the whole text is the window.  Items of fewer than five words
     match only documents that consist of just these words.  Null and empty texts
     match nothing.  Rows that repeat a doc_id are searched each; equal results
     are given once.
