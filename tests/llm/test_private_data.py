@@ -62,3 +62,16 @@ def test_terms_that_give_an_entity_away_go(spark):
     assert out[5].clean_text == rows[5][1] and (out[2001].clean_text, out[2001].spans) == ("", [])
     assert out[None].clean_text == "[email] Quillon"
     assert sanitise(docs.limit(0)).count() == 0
+
+
+def test_terms_far_from_an_entity_are_found(spark):
+    # Letters made up for the test: the name stands at the top, the address always in the same signature.
+    rng = random.Random(4)
+    filler = lambda n: " ".join("w%d" % rng.randrange(300) for _ in range(n))
+    sign = "with kind regards from all of us here at the old office"
+    rows = [(i, f"{filler(60)} {sign}") for i in range(400)]
+    rows += [(1000 + i, f"Quillon {filler(60)} {sign} quil@mail.example") for i in range(8)] + [(2000, "Call Quillon.")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    out = {r.doc_id: r.clean_text for r in sanitise(docs).collect()}
+    assert out[2000] == "Call ." and out[1003] == rows[403][1].replace("Quillon", "").replace("quil@mail.example", "[email]")
+    assert out[5] == rows[5][1]

@@ -2,7 +2,7 @@
 
 Email and IP addresses, payment cards and phone numbers are found by form.
 The corpus then tells which other terms reveal one of these entities: for a term
-t near an entity e, the disclosure is the share of e's information that t gives,
+t that stands in a document with an entity e, the disclosure is the share of e's information that t gives,
 
     PMI(t; e) / IC(e) = 1 - log p(e | t) / log p(e)
 
@@ -27,10 +27,11 @@ from tidyseries.session import WorkTables, materialize
 
 KINDS = ("email", "ip", "card", "phone")
 GENERALISE, REMOVE = 0.8, 0.95
-#: Words on either side that count as near an entity.
-REACH = 10
-#: Different surroundings in which a term must meet an entity; copies of a text count once.
-LEAST_CONTEXTS = 3
+#: Different texts in which a term must meet an entity; copies of a text count once.
+LEAST_TEXTS = 3
+#: Terms and entities in more than one of so many documents are common; their exact counts go to every task.
+#: With COMMON_ENTITY ** GENERALISE above COMMON_TERM no common term can reveal an entity that is not common.
+COMMON_TERM, COMMON_ENTITY = 5000, 45_000
 ROWS = 1000
 
 LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
@@ -89,27 +90,86 @@ def term_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return hashes.view(np.int64), np.searchsorted(starts, rows)
 
 
-def _surroundings(batches):
-    """A row for each entity in a document and each term near it."""
+def _distinct_terms(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The row and hash of every term, each once a row, in order."""
+    terms, at = term_hashes(column)
+    row = np.repeat(np.arange(len(column)), np.diff(at))
+    order = np.lexsort((terms, row))
+    row, terms = row[order], terms[order]
+    first = np.ones(len(row), bool)
+    first[1:] = (row[1:] != row[:-1]) | (terms[1:] != terms[:-1])
+    return row[first], terms[first]
+
+
+def _entities(text: str | None) -> list[int]:
+    """Hashes of the entities of a text, each once."""
+    text, found = text or "", set()
+    for kind, start, end in personal_spans(text):
+        value = text[start:end].lower() if kind in ("email", "ip") else "".join(DIGIT.findall(text[start:end]))
+        found.add(_hash(f"{kind}:{value}"))
+    return sorted(found)
+
+
+def _text_hash(text: str | None) -> int:
+    """Equal for texts with the same terms in the same order."""
+    terms, _ = term_hashes(pa.array([text], pa.string()))
+    return int.from_bytes(hashlib.blake2b(terms.tobytes(), digest_size=8).digest(), "big", signed=True)
+
+
+def _mentions(batches):
+    """A row for each entity of a document."""
     for batch in batches:
-        docs, entities, contexts, terms = [], [], [], []
-        for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-            text = text.as_py() or ""
-            for kind, start, end in personal_spans(text):
-                value = text[start:end].lower() if kind in ("email", "ip") else "".join(DIGIT.findall(text[start:end]))
-                # Words are cut off at 40 signs a word on average, which bounds the search.
-                near = (TERM.findall(text[max(0, start - 40 * REACH):start])[-REACH:]
-                        + TERM.findall(text[end:end + 40 * REACH])[:REACH])
-                if near:
-                    docs.append(doc)
-                    entities.append(_hash(f"{kind}:{value}"))
-                    contexts.append(_hash(" ".join(near).lower()))
-                    terms.append(np.unique(term_hashes(pa.array([" ".join(near)]))[0]))
-        sizes = [len(t) for t in terms]
-        yield pa.RecordBatch.from_arrays([
-            pa.array(np.repeat(np.array(docs, object), sizes), pa.int64()), pa.array(np.repeat(np.array(entities, np.int64), sizes)),
-            pa.array(np.repeat(np.array(contexts, np.int64), sizes)), pa.array(np.concatenate([*terms, np.zeros(0, np.int64)]))],
-            names=["doc_id", "entity", "context", "term"])
+        rows = [(entity, own) for text in batch.column("text").to_pylist() if (found := _entities(text))
+                for own in [_text_hash(text)] for entity in found]
+        yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], pa.int64()) for i in range(2)], names=["entity", "text"])
+
+
+def _term_counts(batches):
+    """How many documents of a batch hold each term."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, ROWS):
+            terms, counts = np.unique(_distinct_terms(batch.column("text").slice(start, ROWS))[1], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(terms), pa.array(counts.astype(np.int64))], names=["term", "documents"])
+
+
+def _counts(table: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """A small table of keys and counts, sorted by key."""
+    found = table.toArrow()
+    keys, counts = (found.column(i).to_numpy() for i in range(2))
+    order = np.argsort(keys)
+    return keys[order], counts[order]
+
+
+def _looked_up(table: tuple[np.ndarray, np.ndarray], keys: np.ndarray) -> np.ndarray:
+    """The count of each key, 0 for those that the table lacks."""
+    known, counts = table
+    if not len(known):
+        return np.zeros(len(keys), np.int64)
+    at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
+    return np.where(known[at] == keys, counts[at], 0)
+
+
+def _meetings(shared):
+    """A row for each entity of a document and each of its terms that is rare enough to reveal it."""
+    def find(batches):
+        live, some, entity_limits, term_counts = shared.value
+        for batch in batches:
+            entities, texts, terms = [], [], []
+            for text in batch.column("text").to_pylist():
+                found = np.array(_entities(text), np.int64)
+                found = found[may_contain(live, found)]
+                if len(found):
+                    own, (_, held) = _text_hash(text), _distinct_terms(pa.array([text], pa.string()))
+                    held = held[may_contain(some, held)]
+                    documents = _looked_up(term_counts, held)
+                    for entity, limit in zip(found.tolist(), _looked_up(entity_limits, found).tolist()):
+                        near = held[documents <= limit]
+                        entities.append(np.full(len(near), entity))
+                        texts.append(np.full(len(near), own))
+                        terms.append(near)
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([*c, np.zeros(0, np.int64)])) for c in (entities, texts, terms)],
+                                             names=["entity", "text", "term"])
+    return find
 
 
 def _occurrences(wanted):
@@ -118,37 +178,40 @@ def _occurrences(wanted):
         for batch in batches:
             for start in range(0, batch.num_rows, ROWS):
                 part = batch.slice(start, ROWS)
-                terms, at = term_hashes(part.column("text"))
-                some = np.flatnonzero(may_contain(wanted.value, terms))
-                row, term = np.searchsorted(at, some, side="right") - 1, terms[some]
-                order = np.lexsort((term, row))
-                row, term = row[order], term[order]
-                first = np.ones(len(row), bool)
-                first[1:] = (row[1:] != row[:-1]) | (term[1:] != term[:-1])
-                yield pa.RecordBatch.from_arrays([part.column("doc_id").take(pa.array(row[first])), pa.array(term[first])],
+                row, term = _distinct_terms(part.column("text"))
+                some = may_contain(wanted.value, term)
+                yield pa.RecordBatch.from_arrays([part.column("doc_id").take(pa.array(row[some])), pa.array(term[some])],
                                                  names=["doc_id", "term"])
     return find
 
 
 def revealing_terms(documents: DataFrame, tables: WorkTables) -> DataFrame:
     """``(doc_id, terms, removed)``: per document the hashes of its revealing terms, and which of them to remove."""
-    near = tables.store(documents.mapInArrow(_surroundings, "doc_id long, entity long, context long, term long"), "near")
-    pairs = tables.store(near.groupBy("term", "entity").agg(F.count_distinct("context").alias("contexts"),
-                                                            F.count_distinct("doc_id").alias("together"))
-                         .where(F.col("contexts") >= LEAST_CONTEXTS), "pairs")
+    share = documents.sparkSession.sparkContext.broadcast
+    total = max(2, documents.count())
+    # An entity with n documents is revealed only by terms with at most n * (n / total) ** (GENERALISE - 1) documents.
+    limit = F.floor(F.col("documents") * F.pow(F.col("documents") / total, F.lit(GENERALISE - 1)) * (1 + 1e-9))
+    known = tables.store(documents.mapInArrow(_mentions, "entity long, text long")
+                         .groupBy("entity", "text").agg(F.count("*").alias("copies"))
+                         .groupBy("entity").agg(F.sum("copies").alias("documents"), F.count("*").alias("texts"))
+                         .where(F.col("texts") >= LEAST_TEXTS).select("entity", "documents", limit.alias("most")), "entities")
+    spread = tables.store(documents.mapInArrow(_term_counts, "term long, documents long")
+                          .groupBy("term").agg(F.sum("documents").alias("with_term"))
+                          .where(F.col("with_term") >= LEAST_TEXTS), "spread")
+    # Entities outside the first table are too rare for any term of the second.
+    shared = share((key_bitmap(known.select("entity")), key_bitmap(spread.select("term")),
+                    _counts(known.where(F.col("documents") * COMMON_ENTITY >= total).select("entity", "most")),
+                    _counts(spread.where(F.col("with_term") * COMMON_TERM > total))))
+    pairs = (documents.mapInArrow(_meetings(shared), "entity long, text long, term long")
+             .groupBy("term", "entity", "text").agg(F.count("*").alias("copies"))
+             .groupBy("term", "entity").agg(F.sum("copies").alias("together"), F.count("*").alias("texts"))
+             .where(F.col("texts") >= LEAST_TEXTS))
 
     def occurrences(terms: DataFrame) -> DataFrame:
-        wanted = documents.sparkSession.sparkContext.broadcast(key_bitmap(terms.select("term")))
+        wanted = share(key_bitmap(terms.select("term")))
         return documents.mapInArrow(_occurrences(wanted), "doc_id long, term long")
 
-    # Most candidates are common words, so their documents are counted, not kept.
-    candidates = tables.store(pairs.select("term").distinct(), "candidates")
-    spread = occurrences(candidates).groupBy("term").agg(F.count("doc_id").alias("with_term"))
-    total = max(2, documents.count())
-    known = near.join(pairs.select("entity").distinct(), "entity", "left_semi").groupBy("entity").agg(
-        F.count_distinct("doc_id").alias("documents"))
-    chance = F.col("together") / F.col("with_term")
-    disclosure = 1 - F.log(F.least(chance, F.lit(1.0))) / F.log(F.least(F.col("documents") / total, F.lit(1 - 1e-9)))
+    disclosure = 1 - F.log(F.col("together") / F.col("with_term")) / F.log(F.least(F.col("documents") / total, F.lit(1 - 1e-9)))
     revealing = tables.store(pairs.join(spread, "term").join(known, "entity").groupBy("term")
                              .agg(F.max(disclosure).alias("disclosure")).where(F.col("disclosure") >= GENERALISE), "terms")
     return tables.store(occurrences(revealing).join(revealing, "term").groupBy("doc_id").agg(
@@ -180,6 +243,16 @@ def _cleaned(text: str, terms: dict[int, bool]) -> tuple[str, list[dict]]:
     return "".join(out) + text[done:], [dict(zip(("kind", "start", "end"), span)) for span in spans]
 
 
+def _chosen(holders, inside: bool):
+    """The documents whose id the bitmap may hold, or all others."""
+    def choose(batches):
+        for batch in batches:
+            ids = batch.column("doc_id")
+            held = may_contain(holders.value, ids.fill_null(0).to_numpy()) & ids.is_valid().to_numpy(zero_copy_only=False)
+            yield batch.filter(pa.array(held == inside))
+    return choose
+
+
 def _cleaner(batches):
     kind = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
     for batch in batches:
@@ -203,5 +276,9 @@ def sanitise(documents: DataFrame) -> DataFrame:
     documents = documents.select(F.col("doc_id").cast("long"), "text")
     with WorkTables(documents.sparkSession, "private-data") as tables:
         terms = revealing_terms(documents, tables)
-        return materialize(documents.join(terms, "doc_id", "left").mapInArrow(
+        # Only documents with revealing terms move to meet them.
+        holders = documents.sparkSession.sparkContext.broadcast(key_bitmap(terms.select("doc_id")))
+        some, others = (documents.mapInArrow(_chosen(holders, inside), "doc_id long, text string") for inside in (True, False))
+        joined = some.join(terms, "doc_id", "left").unionByName(others, allowMissingColumns=True)
+        return materialize(joined.mapInArrow(
             _cleaner, "doc_id long, clean_text string, spans array<struct<kind:string,start:long,end:long>>"), "clean-text")
