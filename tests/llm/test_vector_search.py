@@ -36,6 +36,19 @@ def test_pruned_block_equals_full_products():
         assert [(-s, i) for s, i in zip(score[query == q], at[query == q])] == want
 
 
+def test_repeated_rows_take_no_places():
+    rng = np.random.default_rng(5)
+    columns = np.floor(rng.normal(size=(24, 200)) * 9)
+    columns[:, 0] *= 5
+    ids = np.concatenate([np.arange(200), np.arange(200), np.zeros(50, int), [7, 7]])
+    columns = np.hstack([columns, columns, np.repeat(columns[:, :1], 50, axis=1), columns[:, 8:10]])
+    queries = columns[:, 20:40].copy()
+    query, at, score = best_in_block(ids[20:40], queries, ids, columns, 20)
+    for q in range(20):
+        want = sorted({(-s, i) for s, i in zip(queries[:, q] @ columns, ids) if i != 20 + q})[:20]
+        assert [(-s, i) for s, i in zip(score[query == q], ids[at[query == q]])] == want
+
+
 def test_empty_table(spark):
     frame = spark.createDataFrame([], "vec_id long, vector array<double>")
     assert top_k(frame, frame).count() == 0

@@ -51,11 +51,19 @@ def _remaining_norms(columns: np.ndarray) -> np.ndarray:
 
 
 def best_in_block(query_ids, queries, ids, columns, k: int):
-    """The k best candidates of each query, itself left out: ``(query number, candidate number, score)``, ties to smaller ids."""
+    """The k best candidates of each query, itself left out: ``(query number, candidate number, score)``, ties to smaller ids.
+
+    Candidates with the same id and score count once.
+    """
+    # Bounds rest on one candidate of each id, so that k different ones reach them.
+    single = np.zeros(len(ids), bool)
+    single[np.unique(ids, return_index=True)[1]] = True
+
     def ranked(scores, among):
         scores = np.where(query_ids[:, None] == ids[among][None, :], -np.inf, scores)
-        if scores.shape[1] > k:
-            least = np.partition(scores, scores.shape[1] - k, axis=1)[:, -k]
+        once = scores if single[among].all() else scores[:, single[among]]
+        if once.shape[1] > k:
+            least = np.partition(once, once.shape[1] - k, axis=1)[:, -k]
         else:
             least = np.full(len(scores), -np.inf)
         return scores, least
@@ -63,7 +71,8 @@ def best_in_block(query_ids, queries, ids, columns, k: int):
     dims, count = columns.shape
     rest, query_rest = _remaining_norms(columns), _remaining_norms(queries)
     # The scores of the longest vectors give each query a first bound.
-    longest = np.argsort(-rest[0], kind="stable")[:max(4 * k, count // 16)]
+    longest = np.argsort(-rest[0], kind="stable")
+    longest = longest[single[longest]][:max(4 * k, count // 16)]
     _, bound = ranked(queries.T @ columns[:, longest], longest)
     alive, partial, start = np.arange(count), np.zeros((queries.shape[1], count)), 0
     while start < dims and len(alive):
@@ -81,6 +90,10 @@ def best_in_block(query_ids, queries, ids, columns, k: int):
     score = scores[query, at]
     order = np.lexsort((ids[alive[at]], -score, query))
     query, at, score = query[order], at[order], score[order]
+    found = ids[alive[at]]
+    new = np.ones(len(query), bool)
+    new[1:] = (query[1:] != query[:-1]) | (score[1:] != score[:-1]) | (found[1:] != found[:-1])
+    query, at, score = query[new], at[new], score[new]
     first = np.searchsorted(query, query)
     top = np.arange(len(query)) - first < k
     return query[top], alive[at[top]], score[top]
