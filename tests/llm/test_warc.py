@@ -45,3 +45,13 @@ def test_small_payloads_and_no_pages(spark, scratch):
         write_archives(frame, folder, "2024-01-01T00:00:00Z", least_bytes=3).write.parquet(folder + "-list")
         archives = spark.read.parquet(folder + "-list")
         assert {r.page_id: r.record_type for r in read_archives(archives, folder).collect()} == want
+
+
+def test_each_payload_of_a_repeated_page_is_written(spark, scratch):
+    pages = spark.createDataFrame([(1, "u", "only here"), (1, "u", "shared"), (2, "u", "shared")],
+                                  "page_id long, url string, html string")
+    folder = os.path.join(scratch, "repeated")
+    write_archives(pages, folder, "2024-01-01T00:00:00Z").write.parquet(folder + "-list")
+    records = read_archives(spark.read.parquet(folder + "-list"), folder).collect()
+    assert sorted((r.page_id, r.refers_to or 0, r.payload or b"") for r in records) == [
+        (1, 0, b"only here"), (1, 2, b""), (2, 0, b"shared")]

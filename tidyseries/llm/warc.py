@@ -20,7 +20,7 @@ from urllib.parse import quote
 
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Marks the skippable frame that holds the dictionary.
@@ -43,12 +43,16 @@ def qualified(spark, path: str) -> str:
     return uri.replace("file:/", "file:///", 1) if uri.startswith("file:/") and not uri.startswith("file://") else uri
 
 
+def payload_digest(html: str) -> Column:
+    return F.sha1(F.coalesce(html, F.lit("")).cast("binary"))
+
+
 def revisits(pages: DataFrame, least_bytes: int) -> DataFrame:
-    """``(page_id, refers_to)`` of all pages whose payload a page with a larger id has too."""
-    known = pages.select("page_id", F.sha1(F.coalesce("html", F.lit("")).cast("binary")).alias("digest"),
+    """``(page_id, digest, refers_to)`` of all payloads of pages that a page with a larger id has too."""
+    known = pages.select("page_id", payload_digest("html").alias("digest"),
                          F.coalesce(F.octet_length("html"), F.lit(0)).alias("size")).where(F.col("size") >= least_bytes)
     full = known.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("pages")).where("pages > 1")
-    return known.join(full, "digest").where("page_id < refers_to").select("page_id", "refers_to").distinct()
+    return known.join(full, "digest").where("page_id < refers_to").select("page_id", "digest", "refers_to").distinct()
 
 
 def _record(page_id: int, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
@@ -134,7 +138,9 @@ def write_archives(pages: DataFrame, folder: str, date: str, least_bytes: int =
     target = spark._jvm.org.apache.hadoop.fs.Path(folder)
     target.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(target)
     pages = pages.select("page_id", "url", "html").where("page_id is not null")
-    return (pages.join(revisits(pages, least_bytes), "page_id", "left").select("page_id", "url", "html", "refers_to")
+    # A page_id can come with several payloads, each a revisit or not.
+    return (pages.withColumn("digest", payload_digest("html"))
+            .join(revisits(pages, least_bytes), ["page_id", "digest"], "left").select("page_id", "url", "html", "refers_to")
             .mapInArrow(_writer(folder, date), ARCHIVES))
 
 
