@@ -19,16 +19,25 @@ from tidyseries.session import materialize
 from tidyseries.sources.tables import read_table
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """The documents with a stored number of their own, as a doc_id can be null or repeat."""
+    return materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+
+
 def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops what the quality selection rejects."""
-    rejected = select_quality(docs, read_table(spark, data_dir, "labels")).where("not kept").select("doc_id")
-    return docs.join(rejected, "doc_id", "left_anti").select(*docs.columns)
+    rows = numbered(docs)
+    rejected = select_quality(rows, read_table(spark, data_dir, "labels"), further=("_row",)).where("not kept").select("_row")
+    return rows.join(rejected, "_row", "left_anti").select(*docs.columns)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keeps one document, the first, of each near-duplicate group."""
-    copies = near_duplicate_groups(docs).where("component_id != doc_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """Keeps one document, that with the smallest doc_id, of each near-duplicate group."""
+    rows = numbered(docs)
+    groups = near_duplicate_groups(rows.select(F.col("_row").alias("doc_id"), "text")).withColumnRenamed("doc_id", "_row")
+    members = groups.join(rows.select("_row", "doc_id"), "_row")
+    first = members.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))["_row"].alias("_row"))
+    return rows.join(first, "_row", "left_semi").select(*docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -164,6 +164,23 @@ def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame) -> DataF
     return reduce(DataFrame.union, passes).distinct() if passes else spark.createDataFrame([], schema)
 
 
+def _without(items):
+    def keep(batches):
+        own = items.value
+        for batch in batches:
+            for start in range(0, batch.num_rows, ROWS):
+                part = batch.slice(start, ROWS)
+                words, rows = word_hashes(part.column("text"))
+                shingles, at = shingle_hashes(words, rows, WIDTH)
+                yield part.filter(pa.array([not own.matches(words[rows[i]:rows[i + 1]], shingles[at[i]:at[i + 1]])
+                                            for i in range(part.num_rows)], pa.bool_()))
+    return keep
+
+
 def without_benchmark_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of ``documents`` that hold no benchmark item."""
-    return documents.join(find_benchmark_passages(documents, benchmark).select("doc_id").distinct(), "doc_id", "left_anti")
+    """The rows of ``documents`` that hold no benchmark item; each is judged by its own text, whatever its doc_id."""
+    share = documents.sparkSession.sparkContext.broadcast
+    for items in _item_blocks(benchmark):
+        if len(items.ids):
+            documents = documents.mapInArrow(_without(share(items)), documents.schema)
+    return documents

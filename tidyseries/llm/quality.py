@@ -85,7 +85,7 @@ def _counter(targets):
     return count
 
 
-def _scorer(ratios, tests):
+def _scorer(ratios, tests, further):
     def score(batches):
         for batch in batches:
             for start in range(0, batch.num_rows, ROWS):
@@ -96,8 +96,8 @@ def _scorer(ratios, tests):
                 known, quality = tests.value
                 at, labelled = _found(part.column("doc_id"), known)
                 label = pa.array(quality[at] if len(known) else np.zeros(part.num_rows, np.int32), pa.int32(), mask=~labelled)
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(weight), label],
-                                                 names=["doc_id", "weight", "label"])
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(weight), label, *map(part.column, further)],
+                                                 names=["doc_id", "weight", "label", *further])
     return score
 
 
@@ -112,17 +112,18 @@ def best_cut(good: np.ndarray, bad: np.ndarray) -> float:
     return float(at[np.argmin(LOSS * lost + kept)])
 
 
-def select_quality(documents: DataFrame, labels: DataFrame, seed: int = 42) -> DataFrame:
+def select_quality(documents: DataFrame, labels: DataFrame, seed: int = 42, further: tuple[str, ...] = ()) -> DataFrame:
     """``(doc_id, weight, key, kept)`` for every row of ``documents (doc_id, text, ...)``.
 
     ``labels (doc_id, quality, ...)`` marks some documents as good (1) or bad (0);
     of repeated labels the lower holds.  The draw keeps the largest keys.  Texts
     that are null or without words weigh 0.  Without labels of both kinds all
-    documents stay.
+    documents stay.  The result also has the ``further`` columns of ``documents``,
+    whole numbers that can tell rows with equal ids apart.
     """
     spark = documents.sparkSession
     share = spark.sparkContext.broadcast
-    docs = documents.select(F.col("doc_id").cast("long"), "text")
+    docs = documents.select(F.col("doc_id").cast("long"), "text", *further)
     known = _labelled(labels)
     ids, quality, seen = (known[name].to_numpy() for name in ("doc_id", "quality", "seen"))
     counts = (docs.mapInArrow(_counter(share(ids[seen & (quality == 1)])), "feature long, whole long, target long")
@@ -133,15 +134,15 @@ def select_quality(documents: DataFrame, labels: DataFrame, seed: int = 42) -> D
     expected = whole * (target.sum() / max(1, whole.sum()))
     ratios = np.log((target + PRIOR) / (expected + PRIOR))
     with WorkTables(spark, "quality") as tables:
-        scores = tables.store(docs.mapInArrow(_scorer(share(ratios), share((ids[~seen], quality[~seen]))),
-                                              "doc_id long, weight double, label int"), "scores")
+        scores = tables.store(docs.mapInArrow(_scorer(share(ratios), share((ids[~seen], quality[~seen])), further),
+                                              ", ".join(["doc_id long, weight double, label int", *[f"{c} long" for c in further]])), "scores")
         tests = scores.where("label is not null").select("weight", "label").toArrow()
         weight, label = tests["weight"].to_numpy(), tests["label"].to_numpy()
         cut = best_cut(weight[label == 1], weight[label == 0])
         size = scores.where(F.col("weight") >= F.lit(cut)).count()
         # A uniform number in (0, 1) from the seed and the id, turned into Gumbel noise.
         uniform = (F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1 << 52)) + 0.5) / float(1 << 52)
-        keyed = scores.select("doc_id", "weight", (F.col("weight") - TEMPERATURE * F.log(-F.log(uniform))).alias("key"))
+        keyed = scores.select("doc_id", *further, "weight", (F.col("weight") - TEMPERATURE * F.log(-F.log(uniform))).alias("key"))
         ranked = running_totals(keyed.withColumns({"_down": -F.col("key"), "_one": F.lit(1).cast("long")}),
-                                ["_down", "doc_id"], {"_before": "_one"}, tables)
-        return materialize(ranked.select("doc_id", "weight", "key", (F.col("_before") < size).alias("kept")), "quality")
+                                ["_down", "doc_id", *further], {"_before": "_one"}, tables)
+        return materialize(ranked.select("doc_id", "weight", "key", (F.col("_before") < size).alias("kept"), *further), "quality")
