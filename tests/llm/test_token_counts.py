@@ -15,7 +15,7 @@ def test_histogram_answers_every_limit(spark):
 
     other = Tokenizer.from_file(VOCABULARY.replace(".tiktoken", ".json"))
     other.encode_special_tokens = True
-    texts = ["", None, "one", "two words", "été <|endoftext|> 12345", "a  b\n\nc" * 50, "one"] + ["x " * n for n in range(40)]
+    texts = ["", None, "one", "two words", "été <|endoftext|> 12345", "a  b\n\nc" * 50, "one", "a" + " " * 2_000_000 + "b"] + ["x " * n for n in range(40)]
     lengths = [len(other.encode(t or "", add_special_tokens=False)) for t in texts]
     frame = spark.createDataFrame([(t, 1) for t in texts], "text string, tokens int").repartition(3)
     histogram = token_histogram(frame, VOCABULARY)

@@ -7,35 +7,23 @@ how many documents fit, and how many tokens are left when longer ones are cut.
 
 from __future__ import annotations
 
-import base64
-
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidyseries.llm.running_totals import running_totals
+from tidyseries.llm.vocabularies import BytePairs, read_ranks
 from tidyseries.session import WorkTables, materialize
 
-#: How byte-pair rank files split text before merging.
-PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
-
-
-def read_ranks(path: str) -> dict[bytes, int]:
-    """The ranks of a ``.tiktoken`` vocabulary: a token in base64 and its rank on each line."""
-    with open(path, "rb") as lines:
-        return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-
 
 def encoded_lengths(documents: DataFrame, vocabulary: str) -> DataFrame:
     """``tokens``, one row per document; null and empty texts have none."""
     ranks = documents.sparkSession.sparkContext.broadcast(read_ranks(vocabulary))
 
     def count(batches):
-        import tiktoken
-
-        encoding = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks.value, special_tokens={})
+        encoder = BytePairs(ranks.value)
         for batch in batches:
-            lengths = [len(encoding.encode_ordinary(text.as_py() or "")) for text in batch.column(0)]
+            lengths = [len(encoder.encode(text.as_py() or "")) for text in batch.column(0)]
             yield pa.RecordBatch.from_arrays([pa.array(lengths, pa.int64())], names=["tokens"])
 
     return documents.select("text").mapInArrow(count, "tokens long")
