@@ -15,10 +15,13 @@ from pyspark.sql import functions as F
 
 from tidyseries.llm.decontamination import find_benchmark_passages
 from tidyseries.llm.ngram_join import near_duplicate_groups
+from tidyseries.llm.packing import pack, token_pieces
 from tidyseries.llm.private_data import KINDS, sanitise
 from tidyseries.llm.quality import select_quality
 from tidyseries.llm.sharding import document_size, place_by_bytes
 from tidyseries.llm.source_mixing import LEVELS, mix_sources
+from tidyseries.llm.target_sampling import draw_like_target
+from tidyseries.llm.token_alignment import align_tokens, score_links
 from tidyseries.llm.token_counts import token_histogram
 from tidyseries.llm.url_filter import host_rule, judge_urls, word_rule
 from tidyseries.llm.vector_search import integer_components, top_k
@@ -44,6 +47,11 @@ def domain(source: Column) -> Column:
     return F.when(source.isin(*CRAWLED), "crawled").otherwise("curated")
 
 
+def vocabulary_file(name: str) -> str:
+    """A vocabulary in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every benchmark item that a document holds, with the window that matches it best."""
     return find_benchmark_passages(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
@@ -51,8 +59,7 @@ def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_counts(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
     """Documents by number of tokens, with what each context limit keeps."""
-    vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    return token_histogram(read_table(spark, data_dir, "documents"), vocabulary)
+    return token_histogram(read_table(spark, data_dir, "documents"), vocabulary or vocabulary_file("byte_bpe_50k.tiktoken"))
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,3 +120,22 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents of the mix, each once per epoch that takes it."""
     documents = read_table(spark, data_dir, "documents").withColumn("domain", domain(F.col("source")))
     return mix_sources(documents, MIX_WEIGHTS).select("doc_id", "epoch", *LEVELS)
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str, vocabulary: str | None = None, model: str | None = None) -> DataFrame:
+    """How the tokens of two vocabularies group and link in every document, with a digest of the groups."""
+    aligned = align_tokens(read_table(spark, data_dir, "documents"), vocabulary or vocabulary_file("byte_bpe_50k.tiktoken"),
+                           model or vocabulary_file("piece_bpe_32k.model"))
+    groups = F.col("groups")
+    return score_links(aligned.withColumn("groups_sha256", F.when(groups == "", "").otherwise(F.sha2(groups, 256))).drop("groups"))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
+    """The place of every piece of every document in training sequences of 2048 tokens."""
+    pieces = token_pieces(read_table(spark, data_dir, "documents"), vocabulary or vocabulary_file("byte_bpe_50k.tiktoken"))
+    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def target_resampling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weight, score and rank of every document in a draw that resembles the benchmark's words."""
+    return draw_like_target(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
