@@ -137,6 +137,22 @@ def test_quarantine_sets_bad_files_aside(spark, scratch):
     assert tidy_set(spark.read.parquet(f"{scratch}/tidy")) == EXPECTED
 
 
+def test_years_too_large_for_a_number_are_set_aside(spark, scratch):
+    from tidyseries.plans.tidy import crosstab_quarantine
+    too_large = list(GOLDEN)
+    too_large[2] = too_large[2].replace("2021", "99999999999", 1)
+    lines = lines_df(spark, GOLDEN, 1).unionByName(lines_df(spark, too_large, 2))
+    assert {tuple(r) for r in crosstab_quarantine(lines, scratch).collect()} == {(2, "bad_year", 1)}
+    assert tidy_set(spark.read.parquet(f"{scratch}/tidy")) == EXPECTED
+
+
+def test_record_numbers_do_not_count_missing_lines(spark):
+    lines = lines_df(spark, ["a", "", "b", "c", "d", "e", " ", "f"]).where("line_no NOT IN (3, 4)")
+    for block_lines in (2, 3, 100):
+        got = C.row_ordinal(lines, block_lines).orderBy("line_no").collect()
+        assert [r["record_idx"] for r in got] == [0, None, 1, 2, None, 3]
+
+
 def test_a_harmless_year_label_moves_the_rows_into_place(spark, scratch):
     harmless = [line + "," + ("Total" if n in (0, 2, 3) else "") for n, line in enumerate(GOLDEN)]
     harmful = [line + "," + ("Total" if n in (0, 2, 3) else "5") for n, line in enumerate(GOLDEN)]

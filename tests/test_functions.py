@@ -41,8 +41,10 @@ def test_line_ends_are_not_spaces(spark):
 
 def test_counts_are_cut_exactly(spark):
     cases = {"9223372036854775808.0": 0, "9223372036854775807.9": 2 ** 63 - 1, "0.99999999999999999999": 0, "-2.9": -2,
-             ".5": 0, "12.5e1": 125, "1e30": 0, "+3": 3}
+             ".5": 0, "12.5e1": 125, "1e30": 0, "+3": 3, "0.9999999999999999999e0": 0, "125e-1": 12, ".00125E4": 12, "-12.5e1": -125,
+             "0.0e999": 0, "000001e3": 1000, "1e99999999999": 0, "5e-99": 0, "922337203685477580.79e1": 2 ** 63 - 1, "1.e+2": 100}
     assert apply(spark, list(cases), parse_count) == list(cases.values())
+    assert apply(spark, ["2011.99999999999999999", "-0.9", "2147483647.9", "2147483648.0"], parse_truncated_int) == [2011, 0, 2147483647, None]
 
 
 def test_text_after_a_closing_quote_stays(spark):

@@ -27,6 +27,13 @@ def test_reshape_runs_without_python(spark, data_dir):
     assert not re.search(r"EvalPython|PythonUDF|MapInPandas", p)
 
 
+def test_text_is_not_shuffled_for_small_layouts(spark, data_dir):
+    text = lines(spark, data_dir)
+    layouts = C.stored_layouts(text)
+    for result in (C.tidy_counts(text, layouts), C.unpivot_cells(text), C.attach_headers(text), C.drop_blank_keys(text), C.crosstab_records(text)):
+        assert not re.search(r"(?<!Broadcast)Exchange", plan(result))
+
+
 def test_header_records_are_limited_before_the_shuffle(spark, data_dir):
     p = plan(C.file_layouts(lines(spark, data_dir)))
     assert "WindowGroupLimit" in p and "Partial" in p

@@ -30,10 +30,17 @@ def is_decimal_number(c: Column | str) -> Column:
 
 
 def _truncate_to_long(text: Column) -> Column:
-    # What stands before the point is exact; only exponents need a decimal.
-    # Anything beyond 64 bits is NULL.
+    # Works on the digits, as a cast to a wider type would round them.  Anything beyond 64 bits is NULL.
     whole = F.substring_index(text, ".", 1).try_cast("bigint")
-    return F.when(text.rlike("[eE]"), text.try_cast("decimal(38,18)").try_cast("bigint")).otherwise(whole)
+    mantissa = F.regexp_replace(text, "[eE].*", "")
+    digits = F.translate(mantissa, "+-.", "")
+    places = F.length(F.translate(F.substring_index(mantissa, ".", 1), "+-", ""))
+    exponent = F.regexp_replace(text, ".*[eE]", "").try_cast("int")
+    # Twenty more digits than there are go beyond 64 bits, unless all are zero.
+    kept = F.least(places.cast("long") + exponent, (F.length(digits) + 20).cast("long")).cast("int")
+    shifted = F.when(kept > 0, F.rpad(digits, kept, "0")).otherwise("0")
+    signed = F.concat(F.when(text.startswith("-"), "-").otherwise(""), shifted)
+    return F.when(text.rlike("[eE]"), signed.try_cast("bigint")).otherwise(whole)
 
 
 def parse_count(c: Column | str) -> Column:
@@ -51,7 +58,7 @@ def parse_count(c: Column | str) -> Column:
 def parse_truncated_int(c: Column | str) -> Column:
     """Untrimmed text to ``int``: sign, digits and an optional fraction, truncated; else NULL."""
     s = _col(c)
-    return F.when(s.rlike(FRACTIONAL_INT_PATTERN), s.try_cast("double").try_cast("int"))
+    return F.when(s.rlike(FRACTIONAL_INT_PATTERN), F.substring_index(s, ".", 1).try_cast("int"))
 
 
 def parse_decimal_double(c: Column | str) -> Column:

@@ -16,15 +16,15 @@ Design notes for large inputs:
 * Header records are found with ``row_number() <= 4`` per file, which Spark
   executes as a per-task group limit before the shuffle: only four lines per
   file and task move, whatever the size of a file.
-* Full record numbering (for outputs that carry ``record_idx``) runs in
-  blocks of ``line_no``: a running count inside each (file, block), plus an
-  offset per block from a small running sum.  A file of any size is spread
-  over many tasks.
+* Record numbers (for outputs that carry ``record_idx``) follow from the line
+  number and a small table of what to skip in each block of lines, so that
+  the text need not be sorted.
 * Layouts store each distinct label once and refer to it by number, so they
   stay small next to the text of the records.
 * Data records meet their file layout through an equi-join on the file and the
-  block of line numbers.  Spark broadcasts layouts that it measures to be small
-  and sorts and spills otherwise; a file of any size is spread over many tasks.
+  block of line numbers.  Layouts are stored first, so Spark knows their size: it
+  broadcasts small ones, and the text stays where it was read; otherwise it sorts
+  and spills, and a file of any size is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -35,6 +35,7 @@ from pyspark.sql import functions as F
 from tidyseries.functions.csv import csv_cell, split_csv_record
 from tidyseries.functions.numbers import DECIMAL_PATTERN, parse_count
 from tidyseries.functions.text import clean_key, is_blank_line, strip_unicode
+from tidyseries.session import materialize
 
 HEADER_RECORDS = 4          # records 0..3 are headers
 AREA_RECORD, TITLE_RECORD, YEAR_RECORD, MONTH_RECORD = 0, 1, 2, 3
@@ -55,36 +56,49 @@ def records(lines: DataFrame) -> DataFrame:
     return lines.where(~is_blank_line("line"))
 
 
-def number_records(lines: DataFrame, block_lines: int = DEFAULT_BLOCK_LINES) -> DataFrame:
-    """Every line with ``record_idx``: its position among the file's records, NULL for blank lines.
+def _block(line_no: str, block_lines: int) -> Column:
+    return F.floor(F.col(line_no) / F.lit(block_lines)).cast("int")
+
+
+def record_blocks(lines: DataFrame, block_lines: int = DEFAULT_BLOCK_LINES) -> DataFrame:
+    """How line numbers become record numbers: ``(file_id, _block, _shift, _skipped)``, stored.
+
+    One row per file and block of ``block_lines`` line numbers that holds
+    records.  ``_skipped`` lists the line numbers between them that hold none;
+    ``_shift`` is what to add to a line number for all blocks before.
+    """
+    block = F.col("_block")
+    found = (records(lines).groupBy("file_id", _block("line_no", block_lines).alias("_block"))
+             .agg(F.collect_set("line_no").alias("_at")))
+    earlier = Window.partitionBy("file_id").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    first = (block * block_lines).cast("int")
+    return materialize(found.select(
+        "file_id", "_block",
+        (F.coalesce(F.sum(F.size("_at")).over(earlier), F.lit(0)) - first).cast("int").alias("_shift"),
+        F.array_except(F.sequence(first, F.array_max("_at")), "_at").alias("_skipped")), "record-blocks")
+
 
-    Lines are cut into blocks of ``block_lines`` consecutive line numbers.  A
-    running count of records inside each (file, block) plus the number of
-    records in the file's earlier blocks gives the index, so no single task
-    ever has to hold a whole file.
+def _record_idx() -> Column:
+    """The record number of a record that has met its block."""
+    before = F.filter("_skipped", lambda skipped: skipped < F.col("line_no"))
+    return F.col("line_no") + F.col("_shift") - F.size(before)
+
+
+def number_records(lines: DataFrame, *values: Column, block_lines: int = DEFAULT_BLOCK_LINES) -> DataFrame:
+    """``(file_id, line_no, record_idx, ...)`` of every line; blank lines have no ``record_idx``.
+
+    ``values`` are computed from ``line`` before lines meet their blocks, so
+    that the text itself goes no further.
     """
-    block = F.floor(F.col("line_no") / F.lit(block_lines)).cast("long")
-    x = lines.select(
-        "file_id", "line_no", "line",
-        block.alias("_blk"),
-        (~is_blank_line("line")).cast("int").alias("_rec"),
-    )
-    in_block = (Window.partitionBy("file_id", "_blk").orderBy("line_no")
-                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    x = x.withColumn("_run", F.sum("_rec").over(in_block))
-    per_block = x.groupBy("file_id", "_blk").agg(F.max("_run").alias("_n"))
-    earlier = (Window.partitionBy("file_id").orderBy("_blk")
-               .rowsBetween(Window.unboundedPreceding, -1))
-    offsets = per_block.select(
-        "file_id", "_blk", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_off"))
-    idx = F.when(F.col("_rec") == 1, F.col("_off") + F.col("_run") - 1).cast("int")
-    return x.join(offsets, ["file_id", "_blk"]).select(
-        "file_id", "line_no", "line", idx.alias("record_idx"))
-
-
-def numbered_records(lines: DataFrame, block_lines: int = DEFAULT_BLOCK_LINES) -> DataFrame:
+    src = lines.select("file_id", "line_no", is_blank_line("line").alias("_blank"), _block("line_no", block_lines).alias("_block"), *values)
+    return (src.join(record_blocks(lines, block_lines), ["file_id", "_block"], "left")
+            .withColumn("record_idx", F.when(~F.col("_blank"), _record_idx()))
+            .select("file_id", "line_no", "record_idx", *src.columns[4:]))
+
+
+def numbered_records(lines: DataFrame, *values: Column, block_lines: int = DEFAULT_BLOCK_LINES) -> DataFrame:
     """Records only, with ``record_idx``."""
-    return number_records(lines, block_lines).where(F.col("record_idx").isNotNull())
+    return number_records(lines, *values, block_lines=block_lines).where(F.col("record_idx").isNotNull())
 
 
 def leading_records(lines: DataFrame, n: int) -> DataFrame:
@@ -102,12 +116,12 @@ def leading_records(lines: DataFrame, n: int) -> DataFrame:
 
 def row_ordinal(lines: DataFrame, block_lines: int = DEFAULT_BLOCK_LINES) -> DataFrame:
     """Every line with its record number (NULL for lines that are not records)."""
-    return number_records(lines, block_lines).select("file_id", "line_no", "record_idx")
+    return number_records(lines, block_lines=block_lines).select("file_id", "line_no", "record_idx")
 
 
 def crosstab_records(lines: DataFrame, block_lines: int = DEFAULT_BLOCK_LINES) -> DataFrame:
     """Every record as positional text cells, headers included; no padding or cutting."""
-    return numbered_records(lines, block_lines).select(
+    return numbered_records(lines, F.col("line"), block_lines=block_lines).select(
         "file_id", "record_idx", split_csv_record("line").alias("cells"))
 
 
@@ -116,9 +130,8 @@ def split_header_body(lines: DataFrame, block_lines: int = DEFAULT_BLOCK_LINES)
     role = F.lit("body")
     for idx, name in sorted(ROLE_BY_RECORD.items(), reverse=True):
         role = F.when(F.col("record_idx") == idx, F.lit(name)).otherwise(role)
-    return numbered_records(lines, block_lines).select(
-        "file_id", "record_idx", role.alias("role"),
-        F.size(split_csv_record("line")).cast("int").alias("n_cells"))
+    n_cells = F.size(split_csv_record("line")).cast("int").alias("n_cells")
+    return numbered_records(lines, n_cells, block_lines=block_lines).select("file_id", "record_idx", role.alias("role"), "n_cells")
 
 
 def head_preview(lines: DataFrame, n_records: int = 15, n_cells: int = 12) -> DataFrame:
@@ -198,6 +211,11 @@ def complete_layouts(lines: DataFrame) -> DataFrame:
     return file_layouts(lines).where(F.col("header_records") == HEADER_RECORDS)
 
 
+def stored_layouts(lines: DataFrame) -> DataFrame:
+    """Complete layouts in a stored table, whose size tells Spark whether to broadcast them."""
+    return materialize(complete_layouts(lines), "layouts")
+
+
 LAYOUT_ARRAYS = ("areas", "years", "months", "area_at", "year_at", "month_at", "complete")
 
 
@@ -232,10 +250,6 @@ def drop_incomplete_headers(lines: DataFrame) -> DataFrame:
 # Data records and value cells
 # ---------------------------------------------------------------------------
 
-def _block(line_no: str, block_lines: int) -> Column:
-    return F.floor(F.col(line_no) / F.lit(block_lines)).cast("int")
-
-
 def data_records(lines: DataFrame, layouts: DataFrame | None = None, *, numbered: bool = False,
                  block_lines: int = DEFAULT_BLOCK_LINES) -> DataFrame:
     """Data records (record 4 onward) of complete files, joined with their layout.
@@ -243,25 +257,20 @@ def data_records(lines: DataFrame, layouts: DataFrame | None = None, *, numbered
     Columns: ``file_id``, ``line_no``, ``record_idx`` (only when
     ``numbered``), ``sex_cell`` and ``age_cell`` (raw cells 0 and 1, ``""``
     when missing), ``values`` (raw value cells, positions 2 to
-    ``width - 1``) and the arrays of the layout.
+    ``width - 1``) and the arrays of the layout.  ``layouts`` should be a
+    stored table; without them they are stored here.
     """
-    lay = complete_layouts(lines) if layouts is None else layouts
+    lay = stored_layouts(lines) if layouts is None else layouts
     # A layout meets its file's records once per block of lines, so that no task gets a whole large file.
     lay = lay.select("file_id", "last_header_line", "width", *LAYOUT_ARRAYS,
                      F.explode_outer(F.sequence(F.lit(0), _block("last_line", block_lines))).alias("_block"))
+    src = records(lines).select("file_id", "line_no", "line", _block("line_no", block_lines).alias("_block"),
+                                csv_cell("line", 0).alias("sex_cell"), csv_cell("line", 1).alias("age_cell"))
+    joined = src.join(lay, ["file_id", "_block"]).where(F.col("line_no") > F.col("last_header_line"))
+    keep = [F.col("file_id"), F.col("line_no")]
     if numbered:
-        src = numbered_records(lines, block_lines).where(F.col("record_idx") >= HEADER_RECORDS)
-        keep = ["file_id", "line_no", "record_idx"]
-    else:
-        src = records(lines)
-        keep = ["file_id", "line_no"]
-    src = src.select(*keep, "line", _block("line_no", block_lines).alias("_block"),
-                     csv_cell("line", 0).alias("sex_cell"), csv_cell("line", 1).alias("age_cell"))
-    # Splitting wide records costs far more than moving their text, so they are spread by the join's
-    # keys even where the layouts are broadcast and the table arrives in a few large pieces.
-    joined = src.repartition("file_id", "_block").join(lay, ["file_id", "_block"])
-    if not numbered:
-        joined = joined.where(F.col("line_no") > F.col("last_header_line"))
+        joined = joined.join(record_blocks(lines, block_lines), ["file_id", "_block"])
+        keep.append(_record_idx().alias("record_idx"))
     return joined.select(
         *keep, "sex_cell", "age_cell",
         value_texts(split_csv_record("line"), F.col("width")).alias("values"), *LAYOUT_ARRAYS)
@@ -305,8 +314,9 @@ def _has_keys() -> Column:
 
 def drop_blank_keys(lines: DataFrame, block_lines: int = DEFAULT_BLOCK_LINES) -> DataFrame:
     """Data records whose cleaned sex and age-group keys are both non-empty."""
-    d = keyed_records(data_records(lines, numbered=True, block_lines=block_lines))
-    return d.where(_has_keys()).select("file_id", "record_idx", "sex", "age_group")
+    keys = keyed_records(numbered_records(lines, csv_cell("line", 0).alias("sex_cell"), csv_cell("line", 1).alias("age_cell"),
+                                          block_lines=block_lines))
+    return keys.where((F.col("record_idx") >= HEADER_RECORDS) & _has_keys()).select("file_id", "record_idx", "sex", "age_group")
 
 
 def value_cell_texts(lines: DataFrame) -> DataFrame:
@@ -331,12 +341,13 @@ def keep_positive(lines: DataFrame, block_lines: int = DEFAULT_BLOCK_LINES) -> D
 def label_cell_texts(lines: DataFrame) -> DataFrame:
     """Raw text of every label cell: header labels at value positions and row keys of data records."""
     head = leading_records(lines, HEADER_RECORDS)
-    lay = complete_layouts(lines).select("file_id", "width")
+    layouts = stored_layouts(lines)
+    lay = layouts.select("file_id", "width")
     hdr = (head.where(F.col("record_idx").isin(AREA_RECORD, YEAR_RECORD, MONTH_RECORD))
            .join(lay, "file_id")
            .select(value_texts(split_csv_record("line"), F.col("width")).alias("labels")))
     hdr_vals = hdr.select(F.explode("labels").alias("raw"))
-    keys = data_records(lines).select(F.explode(F.array("sex_cell", "age_cell")).alias("raw"))
+    keys = data_records(lines, layouts).select(F.explode(F.array("sex_cell", "age_cell")).alias("raw"))
     return hdr_vals.unionByName(keys)
 
 
@@ -411,19 +422,28 @@ def parse_year_labels(lines: DataFrame, layouts: DataFrame | None = None) -> Dat
     return layout_columns(lay).select("file_id", "pos", "year_label", year_from_label("year_label").alias("year"))
 
 
-def year_label_validation(lines: DataFrame, layouts: DataFrame | None = None) -> DataFrame:
-    """Kept columns with a non-integer year label and how many counts they would emit."""
-    lay = complete_layouts(lines) if layouts is None else layouts
-    bad = layout_columns(lay).where(~is_year("year_label")).select("file_id", "pos", "year_label")
-    affected = lay.join(bad.select("file_id").distinct(), "file_id", "left_semi")
-    emitted = (kept_cells(data_records(lines, affected))
-               .where((F.col("deaths") > 0) & ~is_year("year_label"))
+def _emitted_below(bad: DataFrame, lines: DataFrame, layouts: DataFrame) -> DataFrame:
+    """The kept columns ``bad (file_id, pos, year_label)`` and how many counts the reshape emits below them."""
+    affected = layouts.join(bad.select("file_id").distinct(), "file_id", "left_semi")
+    emitted = (kept_cells(data_records(lines, affected)).where(F.col("deaths") > 0)
+               .join(bad.select("file_id", "pos"), ["file_id", "pos"], "left_semi")
                .groupBy("file_id", "pos").agg(F.count(F.lit(1)).alias("emitted_cells")))
     return (bad.join(emitted, ["file_id", "pos"], "left")
             .select("file_id", "pos", "year_label",
                     F.coalesce("emitted_cells", F.lit(0)).cast("bigint").alias("emitted_cells")))
 
 
+def year_label_validation(lines: DataFrame, layouts: DataFrame | None = None) -> DataFrame:
+    """Kept columns with a non-integer year label and how many counts they would emit."""
+    lay = stored_layouts(lines) if layouts is None else layouts
+    return _emitted_below(layout_columns(lay).where(~is_year("year_label")).select("file_id", "pos", "year_label"), lines, lay)
+
+
+def counts_without_year(lines: DataFrame, layouts: DataFrame) -> DataFrame:
+    """Kept columns whose year label gives no ``int`` year, too large numbers included, and their emitted counts."""
+    return _emitted_below(bad_year_columns(layouts), lines, layouts)
+
+
 def short_files(lines: DataFrame, layouts: DataFrame | None = None) -> DataFrame:
     """Files with fewer than four records: ``(file_id, records)``, including files of blank lines only."""
     lay = file_layouts(lines) if layouts is None else layouts
@@ -458,7 +478,7 @@ def crosstab_quality_report(lines: DataFrame) -> DataFrame:
 
     All figures of the data records come from one pass over their cells.
     """
-    lay = complete_layouts(lines)
+    lay = stored_layouts(lines)
     kept_columns = F.size(F.filter("complete", lambda c: c))
     columns = lay.select("file_id", kept_columns.cast("int").alias("kept_columns"),
                          (F.size("complete") - kept_columns).cast("int").alias("dropped_columns"))

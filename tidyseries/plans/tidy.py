@@ -149,7 +149,7 @@ def crosstab_quarantine(lines: DataFrame, out_dir: str) -> DataFrame:
         short = C.short_files(lines, layouts).select(
             "file_id", F.lit("short_header").alias("reason"), F.col("records").alias("detail"))
         complete = layouts.where(F.col("header_records") == C.HEADER_RECORDS)
-        bad_year = (C.year_label_validation(lines, complete).where(F.col("emitted_cells") > 0)
+        bad_year = (C.counts_without_year(lines, complete).where(F.col("emitted_cells") > 0)
                     .groupBy("file_id").agg(F.count(F.lit(1)).alias("detail"))
                     .select("file_id", F.lit("bad_year").alias("reason"), F.col("detail").cast("bigint")))
         write_parquet(short.unionByName(bad_year), f"{out}/quarantine")
