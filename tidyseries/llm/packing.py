@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidyseries.llm.running_totals import running_totals
-from tidyseries.llm.vocabularies import BytePairs, read_ranks
+from tidyseries.llm.vocabularies import BytePairs, read_ranks, text_parts
 from tidyseries.session import WorkTables, materialize
 
 SEQUENCE = 2048
@@ -37,16 +37,21 @@ def token_pieces(documents: DataFrame, vocabulary: str, limit: int = SEQUENCE, e
 
     def cut(batches):
         encoder = BytePairs(ranks.value)
-        for batch in batches:
-            for row in range(batch.num_rows):
-                ids = np.array(encoder.encode(batch.column("text")[row].as_py() or "") + [end], "<u4")
-                at = np.arange(len(ids) % limit or limit, len(ids), limit)
-                starts = np.concatenate([[0], at])
-                pieces = [part.tobytes() for part in np.split(ids, at)]
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").take(pa.array(np.full(len(starts), row))), pa.array(np.arange(len(starts)), pa.int32()),
-                     pa.array(starts), pa.array([len(part) // 4 for part in pieces], pa.int64()), pa.array(pieces, pa.binary())],
-                    names=["doc_id", "piece", "start", "length", "ids"])
+        for part in text_parts(batches):
+            own = [np.append(encoder.encode(text.as_py() or ""), end).astype("<u4") for text in part.column("text")]
+            sizes = np.array([len(ids) for ids in own], np.int64)
+            pieces = -(-sizes // limit)
+            row = np.repeat(np.arange(len(own)), pieces)
+            piece = np.arange(len(row)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+            # All but the first piece are full.
+            first = (sizes - (pieces - 1) * limit)[row]
+            start = np.where(piece > 0, first + (piece - 1) * limit, 0)
+            length = np.where(piece > 0, limit, first)
+            ends = np.concatenate([[0], 4 * np.cumsum(length)]).astype(np.int32)
+            ids = pa.Array.from_buffers(pa.binary(), len(row), [None, pa.py_buffer(ends), pa.py_buffer(np.concatenate(own))])
+            yield pa.RecordBatch.from_arrays(
+                [part.column("doc_id").take(pa.array(row)), pa.array(piece, pa.int32()), pa.array(start), pa.array(length), ids],
+                names=["doc_id", "piece", "start", "length", "ids"])
 
     return (documents.select(F.col("doc_id").cast("long"), "text")
             .mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary"))

@@ -14,11 +14,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidyseries.llm.vocabularies import BytePairs, Pieces, read_ranks
+from tidyseries.llm.vocabularies import BytePairs, Pieces, read_ranks, text_parts
 from tidyseries.session import WorkTables, materialize
 
-#: Characters of text aligned at a time; a longer text is aligned alone.
-CHARACTERS = 1_000_000
 #: At most so many pairs of tokens, the most frequent ones, are sent to all tasks; the others are joined.
 FREQUENT = 1_000_000
 
@@ -71,24 +69,15 @@ def linked_ids(group_a, group_b, a, b, document: np.ndarray):
     span = int(b.max(initial=0)) + 1
     pair = ids_a[first] * span + ids_b[second]
     place = document[own][first]
-    order = np.lexsort((pair, place))
-    pair, place = pair[order], place[order]
-    new = np.flatnonzero(np.concatenate([[True], (pair[1:] != pair[:-1]) | (place[1:] != place[:-1])])[:len(pair)])
+    # Two ids and a row of a part fit into 64 bits.
+    key = place * (span * (int(a.max(initial=0)) + 1)) + pair
+    order = np.argsort(key)
+    key, pair, place = key[order], pair[order], place[order]
+    new = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]])[:len(key)])
     links = np.add.reduceat((times_a[first] * times_b[second])[order], new) if len(new) else np.zeros(0, np.int64)
     return place[new], pair[new] // span, pair[new] % span, links
 
 
-def _parts(batches):
-    """Slices of the batches with about ``CHARACTERS`` characters each."""
-    for batch in batches:
-        sizes = np.array([len(text.as_py() or "") for text in batch.column("text")], np.int64)
-        part = np.cumsum(sizes) // CHARACTERS
-        cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
-        for start, end in zip(cuts, cuts[1:]):
-            if end > start:
-                yield batch.slice(start, end - start)
-
-
 def _lists(rows: int, row: np.ndarray, values: np.ndarray, kind: pa.DataType) -> pa.Array:
     offsets = _bounds(np.bincount(row, minlength=rows))
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values, kind))
@@ -98,17 +87,19 @@ def _aligner(shared):
     def align(batches):
         ranks, model = shared.value
         encoders = BytePairs(ranks), Pieces(model)
-        tokens = [encoder.tokens for encoder in encoders]
-        size_a, size_b = map(_sizes, tokens)
+        size_a, size_b = (_sizes(encoder.tokens) for encoder in encoders)
+        token_b = encoders[1].tokens.__getitem__
         labels = _labels(len(size_a), len(size_b))
-        for part in _parts(batches):
+        for part in text_parts(batches):
             rows, ids = part.num_rows, ([], [])
             for cell in part.column("text"):
-                text = cell.as_py()
-                own = [encoders[0].encode(" " + text), encoders[1].encode(text)] if text else [[], []]
-                source = (" " + text).encode() if text else b""
-                if any(b"".join(map(known.__getitem__, side)) != source for known, side in zip(tokens, own)):
-                    own = [[], []]
+                text = cell.as_py() or ""
+                own = [[], encoders[1].encode(text)]
+                # Byte pairs give every text back; pieces may not.
+                if text and b"".join(map(token_b, own[1])) == (" " + text).encode():
+                    own[0] = encoders[0].encode(" " + text)
+                else:
+                    own[1] = []
                 for all_ids, side in zip(ids, own):
                     all_ids.append(np.array(side, np.int64))
             n_a, n_b = (np.array([len(side) for side in all_ids], np.int64) for all_ids in ids)

@@ -10,6 +10,11 @@ import base64
 import re
 from functools import cached_property
 
+import numpy as np
+import pyarrow.compute as pc
+
+#: Characters of text encoded at a time; a longer text is taken alone.
+CHARACTERS = 1_000_000
 #: How byte-pair rank files split text before merging.
 PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 #: White space that PATTERN takes as one piece; the search for its end fails on runs of about a million signs.
@@ -22,15 +27,30 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
+def text_parts(batches):
+    """Slices of the record batches with about ``CHARACTERS`` characters in their column ``text``."""
+    for batch in batches:
+        sizes = pc.fill_null(pc.utf8_length(batch.column("text")), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+        part = np.cumsum(sizes) // CHARACTERS
+        cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
+        for start, end in zip(cuts, cuts[1:]):
+            if end > start:
+                yield batch.slice(start, end - start)
+
+
 class BytePairs:
-    """Byte-pair encoding by ranks, which are the ids of the tokens."""
+    """Byte-pair encoding by ranks, which are the ids of the tokens.
+
+    The single bytes are among the ranks, so that every text is given back byte by byte.
+    """
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
 
     def _splitting_by(self, pattern: str):
         import tiktoken
-        return tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=self.ranks, special_tokens={})
+        # The encoder needs some special token to look for; it is never allowed to take one.
+        return tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=self.ranks, special_tokens={"<|end|>": len(self.tokens)})
 
     @cached_property
     def _words(self):
@@ -48,14 +68,19 @@ class BytePairs:
             out[rank] = token
         return out
 
-    def encode(self, text: str) -> list[int]:
-        ids, done = [], 0
+    def encode(self, text: str) -> np.ndarray:
+        """The ids of a text, as unsigned 32-bit numbers."""
+        def ids(encoder, part):
+            return encoder.encode_to_numpy(part, disallowed_special=())
+
+        parts, done = [], 0
         for space in LONG_SPACE.finditer(text) if len(text) > 100_000 else ():
             # The last sign of a run belongs to the word after it, if there is one.
             end = space.end() - (space.end() < len(text))
-            ids += self._words.encode_ordinary(text[done:space.start()]) + self._spaces.encode_ordinary(text[space.start():end])
+            parts += ids(self._words, text[done:space.start()]), ids(self._spaces, text[space.start():end])
             done = end
-        return ids + self._words.encode_ordinary(text[done:])
+        last = ids(self._words, text[done:])
+        return np.concatenate([*parts, last]) if parts else last
 
 
 class Pieces:
