@@ -64,3 +64,9 @@ def test_clashing_columns_and_empty_tables(spark):
     rows = [(2, "a b c d e f g"), (1, "a b c d e f g"), (3, "x")]
     assert found(spark, rows, "shingle component n doc") == {1: (3, 1), 2: (3, 1), 3: (1, 3)}
     assert found(spark, []) == {}
+
+
+def test_texts_under_one_id_keep_their_links(spark):
+    text = lambda name, more="": " ".join(f"{name}{i}" for i in range(40)) + more
+    rows = [(5, text("a")), (5, text("b")), (7, text("a", " z")), (9, text("b", " z")), (11, text("c")), (3, text("d")), (12, text("d"))]
+    assert found(spark, rows) == {5: (36, 5), 7: (37, 5), 9: (37, 5), 11: (36, 11), 3: (36, 3), 12: (36, 3)}

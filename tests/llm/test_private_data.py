@@ -60,7 +60,9 @@ def test_terms_that_give_an_entity_away_go(spark):
     assert "Quillon" not in out[1003].clean_text and "[email]" in out[1003].clean_text
     assert out[3004].clean_text == "Zorbly said: ask [phone] today"
     assert out[5].clean_text == rows[5][1] and (out[2001].clean_text, out[2001].spans) == ("", [])
-    assert out[None].clean_text == "[email] Quillon"
+    assert out[None].clean_text == "[email] "
+    in_blocks = sanitise(docs, block=8).collect()
+    assert sorted((r.doc_id or 0, r.clean_text, r.spans) for r in in_blocks) == sorted((i or 0, r.clean_text, r.spans) for i, r in out.items())
     assert sanitise(docs.limit(0)).count() == 0
 
 

@@ -37,6 +37,8 @@ WIDTH = 5
 #: Each set also has the parity of its shingles in this many classes.  Where two sets differ
 #: in parity they differ in a shingle, so the parities bound how unlike the sets are.
 CLASSES = 512
+#: Equal sets, and only these, agree in their size and both fingerprints.
+FINGERPRINTS = (lambda shingles: shingles.sum(dtype=np.uint64), lambda shingles: mixed(shingles).sum(dtype=np.uint64))
 
 
 def _least(n, share: int = 80):
@@ -74,8 +76,7 @@ def _profiles(batches):
         extra = n // 20 + 1
         yield pa.RecordBatch.from_arrays([
             batch.column("doc_id"), pa.array(n),
-            pa.array(np.array([s.sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64)),
-            pa.array(np.array([mixed(s).sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64)),
+            *[pa.array(np.array([own(s) for s in sets], np.uint64).view(np.int64)) for own in FINGERPRINTS],
             pa.array(np.minimum(extra, _least(n))),
             _lists([s[:k - _least(k) + e] for s, k, e in zip(sets, n.tolist(), extra.tolist())]),
         ], names=["doc_id", "n", "f1", "f2", "needed", "leading"])
@@ -88,10 +89,11 @@ def _sets_of(wanted):
                 zero_copy_only=False))))
             if some.num_rows:
                 sets = _row_sets(some.column("text"))
+                prints = [pa.array(np.array([own(s) for s in sets], np.uint64).view(np.int64)) for own in FINGERPRINTS]
                 parity = [np.packbits(np.bincount((s % CLASSES).astype(np.int64), minlength=CLASSES).astype(np.uint8) & 1)
                           .view(np.uint64) for s in sets]
-                yield pa.RecordBatch.from_arrays([some.column("doc_id"), _lists(sets), _lists(parity)],
-                                                 names=["doc", "shingles", "parity"])
+                yield pa.RecordBatch.from_arrays([some.column("doc_id"), *prints, _lists(sets), _lists(parity)],
+                                                 names=["first", "f1", "f2", "shingles", "parity"])
     return read
 
 
@@ -125,6 +127,16 @@ def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.join(x, "a").join(y, "b").select("a", "b", "x", "y").mapInArrow(_linked, "a long, b long")
 
 
+def _same_id(ids: DataFrame, classes: DataFrame) -> DataFrame:
+    """``(a, b)``: links between the classes of different texts under one doc_id."""
+    prints = F.struct("n", "f1", "f2")
+    several = (ids.where("n > 0 and doc_id is not null").groupBy("doc_id").agg(F.min(prints).alias("low"), F.max(prints).alias("high"))
+               .where("low != high").select("doc_id"))
+    own = ids.join(several, "doc_id", "left_semi").join(classes, ["n", "f1", "f2"]).select("doc_id", "doc").distinct()
+    first = own.groupBy("doc_id").agg(F.min("doc").alias("a"))
+    return own.join(first, "doc_id").where("doc != a").select("a", F.col("doc").alias("b"))
+
+
 def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     """``(doc_id, n_shingles, component_id)`` for every row of ``documents (doc_id, text, ...)``.
 
@@ -147,13 +159,14 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
                             .where("found >= needed").select("doc_id"), "near")
         ids = tables.store(profiles.select("doc_id", "n", "f1", "f2"), "ids")
         tables.drop("profiles")
-        # Equal sets are one class, named by its smallest document.
+        # Equal sets are one class, with a number; its smallest document gives the set.
         classes = tables.store(ids.join(near, "doc_id", "left_semi").groupBy("n", "f1", "f2")
-                               .agg(F.min("doc_id").alias("doc")), "classes")
-        wanted = spark.sparkContext.broadcast(key_bitmap(classes.select("doc")))
+                               .agg(F.min("doc_id").alias("first")).withColumn("doc", F.monotonically_increasing_id()), "classes")
+        wanted = spark.sparkContext.broadcast(key_bitmap(classes.select("first")))
         sets = tables.store(docs.where("doc_id is not null")
-                            .mapInArrow(_sets_of(wanted), "doc long, shingles array<long>, parity array<long>")
-                            .join(classes.select("doc"), "doc", "left_semi").dropDuplicates(["doc"]), "sets")
+                            .mapInArrow(_sets_of(wanted), "first long, f1 long, f2 long, shingles array<long>, parity array<long>")
+                            .join(classes.drop("n"), ["first", "f1", "f2"]).dropDuplicates(["first", "f1", "f2"])
+                            .select("doc", "shingles", "parity"), "sets")
         columns = tables.store(_leading_columns(sets), "columns")
         # Each document against the most typical one of its columns: the one it meets in most of them.
         first = (columns.groupBy("shingle").agg(F.max_by("doc", F.struct("typical", "doc")).alias("pivot"),
@@ -180,11 +193,12 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
                  .where(9 * unlike <= F.col("n_a") + F.col("n_b"))
                  .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
         more = tables.store(_verified(pairs, sets), "more")
-        groups = connected_components(links.union(more), tables, "all")
+        groups = connected_components(links.union(more).union(_same_id(ids, classes)), tables, "all")
         roots = (classes.join(groups.withColumnRenamed("node", "doc"), "doc", "left")
-                 .select("n", "f1", "f2", F.coalesce("component", "doc").alias("component")))
+                 .select("n", "f1", "f2", "first", F.coalesce("component", "doc").alias("group")))
         # Every class takes its group's smallest document; documents outside stay alone.
-        named = ids.join(roots, ["n", "f1", "f2"], "left")
+        least = roots.groupBy("group").agg(F.min("first").alias("component"))
+        named = ids.join(roots.join(least, "group").select("n", "f1", "f2", "component"), ["n", "f1", "f2"], "left")
         return materialize(named.select(
             "doc_id", F.col("n").alias("n_shingles"),
             F.when(F.col("n") > 0, F.coalesce("component", "doc_id")).otherwise(F.col("doc_id")).alias("component_id")),

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tidyseries.llm.key_filter import key_bitmap, may_contain
 from tidyseries.llm.quality import LETTER
 from tidyseries.llm.word_hashes import hash_runs, text_bytes
-from tidyseries.session import WorkTables, materialize
+from tidyseries.session import WorkTables
 
 KINDS = ("email", "ip", "card", "phone")
 GENERALISE, REMOVE = 0.8, 0.95
@@ -32,6 +32,8 @@ LEAST_TEXTS = 3
 #: Terms and entities in more than one of so many documents are common; their exact counts go to every task.
 #: With COMMON_ENTITY ** GENERALISE above COMMON_TERM no common term can reveal an entity that is not common.
 COMMON_TERM, COMMON_ENTITY = 5000, 45_000
+#: Revealing terms that a task holds at a time, in 16 MB.
+BLOCK = 1_000_000
 ROWS = 1000
 
 LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
@@ -90,17 +92,6 @@ def term_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return hashes.view(np.int64), np.searchsorted(starts, rows)
 
 
-def _distinct_terms(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The row and hash of every term, each once a row, in order."""
-    terms, at = term_hashes(column)
-    row = np.repeat(np.arange(len(column)), np.diff(at))
-    order = np.lexsort((terms, row))
-    row, terms = row[order], terms[order]
-    first = np.ones(len(row), bool)
-    first[1:] = (row[1:] != row[:-1]) | (terms[1:] != terms[:-1])
-    return row[first], terms[first]
-
-
 def _entities(text: str | None) -> list[int]:
     """Hashes of the entities of a text, each once."""
     text, found = text or "", set()
@@ -110,26 +101,58 @@ def _entities(text: str | None) -> list[int]:
     return sorted(found)
 
 
-def _text_hash(text: str | None) -> int:
-    """Equal for texts with the same terms in the same order."""
-    terms, _ = term_hashes(pa.array([text], pa.string()))
-    return int.from_bytes(hashlib.blake2b(terms.tobytes(), digest_size=8).digest(), "big", signed=True)
-
-
-def _mentions(batches):
-    """A row for each entity of a document."""
-    for batch in batches:
-        rows = [(entity, own) for text in batch.column("text").to_pylist() if (found := _entities(text))
-                for own in [_text_hash(text)] for entity in found]
-        yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], pa.int64()) for i in range(2)], names=["entity", "text"])
+def _lists(values: list[np.ndarray]) -> pa.Array:
+    offsets = np.concatenate([[0], np.cumsum([len(own) for own in values])]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([*values, np.zeros(0, np.int64)]).astype(np.int64)))
 
 
-def _term_counts(batches):
-    """How many documents of a batch hold each term."""
+def _parts(batches):
     for batch in batches:
         for start in range(0, batch.num_rows, ROWS):
-            terms, counts = np.unique(_distinct_terms(batch.column("text").slice(start, ROWS))[1], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(terms), pa.array(counts.astype(np.int64))], names=["term", "documents"])
+            yield batch.slice(start, ROWS)
+
+
+def _holders(batches):
+    """Documents that hold entities: these, the distinct terms, and a hash that texts with the same terms in the same order share."""
+    for part in _parts(batches):
+        found = [_entities(text) for text in part.column("text").to_pylist()]
+        rows = [row for row, own in enumerate(found) if own]
+        hashes, at = term_hashes(part.column("text").take(pa.array(rows, pa.int64())))
+        terms = [hashes[a:b] for a, b in zip(at[:-1], at[1:])]
+        texts = [int.from_bytes(hashlib.blake2b(own.tobytes(), digest_size=8).digest(), "big", signed=True) for own in terms]
+        yield pa.RecordBatch.from_arrays([_lists([found[row] for row in rows]), pa.array(texts, pa.int64()), _lists(list(map(np.unique, terms)))],
+                                         names=["entities", "text", "terms"])
+
+
+def _counted(terms: np.ndarray) -> pa.RecordBatch:
+    terms, counts = np.unique(terms, return_counts=True)
+    return pa.RecordBatch.from_arrays([pa.array(terms), pa.array(counts.astype(np.int64))], names=["term", "documents"])
+
+
+def _terms_beside(live):
+    """How many documents with one of the entities hold each term."""
+    def count(batches):
+        for part in _parts(batches):
+            some = [terms.values.to_numpy() for entities, terms in zip(part.column("entities"), part.column("terms"))
+                    if may_contain(live.value, entities.values.to_numpy()).any()]
+            yield _counted(np.concatenate([*some, np.zeros(0, np.int64)]))
+    return count
+
+
+def _term_counts(wanted):
+    """How many documents of a batch hold each term that the bitmap may have."""
+    def count(batches):
+        for part in _parts(batches):
+            terms, at = term_hashes(part.column("text"))
+            row = np.repeat(np.arange(part.num_rows), np.diff(at))
+            some = may_contain(wanted.value, terms)
+            row, terms = row[some], terms[some]
+            order = np.lexsort((terms, row))
+            row, terms = row[order], terms[order]
+            first = np.ones(len(row), bool)
+            first[1:] = (row[1:] != row[:-1]) | (terms[1:] != terms[:-1])
+            yield _counted(terms[first])
+    return count
 
 
 def _counts(table: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -153,69 +176,78 @@ def _meetings(shared):
     """A row for each entity of a document and each of its terms that is rare enough to reveal it."""
     def find(batches):
         live, some, entity_limits, term_counts = shared.value
-        for batch in batches:
-            entities, texts, terms = [], [], []
-            for text in batch.column("text").to_pylist():
-                found = np.array(_entities(text), np.int64)
+        for part in _parts(batches):
+            columns = [], [], []
+            for row in range(part.num_rows):
+                found = part.column("entities")[row].values.to_numpy()
                 found = found[may_contain(live, found)]
                 if len(found):
-                    own, (_, held) = _text_hash(text), _distinct_terms(pa.array([text], pa.string()))
+                    held = part.column("terms")[row].values.to_numpy()
                     held = held[may_contain(some, held)]
                     documents = _looked_up(term_counts, held)
                     for entity, limit in zip(found.tolist(), _looked_up(entity_limits, found).tolist()):
                         near = held[documents <= limit]
-                        entities.append(np.full(len(near), entity))
-                        texts.append(np.full(len(near), own))
-                        terms.append(near)
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([*c, np.zeros(0, np.int64)])) for c in (entities, texts, terms)],
+                        for column, values in zip(columns, (np.full(len(near), entity), np.full(len(near), part.column("text")[row].as_py()), near)):
+                            column.append(values)
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([*c, np.zeros(0, np.int64)])) for c in columns],
                                              names=["entity", "text", "term"])
     return find
 
 
-def _occurrences(wanted):
-    """The terms of each document that the bitmap may hold, each once."""
-    def find(batches):
-        for batch in batches:
-            for start in range(0, batch.num_rows, ROWS):
-                part = batch.slice(start, ROWS)
-                row, term = _distinct_terms(part.column("text"))
-                some = may_contain(wanted.value, term)
-                yield pa.RecordBatch.from_arrays([part.column("doc_id").take(pa.array(row[some])), pa.array(term[some])],
-                                                 names=["doc_id", "term"])
-    return find
-
-
 def revealing_terms(documents: DataFrame, tables: WorkTables) -> DataFrame:
-    """``(doc_id, terms, removed)``: per document the hashes of its revealing terms, and which of them to remove."""
+    """``(term, disclosure)``: the hashes of all terms that reveal an entity, and how much of it."""
     share = documents.sparkSession.sparkContext.broadcast
     total = max(2, documents.count())
+    holders = tables.store(documents.mapInArrow(_holders, "entities array<long>, text long, terms array<long>"), "holders")
     # An entity with n documents is revealed only by terms with at most n * (n / total) ** (GENERALISE - 1) documents.
     limit = F.floor(F.col("documents") * F.pow(F.col("documents") / total, F.lit(GENERALISE - 1)) * (1 + 1e-9))
-    known = tables.store(documents.mapInArrow(_mentions, "entity long, text long")
+    known = tables.store(holders.select(F.explode("entities").alias("entity"), "text")
                          .groupBy("entity", "text").agg(F.count("*").alias("copies"))
                          .groupBy("entity").agg(F.sum("copies").alias("documents"), F.count("*").alias("texts"))
                          .where(F.col("texts") >= LEAST_TEXTS).select("entity", "documents", limit.alias("most")), "entities")
-    spread = tables.store(documents.mapInArrow(_term_counts, "term long, documents long")
-                          .groupBy("term").agg(F.sum("documents").alias("with_term"))
-                          .where(F.col("with_term") >= LEAST_TEXTS), "spread")
+    live = key_bitmap(known.select("entity"))
+    # Only terms that stand beside these entities often enough are counted in the whole corpus.
+    beside = tables.store(holders.mapInArrow(_terms_beside(share(live)), "term long, documents long")
+                          .groupBy("term").agg(F.sum("documents").alias("documents"))
+                          .where(F.col("documents") >= LEAST_TEXTS).select("term"), "beside")
+    some = key_bitmap(beside)
+    spread = tables.store(documents.mapInArrow(_term_counts(share(some)), "term long, documents long")
+                          .groupBy("term").agg(F.sum("documents").alias("with_term")), "spread")
     # Entities outside the first table are too rare for any term of the second.
-    shared = share((key_bitmap(known.select("entity")), key_bitmap(spread.select("term")),
-                    _counts(known.where(F.col("documents") * COMMON_ENTITY >= total).select("entity", "most")),
+    shared = share((live, some, _counts(known.where(F.col("documents") * COMMON_ENTITY >= total).select("entity", "most")),
                     _counts(spread.where(F.col("with_term") * COMMON_TERM > total))))
-    pairs = (documents.mapInArrow(_meetings(shared), "entity long, text long, term long")
+    pairs = (holders.mapInArrow(_meetings(shared), "entity long, text long, term long")
              .groupBy("term", "entity", "text").agg(F.count("*").alias("copies"))
              .groupBy("term", "entity").agg(F.sum("copies").alias("together"), F.count("*").alias("texts"))
              .where(F.col("texts") >= LEAST_TEXTS))
-
-    def occurrences(terms: DataFrame) -> DataFrame:
-        wanted = share(key_bitmap(terms.select("term")))
-        return documents.mapInArrow(_occurrences(wanted), "doc_id long, term long")
-
     disclosure = 1 - F.log(F.col("together") / F.col("with_term")) / F.log(F.least(F.col("documents") / total, F.lit(1 - 1e-9)))
-    revealing = tables.store(pairs.join(spread, "term").join(known, "entity").groupBy("term")
-                             .agg(F.max(disclosure).alias("disclosure")).where(F.col("disclosure") >= GENERALISE), "terms")
-    return tables.store(occurrences(revealing).join(revealing, "term").groupBy("doc_id").agg(
-        F.collect_list("term").alias("terms"), F.collect_list(F.col("disclosure") >= REMOVE).alias("removed")), "revealing")
+    return tables.store(pairs.join(spread, "term").join(known, "entity").groupBy("term")
+                        .agg(F.max(disclosure).alias("disclosure")).where(F.col("disclosure") >= GENERALISE), "terms")
+
+
+def _term_blocks(terms: DataFrame, block: int):
+    """Tables of about ``block`` terms each, sorted by hash, that say which terms to remove."""
+    blocks = -(-terms.count() // block)
+    for number in range(blocks):
+        found = (terms.where(F.pmod(F.xxhash64("term"), F.lit(blocks)) == number)
+                 .select("term", (F.col("disclosure") >= REMOVE).cast("long").alias("removed")))
+        if len((own := _counts(found))[0]):
+            yield own
+
+
+def _marker(block, name: str):
+    """Adds a column with the terms of the block that each document holds, and one that says which to remove."""
+    def mark(batches):
+        known, removed = block.value
+        for part in _parts(batches):
+            terms, at = term_hashes(part.column("text"))
+            place = np.minimum(np.searchsorted(known, terms), len(known) - 1)
+            held = known[place] == terms
+            ends = np.concatenate([[0], np.cumsum(held)])[at].astype(np.int32)
+            yield pa.RecordBatch.from_arrays(
+                [*part.columns, *[pa.ListArray.from_arrays(pa.array(ends), pa.array(values[held])) for values in (terms, removed[place])]],
+                names=[*part.schema.names, f"terms{name}", f"removed{name}"])
+    return mark
 
 
 def _general(term: str) -> str:
@@ -243,42 +275,36 @@ def _cleaned(text: str, terms: dict[int, bool]) -> tuple[str, list[dict]]:
     return "".join(out) + text[done:], [dict(zip(("kind", "start", "end"), span)) for span in spans]
 
 
-def _chosen(holders, inside: bool):
-    """The documents whose id the bitmap may hold, or all others."""
-    def choose(batches):
-        for batch in batches:
-            ids = batch.column("doc_id")
-            held = may_contain(holders.value, ids.fill_null(0).to_numpy()) & ids.is_valid().to_numpy(zero_copy_only=False)
-            yield batch.filter(pa.array(held == inside))
-    return choose
-
-
 def _cleaner(batches):
     kind = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
-    for batch in batches:
-        for start in range(0, batch.num_rows, ROWS):
-            part = batch.slice(start, ROWS)
-            rows = [_cleaned(text.as_py() or "", dict(zip(terms or (), removed or ()))) for text, terms, removed in
-                    zip(part.column("text"), part.column("terms").to_pylist(), part.column("removed").to_pylist())]
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array([r[0] for r in rows], pa.string()),
-                                              pa.array([r[1] for r in rows], pa.list_(kind))],
-                                             names=["doc_id", "clean_text", "spans"])
-
-
-def sanitise(documents: DataFrame) -> DataFrame:
+    for part in _parts(batches):
+        held = [part.column(i).to_pylist() for i in range(2, part.num_columns)]
+        rows = []
+        for row, text in enumerate(part.column("text")):
+            terms = {term: bool(gone) for own, removed in zip(held[::2], held[1::2]) for term, gone in zip(own[row], removed[row])}
+            rows.append(_cleaned(text.as_py() or "", terms))
+        yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array([r[0] for r in rows], pa.string()),
+                                          pa.array([r[1] for r in rows], pa.list_(kind))],
+                                         names=["doc_id", "clean_text", "spans"])
+
+
+def sanitise(documents: DataFrame, block: int = BLOCK) -> DataFrame:
     """``(doc_id, clean_text, spans)`` for every row of ``documents (doc_id, text, ...)``.
 
     ``spans`` lists kind, start and end (code points, end exclusive) of all that
     was replaced: email, ip, card, phone and then term, each by start.  Null texts
-    are empty.  Rows that repeat a doc_id are cleaned each; a null doc_id keeps
-    its revealing terms, as no other row can tell them.
+    are empty.  Every row is cleaned by its own text, whatever its doc_id.
+
+    Tasks get the revealing terms in tables of about ``block`` terms, one after
+    the other, so that the texts stay where they are read.  The result is not
+    stored; store it if it is used more than once.
     """
-    documents = documents.select(F.col("doc_id").cast("long"), "text")
-    with WorkTables(documents.sparkSession, "private-data") as tables:
-        terms = revealing_terms(documents, tables)
-        # Only documents with revealing terms move to meet them.
-        holders = documents.sparkSession.sparkContext.broadcast(key_bitmap(terms.select("doc_id")))
-        some, others = (documents.mapInArrow(_chosen(holders, inside), "doc_id long, text string") for inside in (True, False))
-        joined = some.join(terms, "doc_id", "left").unionByName(others, allowMissingColumns=True)
-        return materialize(joined.mapInArrow(
-            _cleaner, "doc_id long, clean_text string, spans array<struct<kind:string,start:long,end:long>>"), "clean-text")
+    docs = documents.select(F.col("doc_id").cast("long"), "text")
+    share = docs.sparkSession.sparkContext.broadcast
+    with WorkTables(docs.sparkSession, "private-data") as tables:
+        blocks = [share(own) for own in _term_blocks(revealing_terms(docs, tables), block)]
+    schema = "doc_id long, text string"
+    for number, own in enumerate(blocks):
+        schema += f", terms{number} array<long>, removed{number} array<long>"
+        docs = docs.mapInArrow(_marker(own, str(number)), schema)
+    return docs.mapInArrow(_cleaner, "doc_id long, clean_text string, spans array<struct<kind:string,start:long,end:long>>")
