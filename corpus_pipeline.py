@@ -14,30 +14,27 @@ from tidyseries.llm.ngram_join import near_duplicate_groups
 from tidyseries.llm.quality import select_quality
 from tidyseries.llm.queries import MIX_WEIGHTS, SHARDS, domain
 from tidyseries.llm.sharding import shard_documents
-from tidyseries.llm.source_mixing import mix_sources
-from tidyseries.session import materialize
+from tidyseries.llm.source_mixing import LEVELS, mix_sources
+from tidyseries.session import WorkTables, materialize
 from tidyseries.sources.tables import read_table
 
 
-def numbered(docs: DataFrame) -> DataFrame:
-    """The documents with a stored number of their own, as a doc_id can be null or repeat."""
-    return materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
-
-
 def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drops what the quality selection rejects."""
-    rows = numbered(docs)
-    rejected = select_quality(rows, read_table(spark, data_dir, "labels"), further=("_row",)).where("not kept").select("_row")
-    return rows.join(rejected, "_row", "left_anti").select(*docs.columns)
+    """Drops what the quality selection rejects; rows that are equal in doc_id and text share its verdict."""
+    own = F.xxhash64("doc_id", "text")
+    judged = select_quality(docs.select("doc_id", "text", own.alias("own")), read_table(spark, data_dir, "labels"), further=("own",))
+    rejected = judged.where("not kept").select(F.col("doc_id").alias("_id"), F.col("own").alias("_own"))
+    return docs.join(rejected, docs["doc_id"].eqNullSafe(rejected["_id"]) & (own == rejected["_own"]), "left_anti")
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keeps one document, that with the smallest doc_id, of each near-duplicate group."""
-    rows = numbered(docs)
-    groups = near_duplicate_groups(rows.select(F.col("_row").alias("doc_id"), "text")).withColumnRenamed("doc_id", "_row")
-    members = groups.join(rows.select("_row", "doc_id"), "_row")
-    first = members.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))["_row"].alias("_row"))
-    return rows.join(first, "_row", "left_semi").select(*docs.columns)
+    # A doc_id can be null or repeat, so the rows are stored with a number of their own.
+    rows = materialize(docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*docs.columns).alias("doc")), "numbered")
+    groups = near_duplicate_groups(rows.select(F.col("row").alias("doc_id"), "doc.text")).withColumnRenamed("doc_id", "row")
+    members = groups.join(rows.select("row", "doc.doc_id"), "row")
+    first = members.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row"))["row"].alias("row"))
+    return rows.join(first, "row", "left_semi").select("doc.*")
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -47,11 +44,14 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Draws documents so that the sources meet their weights; small sources repeat in later epochs."""
-    return mix_sources(docs.withColumn("domain", domain(F.col("source"))), MIX_WEIGHTS).select(*docs.columns)
+    level = "domain"
+    while level in docs.columns:
+        level += "_"
+    return mix_sources(docs.withColumn(level, domain(F.col("source"))), MIX_WEIGHTS, levels=(level, *LEVELS[1:])).select(*docs.columns)
 
 
 def sharded(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Adds the shard that each document goes to."""
+    """Adds the shard that each document goes to, in place of any column of that name."""
     return shard_documents(docs, SHARDS)
 
 
@@ -65,8 +65,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All stages over the ``documents`` of a data folder."""
-    docs = read_table(spark, data_dir, "documents")
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, data_dir), name.replace(" ", "-"))
-    return docs
+    """All stages over the ``documents`` of a data folder; a stage's result is deleted once the next one is stored."""
+    docs, before = read_table(spark, data_dir, "documents"), None
+    *stages, (_, last) = STAGES
+    with WorkTables(spark, "corpus-pipeline") as tables:
+        for name, stage in stages:
+            docs = tables.store(stage(spark, docs, data_dir), name.replace(" ", "-"))
+            if before:
+                tables.drop(before)
+            before = name.replace(" ", "-")
+        return materialize(last(spark, docs, data_dir), "corpus")
