@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidyseries.operators import ages
 from tidyseries.operators import backtest as B
 from tidyseries.operators import crosstab as C
 from tidyseries.operators import deliveries
@@ -20,6 +21,8 @@ from tidyseries.operators import reports as R
 from tidyseries.operators import rollups as M
 from tidyseries.operators import series as S
 from tidyseries.plans import backtest as PB
+from tidyseries.plans import releases
+from tidyseries.plans import repair
 from tidyseries.plans import roundtrip as PR
 from tidyseries.plans import rollups as PM
 from tidyseries.plans import tidy as PT
@@ -148,6 +151,15 @@ def latest_release_counts(spark: SparkSession, data_dir: str) -> DataFrame:
                                     work_dir(spark, "latest_release_counts"))
 
 
+def counts_known_on(spark: SparkSession, data_dir: str) -> DataFrame:
+    lines, files = _lines(spark, data_dir), read_table(spark, data_dir, "export_files")
+    return releases.counts_known_on(lines, files, releases.new_years_since(lines, files))
+
+
+def repeated_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    return releases.repeated_exports(_lines(spark, data_dir), read_table(spark, data_dir, "export_files"))
+
+
 def crosstab_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return PT.crosstab_quarantine(_lines(spark, data_dir), work_dir(spark, "crosstab_quarantine"))
 
@@ -265,6 +277,14 @@ def excess_deaths(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.excess_deaths(_facts(spark, data_dir))
 
 
+def damaged_area_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    return repair.damaged_area_repair(_facts(spark, data_dir), work_dir(spark, "damaged_area_repair"))
+
+
+def median_age_at_death(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ages.median_age_at_death(_facts(spark, data_dir))
+
+
 # -- monthly-series files -----------------------------------------------------------
 
 def csv_scan_raw(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -108,30 +108,38 @@ def checked_years(rows: DataFrame, complete: DataFrame, work: WorkTables) -> Dat
     return staged
 
 
+CELL = ("sex", "age_group", "area", "year", "month")
+
+
+def covered_cells(lines: DataFrame, export_files: DataFrame, work: WorkTables) -> DataFrame:
+    """What each export says of each cell that it covers: ``(file_id, registration_year, published_at, cell..., deaths)``.
+
+    An export covers a cell (sex, age group, area, year, month) with a blank or
+    zero count too.  Fails as :func:`crosstab_to_tidy` does.
+    """
+    complete = checked_layouts(lines, work)
+    cells = C.kept_cells(C.data_records(lines, complete)).withColumn("year", C.year_from_label("year_label"))
+    # Only a bad year label needs its text; with it, zeros stay apart from the checked counts.
+    per_file = cells.groupBy("file_id", *CELL, F.when(F.col("year").isNull(), F.col("year_label"))
+                             .alias("year_label")).agg(
+        F.sum(F.greatest("deaths", F.lit(0))).cast("bigint").alias("deaths"))
+    per_file = checked_years(per_file, complete, work).where(F.col("year").isNotNull())
+    return per_file.join(export_files.select("file_id", "registration_year", "published_at"), "file_id", "left")
+
+
 def latest_release_counts(lines: DataFrame, export_files: DataFrame, out_path: str) -> DataFrame:
     """Tidy counts of overlapping exports in which the latest publication of a cell holds.
 
-    An export covers a cell (registration year, sex, age group, area, year,
-    month) with a blank or zero count too, so a later zero removes an earlier
-    count.  Ties go to the larger file; files without an entry in
-    ``export_files`` count as published first.  Fails as
+    A later zero removes an earlier count.  Ties go to the larger file; files
+    without an entry in ``export_files`` count as published first.  Fails as
     :func:`crosstab_to_tidy` does; writes and returns the Parquet table.
     """
-    cell = ["sex", "age_group", "area", "year", "month"]
     with WorkTables(lines.sparkSession, "latest-release-counts") as work:
-        complete = checked_layouts(lines, work)
-        cells = C.kept_cells(C.data_records(lines, complete)).withColumn("year", C.year_from_label("year_label"))
-        # Only a bad year label needs its text; with it, zeros stay apart from the checked counts.
-        per_file = cells.groupBy("file_id", *cell, F.when(F.col("year").isNull(), F.col("year_label"))
-                                 .alias("year_label")).agg(
-            F.sum(F.greatest("deaths", F.lit(0))).cast("bigint").alias("deaths"))
-        per_file = checked_years(per_file, complete, work).where(F.col("year").isNotNull())
-        published = export_files.select("file_id", "registration_year", "published_at")
         # Structs compare field by field, with NULL below every time.
-        latest = per_file.join(published, "file_id", "left").groupBy("registration_year", *cell).agg(
+        latest = covered_cells(lines, export_files, work).groupBy("registration_year", *CELL).agg(
             F.max(F.struct("published_at", "file_id", "deaths")).alias("_last"))
         write_parquet(latest.where("_last.deaths > 0").select(
-            F.col("registration_year").cast("int").alias("registration_year"), *cell, "_last.deaths", "_last.file_id"),
+            F.col("registration_year").cast("int").alias("registration_year"), *CELL, "_last.deaths", "_last.file_id"),
             out_path)
     return lines.sparkSession.read.parquet(out_path)
 
