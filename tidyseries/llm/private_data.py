@@ -124,35 +124,17 @@ def _holders(batches):
                                          names=["entities", "text", "terms"])
 
 
-def _counted(terms: np.ndarray) -> pa.RecordBatch:
-    terms, counts = np.unique(terms, return_counts=True)
-    return pa.RecordBatch.from_arrays([pa.array(terms), pa.array(counts.astype(np.int64))], names=["term", "documents"])
-
-
-def _terms_beside(live):
-    """How many documents with one of the entities hold each term."""
-    def count(batches):
-        for part in _parts(batches):
-            some = [terms.values.to_numpy() for entities, terms in zip(part.column("entities"), part.column("terms"))
-                    if may_contain(live.value, entities.values.to_numpy()).any()]
-            yield _counted(np.concatenate([*some, np.zeros(0, np.int64)]))
-    return count
-
-
-def _term_counts(wanted):
-    """How many documents of a batch hold each term that the bitmap may have."""
-    def count(batches):
-        for part in _parts(batches):
-            terms, at = term_hashes(part.column("text"))
-            row = np.repeat(np.arange(part.num_rows), np.diff(at))
-            some = may_contain(wanted.value, terms)
-            row, terms = row[some], terms[some]
-            order = np.lexsort((terms, row))
-            row, terms = row[order], terms[order]
-            first = np.ones(len(row), bool)
-            first[1:] = (row[1:] != row[:-1]) | (terms[1:] != terms[:-1])
-            yield _counted(terms[first])
-    return count
+def _term_counts(batches):
+    """How many documents of a part hold each term."""
+    for part in _parts(batches):
+        terms, at = term_hashes(part.column("text"))
+        row = np.repeat(np.arange(part.num_rows), np.diff(at))
+        order = np.lexsort((row, terms))
+        row, terms = row[order], terms[order]
+        first = np.ones(len(row), bool)
+        first[1:] = (row[1:] != row[:-1]) | (terms[1:] != terms[:-1])
+        found, counts = np.unique(terms[first], return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts.astype(np.int64))], names=["term", "documents"])
 
 
 def _counts(table: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -205,16 +187,12 @@ def revealing_terms(documents: DataFrame, tables: WorkTables) -> DataFrame:
                          .groupBy("entity", "text").agg(F.count("*").alias("copies"))
                          .groupBy("entity").agg(F.sum("copies").alias("documents"), F.count("*").alias("texts"))
                          .where(F.col("texts") >= LEAST_TEXTS).select("entity", "documents", limit.alias("most")), "entities")
-    live = key_bitmap(known.select("entity"))
-    # Only terms that stand beside these entities often enough are counted in the whole corpus.
-    beside = tables.store(holders.mapInArrow(_terms_beside(share(live)), "term long, documents long")
-                          .groupBy("term").agg(F.sum("documents").alias("documents"))
-                          .where(F.col("documents") >= LEAST_TEXTS).select("term"), "beside")
-    some = key_bitmap(beside)
-    spread = tables.store(documents.mapInArrow(_term_counts(share(some)), "term long, documents long")
-                          .groupBy("term").agg(F.sum("documents").alias("with_term")), "spread")
+    spread = tables.store(documents.mapInArrow(_term_counts, "term long, documents long")
+                          .groupBy("term").agg(F.sum("documents").alias("with_term"))
+                          .where(F.col("with_term") >= LEAST_TEXTS), "spread")
     # Entities outside the first table are too rare for any term of the second.
-    shared = share((live, some, _counts(known.where(F.col("documents") * COMMON_ENTITY >= total).select("entity", "most")),
+    shared = share((key_bitmap(known.select("entity")), key_bitmap(spread.select("term")),
+                    _counts(known.where(F.col("documents") * COMMON_ENTITY >= total).select("entity", "most")),
                     _counts(spread.where(F.col("with_term") * COMMON_TERM > total))))
     pairs = (holders.mapInArrow(_meetings(shared), "entity long, text long, term long")
              .groupBy("term", "entity", "text").agg(F.count("*").alias("copies"))
