@@ -21,6 +21,7 @@ from tidyseries.operators import reports as R
 from tidyseries.operators import rollups as M
 from tidyseries.operators import series as S
 from tidyseries.plans import backtest as PB
+from tidyseries.plans import incremental
 from tidyseries.plans import releases
 from tidyseries.plans import repair
 from tidyseries.plans import roundtrip as PR
@@ -156,6 +157,11 @@ def counts_known_on(spark: SparkSession, data_dir: str) -> DataFrame:
     return releases.counts_known_on(lines, files, releases.new_years_since(lines, files))
 
 
+def incremental_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
+    return incremental.incremental_rollups(_lines(spark, data_dir), read_table(spark, data_dir, "export_files"),
+                                           work_dir(spark, "incremental_rollups"))
+
+
 def repeated_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     return releases.repeated_exports(_lines(spark, data_dir), read_table(spark, data_dir, "export_files"))
 
@@ -456,7 +462,7 @@ def streaming_crosstab_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     from tidyseries.streaming.crosstab import streaming_crosstab_ingest as run
     checkpoint, out = _stream_dirs(spark, "streaming_crosstab_ingest")
     return run(spark, f"{data_dir.rstrip('/')}/crosstab_lines.parquet",
-               read_table(spark, data_dir, "file_manifests"), checkpoint, out)
+               read_table(spark, data_dir, "file_manifests"), checkpoint, out, closing=True)
 
 
 def streaming_monthly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

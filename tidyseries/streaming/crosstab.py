@@ -15,8 +15,9 @@ at most log2(n) folders are left, and no line is written more often than that.
 
 Files that were cut short or never announced stay open.  When all data has
 been read, what has arrived of them is reshaped into ``unfinished``, which the
-next run replaces.  A file still missing a line at or above its last header
-record waits, as its labels are not known yet.
+next run replaces.  While more lines can come, a file still missing a line at or
+above its last header record waits, as its labels are not known yet.  The closing
+run treats all files by the batch rules, with the lines that there are.
 
 Every write overwrites the batch's own folder, so a batch replayed after a
 failure gives the same files.
@@ -70,12 +71,14 @@ def ingested_tidy(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def streaming_crosstab_ingest(spark: SparkSession, source: str, manifests: DataFrame, checkpoint: str, out_dir: str,
-                              max_files_per_trigger: int | None = None) -> DataFrame:
+                              max_files_per_trigger: int | None = None, closing: bool = False) -> DataFrame:
     """Ingests arriving crosstab lines into tidy counts; returns the ingested table.
 
     ``manifests (file_id, line_count)`` announces the length of the files.  No
     line follows once a file is complete; if one does, it is a repetition and
-    is left out.
+    is left out.  ``closing`` says that no lines will come after this run: what
+    has arrived then counts as the whole of every file, and files with fewer
+    than four records raise an error that names them.
     """
     out = out_dir.rstrip("/")
     lines = read_stream(spark, source, max_files_per_trigger).select("file_id", "line_no", "line")
@@ -112,17 +115,22 @@ def streaming_crosstab_ingest(spark: SparkSession, source: str, manifests: DataF
     run_available(lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(process))
     needed = staged_batches(max(map(int, folder_names(spark, f"{out}/staged")), default=-1) + 1)
     release(needed)
-    _reshape_unfinished(_staged(spark, out, needed).join(_completed(spark, out), "file_id", "left_anti"), out)
+    _reshape_unfinished(_staged(spark, out, needed).join(_completed(spark, out), "file_id", "left_anti"), out, closing)
     return ingested_tidy(spark, out)
 
 
-def _reshape_unfinished(waiting: DataFrame, out: str) -> None:
+def _settled_layouts(waiting: DataFrame, work: WorkTables) -> DataFrame:
+    """Layouts of the files that have every line up to their last header record."""
+    layouts = work.store(C.complete_layouts(waiting), "layouts")
+    known = (waiting.select("file_id", "line_no").join(layouts.select("file_id", "last_header_line"), "file_id")
+             .where("line_no <= last_header_line").groupBy("file_id", "last_header_line")
+             .agg(F.count_distinct("line_no").alias("present")).where("present = last_header_line + 1"))
+    # Both sides of the later join start from stored tables.
+    return work.store(layouts.join(known, "file_id", "left_semi"), "settled")
+
+
+def _reshape_unfinished(waiting: DataFrame, out: str, closing: bool) -> None:
     with WorkTables(waiting.sparkSession, "crosstab-unfinished") as work:
-        layouts = work.store(C.complete_layouts(waiting), "layouts")
-        known = (waiting.select("file_id", "line_no").join(layouts.select("file_id", "last_header_line"), "file_id")
-                 .where("line_no <= last_header_line").groupBy("file_id", "last_header_line")
-                 .agg(F.count_distinct("line_no").alias("present")).where("present = last_header_line + 1"))
-        # Both sides of the later join start from stored tables.
-        settled = work.store(layouts.join(known, "file_id", "left_semi"), "settled")
-        rows = checked_years(C.tidy_rows(waiting, settled), settled, work)
+        layouts = checked_layouts(waiting, work) if closing else _settled_layouts(waiting, work)
+        rows = checked_years(C.tidy_rows(waiting, layouts), layouts, work)
         write_parquet(rows.select("file_id", *C.TIDY_COLUMNS), f"{out}/unfinished")
