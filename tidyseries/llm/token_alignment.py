@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,9 +29,9 @@ def _sizes(tokens: list[bytes]) -> np.ndarray:
     return np.array([len(token) for token in tokens], np.int64)
 
 
-def _labels(size_a: int, size_b: int) -> list[str]:
+def _labels(size_a: int, size_b: int) -> pa.Array:
     """Every id with what can follow it: ``,`` within a side, ``|`` after A's, ``;`` after B's."""
-    return [f"{i}{sign}" for size, signs in ((size_a, ",|"), (size_b, ",;")) for sign in signs for i in range(size)]
+    return pa.array([f"{i}{sign}" for size, signs in ((size_a, ",|"), (size_b, ",;")) for sign in signs for i in range(size)])
 
 
 def token_groups(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -53,16 +54,21 @@ def _bounds(counts: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(counts)])
 
 
-def _distinct(group: np.ndarray, ids: np.ndarray, groups: int):
-    """The ids of each group once, how often each occurs there, their groups, and where each group's begin."""
+def _distinct(group: np.ndarray, ids: np.ndarray, groups: int, all_ids: bool):
+    """The ids of each group once, or all as they are; how often each counts, their groups, and where each group's begin."""
+    if all_ids:
+        return ids, np.ones(len(ids), np.int64), group, _bounds(np.bincount(group, minlength=groups))
     key, times = np.unique(group << 32 | ids, return_counts=True)
     return key & 0xFFFFFFFF, times, key >> 32, _bounds(np.bincount(key >> 32, minlength=groups))
 
 
 def linked_ids(group_a, group_b, a, b, document: np.ndarray):
     """``(document, a, b, links)``: each pair of ids that a document links, and how many of its tokens do so."""
-    ids_a, times_a, own, _ = _distinct(group_a, a, len(document))
-    ids_b, times_b, _, begins = _distinct(group_b, b, len(document))
+    # Most groups are small; only long ones, which repeat ids, are worth sorting first.
+    in_a, in_b = (np.bincount(group, minlength=len(document)) for group in (group_a, group_b))
+    few = int((in_a * in_b).sum()) <= 4 * (len(a) + len(b))
+    ids_a, times_a, own, _ = _distinct(group_a, a, len(document), few)
+    ids_b, times_b, _, begins = _distinct(group_b, b, len(document), few)
     width = np.diff(begins)[own]
     first = np.repeat(np.arange(len(own)), width)
     second = np.arange(len(first)) - np.repeat(_bounds(width)[:-1] - begins[own], width)
@@ -118,12 +124,12 @@ def _aligner(shared):
             last_a[until_a[1:] - 1], last_b[until_b[1:] - 1] = 1, 1
             written[np.arange(len(a)) + until_b[group_a]] = a + last_a * len(size_a)
             written[np.arange(len(b)) + until_a[group_b + 1]] = b + last_b * len(size_b) + 2 * len(size_a)
-            ends = _bounds(n_a + n_b).tolist()
-            listed = ["".join(map(labels.__getitem__, written[i:j].tolist()))[:-1] for i, j in zip(ends, ends[1:])]
+            ends = pa.array(_bounds(n_a + n_b), pa.int32())
+            listed = pc.ascii_rtrim(pc.binary_join(pa.ListArray.from_arrays(ends, labels.take(pa.array(written))), ""), characters=";")
 
             row, ids_a, ids_b, times = linked_ids(group_a, group_b, a, b, document)
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), pa.array(n_a), pa.array(n_b), pa.array(n_groups), pa.array(np.diff(links)), pa.array(listed, pa.string()),
+                [part.column("doc_id"), pa.array(n_a), pa.array(n_b), pa.array(n_groups), pa.array(np.diff(links)), listed,
                  _lists(rows, row, ids_a, pa.int32()), _lists(rows, row, ids_b, pa.int32()), _lists(rows, row, times, pa.int64())],
                 names=["doc_id", "n_a", "n_b", "n_groups", "n_links", "groups", "a", "b", "links"])
     return align
