@@ -2,7 +2,7 @@
 
 import re
 
-from tidyseries.llm.url_filter import host_rule, judge_urls, word_rule
+from tidyseries.llm.url_filter import UrlRule, host_rule, judge_urls, word_rule
 
 RULES = [host_rule("block", "net/"), host_rule("allow", "example.net/en/"), host_rule("block", "example.com/de/"),
          host_rule("allow", "org/fr/"), host_rule("block", "example.org/in"), word_rule("block", "casino")]
@@ -39,3 +39,10 @@ def test_every_url_gets_the_longest_rule(spark):
 def test_no_pages_and_no_rules(spark):
     assert judge_urls(spark.createDataFrame([], "url string"), RULES).count() == 0
     assert judge_urls(spark.createDataFrame([("http://a.net/",)], "url string"), []).first().verdict == "allow"
+
+
+def test_rules_without_tokens_reach_every_url(spark):
+    urls = ["http://a.com", "http://a.com/x", "http://a.com/x/", "http://a.net/", None]
+    pages = spark.createDataFrame([(url,) for url in urls], "url string")
+    out = {r.url: r.verdict for r in judge_urls(pages, [UrlRule("com", "com", "block")]).collect()}
+    assert out == {url: "block" if url and "com" in url else "allow" for url in urls}

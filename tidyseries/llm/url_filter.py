@@ -56,8 +56,8 @@ def url_path(url: Column) -> Column:
 
 
 def _tokens(text: Column) -> Column:
-    # The empty token fetches the rules that name none.
-    return F.array_distinct(F.split(F.lower(text), "[^0-9a-z]+")).alias("token")
+    # The empty token, which every URL gets, fetches the rules that name none.
+    return F.array_distinct(F.concat(F.array(F.lit("")), F.split(F.lower(text), "[^0-9a-z]+"))).alias("token")
 
 
 def judge_urls(pages: DataFrame, rules: list[UrlRule], default: str = "allow") -> DataFrame:
