@@ -17,6 +17,7 @@ from tidyseries.operators import backtest as B
 from tidyseries.operators import crosstab as C
 from tidyseries.operators import deliveries
 from tidyseries.operators import evaluate as E
+from tidyseries.operators import nowcast
 from tidyseries.operators import reports as R
 from tidyseries.operators import rollups as M
 from tidyseries.operators import series as S
@@ -162,6 +163,10 @@ def incremental_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
                                            work_dir(spark, "incremental_rollups"))
 
 
+def late_registration_nowcast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return nowcast.late_registration_nowcast(latest_release_counts(spark, data_dir))
+
+
 def repeated_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     return releases.repeated_exports(_lines(spark, data_dir), read_table(spark, data_dir, "export_files"))
 
