@@ -29,7 +29,7 @@ from tidyseries.plans import roundtrip as PR
 from tidyseries.plans import rollups as PM
 from tidyseries.plans import tidy as PT
 from tidyseries.sources.sinks import export_single_csv, read_exported_csv, write_parquet
-from tidyseries.sources.tables import TABLE_NAMES, read_table
+from tidyseries.sources.tables import TABLE_NAMES, dealt_out, read_table
 from tidyseries.session import materialize, work_dir
 
 
@@ -37,6 +37,11 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "crosstab_lines")
 
 
+def _dealt_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines for jobs that take every cell apart, which one task for a small table would slow down."""
+    return dealt_out(_lines(spark, data_dir), "file_id", "line_no")
+
+
 def _series_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "series_lines")
 
@@ -135,31 +140,31 @@ def crosstab_subtotal_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def crosstab_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return C.crosstab_quality_report(_lines(spark, data_dir))
+    return C.crosstab_quality_report(_dealt_lines(spark, data_dir))
 
 
 def crosstab_to_tidy(spark: SparkSession, data_dir: str) -> DataFrame:
-    return PT.crosstab_to_tidy(_lines(spark, data_dir), work_dir(spark, "crosstab_to_tidy"))
+    return PT.crosstab_to_tidy(_dealt_lines(spark, data_dir), work_dir(spark, "crosstab_to_tidy"))
 
 
 def crosstab_to_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reshape without subtotal labels and without columns of an unusable year."""
-    return PT.crosstab_to_tidy(_lines(spark, data_dir), work_dir(spark, "crosstab_to_detail"),
+    return PT.crosstab_to_tidy(_dealt_lines(spark, data_dir), work_dir(spark, "crosstab_to_detail"),
                                on_bad_year="drop", exclude_labels=(C.SUBTOTAL_LABEL,))
 
 
 def latest_release_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return PT.latest_release_counts(_lines(spark, data_dir), read_table(spark, data_dir, "export_files"),
+    return PT.latest_release_counts(_dealt_lines(spark, data_dir), read_table(spark, data_dir, "export_files"),
                                     work_dir(spark, "latest_release_counts"))
 
 
 def counts_known_on(spark: SparkSession, data_dir: str) -> DataFrame:
-    lines, files = _lines(spark, data_dir), read_table(spark, data_dir, "export_files")
+    lines, files = _dealt_lines(spark, data_dir), read_table(spark, data_dir, "export_files")
     return releases.counts_known_on(lines, files, releases.new_years_since(lines, files))
 
 
 def incremental_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
-    return incremental.incremental_rollups(_lines(spark, data_dir), read_table(spark, data_dir, "export_files"),
+    return incremental.incremental_rollups(_dealt_lines(spark, data_dir), read_table(spark, data_dir, "export_files"),
                                            work_dir(spark, "incremental_rollups"))
 
 
@@ -168,7 +173,7 @@ def late_registration_nowcast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_exports(spark: SparkSession, data_dir: str) -> DataFrame:
-    return releases.repeated_exports(_lines(spark, data_dir), read_table(spark, data_dir, "export_files"))
+    return releases.repeated_exports(_dealt_lines(spark, data_dir), read_table(spark, data_dir, "export_files"))
 
 
 def crosstab_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -380,7 +385,7 @@ def forest_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def crosstab_to_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    return PB.crosstab_to_backtest(_lines(spark, data_dir), work_dir(spark, "crosstab_to_backtest")).predictions
+    return PB.crosstab_to_backtest(_dealt_lines(spark, data_dir), work_dir(spark, "crosstab_to_backtest")).predictions
 
 
 def series_to_backtest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,3 +15,13 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one delivered Parquet table; Catalyst prunes columns and pushes filters."""
     return spark.read.parquet(table_path(data_dir, name))
+
+
+#: A table of up to so many bytes may lie in few row groups, each of which is read by one task.
+SMALL_TABLE = 1 << 30
+
+
+def dealt_out(table: DataFrame, *keys: str, small: int = SMALL_TABLE) -> DataFrame:
+    """Deals the rows of a small table out to all cores by ``keys``; a larger one stays as it is read."""
+    size = int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return table.repartition(table.sparkSession.sparkContext.defaultParallelism, *keys) if size <= small else table
