@@ -10,7 +10,9 @@ import pytest
 
 from tidyseries.functions.calendar import MONTH_NAMES
 from tidyseries.operators.backtest import ForestSettings
-from tidyseries.plans.backtest import crosstab_to_backtest, forest_backtest, monthly_forecast, series_to_backtest
+from tidyseries.operators.evaluate import relative_width
+from tidyseries.plans.backtest import (
+    crosstab_to_backtest, forecast_intervals, forest_backtest, monthly_forecast, series_to_backtest)
 from tidyseries.plans.rollups import monthly_rollups
 
 SMALL_FOREST = ForestSettings(num_trees=5, max_depth=3, seed=42, partitions=2)
@@ -160,3 +162,33 @@ def test_monthly_forecast_covers_the_next_twelve_months(spark, facts, scratch):
     assert {tuple(r) for r in again.collect()} == {tuple(r) for r in rows}
     with pytest.raises(ValueError, match="empty"):
         monthly_forecast(facts.limit(0), f"{scratch}/none", SMALL_FOREST)
+
+
+def test_forecast_ranges_hold_nine_in_ten_tested_months(spark, facts, scratch):
+    found = forecast_intervals(facts, scratch, settings=SMALL_FOREST)
+    rows = found.rows.collect()
+    tested = forest_backtest(facts, f"{scratch}/backtest", SMALL_FOREST).predictions.collect()
+    ahead = monthly_forecast(facts, f"{scratch}/forecast", SMALL_FOREST).collect()
+    key = lambda r: (r["area"], r["year"], r["month"], r["prediction"])
+    assert {(*key(r), r["total"]) for r in rows} == {(*key(r), r["total"]) for r in tested} | {(*key(r), None) for r in ahead}
+    errors = sorted(abs(r["total"] - r["prediction"]) / r["prediction"] for r in tested)
+    width = errors[-(-9 * len(errors) // 10) - 1]
+    assert found.width == width
+    assert all(math.isclose(r["upper"], r["prediction"] * (1 + width)) for r in rows)
+    assert all(math.isclose(r["lower"], max(r["prediction"] * (1 - width), 0), abs_tol=1e-9) for r in rows)
+    assert 0 <= found.held <= 1
+    assert spark.read.parquet(f"{scratch}/calibration").first().asDict() == {"width": width, "held": found.held}
+
+
+def test_forecast_ranges_of_few_years(spark, facts, scratch):
+    assert forecast_intervals(facts.where("year > 2019"), scratch, settings=SMALL_FOREST).held is None
+    with pytest.raises(ValueError, match="no training rows"):
+        forecast_intervals(facts.limit(0), f"{scratch}/none", settings=SMALL_FOREST)
+
+
+def test_width_is_the_smallest_that_covers(spark):
+    for n in (1, 9, 10, 11, 20, 70, 101):
+        scored = spark.createDataFrame([(100.0 + i, 100.0) for i in range(n)], "total double, prediction double")
+        assert relative_width(scored, 0.9) == (-(-9 * n // 10) - 1) / 100.0
+    with pytest.raises(ValueError, match="predictions of 0"):
+        relative_width(spark.createDataFrame([(1.0, 0.0)], "total double, prediction double"), 0.9)

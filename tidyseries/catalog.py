@@ -17,6 +17,7 @@ from tidyseries.operators import backtest as B
 from tidyseries.operators import crosstab as C
 from tidyseries.operators import deliveries
 from tidyseries.operators import evaluate as E
+from tidyseries.operators import levels
 from tidyseries.operators import nowcast
 from tidyseries.operators import reports as R
 from tidyseries.operators import rollups as M
@@ -397,6 +398,14 @@ def monthly_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return PB.monthly_forecast(_facts(spark, data_dir), work_dir(spark, "monthly_forecast"))
 
 
+def forecast_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return PB.forecast_intervals(_facts(spark, data_dir), work_dir(spark, "forecast_intervals")).rows
+
+
+def level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return levels.level_shifts(materialize(B.monthly_series(_facts(spark, data_dir)), "monthly-series"))
+
+
 def _baseline_scored(spark: SparkSession, data_dir: str) -> DataFrame:
     return _baseline_of(_tagged(spark, data_dir))
 

@@ -60,10 +60,12 @@ def export_single_csv(df: DataFrame, out_dir: str, file_name: str, order: list[C
         raise RuntimeError(f"no CSV part file was written under {target}")
     jvm = spark.sparkContext._jvm
     final = jvm.org.apache.hadoop.fs.Path(f"{out_dir}/{file_name}")
-    if fs.exists(final):
-        fs.delete(final, False)
-    if not fs.rename(parts[0], final):
-        raise RuntimeError(f"could not move the export to {out_dir}/{file_name}")
+    # An earlier export of that name is replaced in one step, so that readers always find one.
+    rename = jvm.org.apache.hadoop.fs.Options.Rename
+    how = spark.sparkContext._gateway.new_array(rename, 1)
+    how[0] = rename.OVERWRITE
+    jvm.org.apache.hadoop.fs.FileContext.getFileContext(
+        fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration()).rename(parts[0], final, how)
     if fs.getUri().getScheme() == "file":
         # The local file system keeps a hidden checksum next to each file that Spark writes.
         fs.getRawFileSystem().delete(fs.getChecksumFile(final), False)
