@@ -40,7 +40,7 @@ def test_pages_come_back_whole(spark, scratch):
 
 def test_small_payloads_and_no_pages(spark, scratch):
     pages = spark.createDataFrame([(1, "u", "ab"), (2, "u", "ab"), (None, "u", "x")], "page_id long, url string, html string")
-    for frame, want in ((pages, {1: "response", 2: "response"}), (pages.limit(0), {})):
+    for frame, want in ((pages, {1: "response", 2: "response", None: "response"}), (pages.limit(0), {})):
         folder = os.path.join(scratch, f"w{len(want)}")
         write_archives(frame, folder, "2024-01-01T00:00:00Z", least_bytes=3).write.parquet(folder + "-list")
         archives = spark.read.parquet(folder + "-list")
@@ -55,3 +55,19 @@ def test_each_payload_of_a_repeated_page_is_written(spark, scratch):
     records = read_archives(spark.read.parquet(folder + "-list"), folder).collect()
     assert sorted((r.page_id, r.refers_to or 0, r.payload or b"") for r in records) == [
         (1, 0, b"only here"), (1, 2, b""), (2, 0, b"shared")]
+
+
+def test_pages_without_an_id_are_written(spark, scratch):
+    pages = spark.createDataFrame([(None, "u", "alone"), (None, "v", "alone"), (None, "u", "shared"), (4, "u", "shared")],
+                                  "page_id long, url string, html string")
+    folder = os.path.join(scratch, "unnamed")
+    write_archives(pages, folder, "2024-01-01T00:00:00Z").write.parquet(folder + "-list")
+    records = read_archives(spark.read.parquet(folder + "-list"), folder).collect()
+    assert sorted((r.page_id or 0, r.url, r.refers_to or 0, r.payload or b"") for r in records) == [
+        (0, "u", 0, b"alone"), (0, "u", 4, b""), (0, "v", 0, b"alone"), (4, "u", 0, b"shared")]
+
+
+def test_a_repeated_attempt_leaves_listed_archives_alone(spark, scratch):
+    archives = write_archives(spark.createDataFrame([(1, "u", "x")], "page_id long, url string, html string"), scratch, "2024-01-01T00:00:00Z")
+    first, second = archives.first(), archives.first()
+    assert first.path != second.path and os.path.getsize(first.path) == first.bytes

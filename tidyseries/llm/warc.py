@@ -48,19 +48,21 @@ def payload_digest(html: str) -> Column:
 
 
 def revisits(pages: DataFrame, least_bytes: int) -> DataFrame:
-    """``(page_id, digest, refers_to)`` of all payloads of pages that a page with a larger id has too."""
+    """``(page_id, digest, refers_to)`` of all payloads of pages that a page with a larger id has too; no id is below all others."""
     known = pages.select("page_id", payload_digest("html").alias("digest"),
                          F.coalesce(F.octet_length("html"), F.lit(0)).alias("size")).where(F.col("size") >= least_bytes)
     full = known.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("pages")).where("pages > 1")
-    return known.join(full, "digest").where("page_id < refers_to").select("page_id", "digest", "refers_to").distinct()
+    return (known.join(full, "digest").where("refers_to > page_id or (page_id is null and refers_to is not null)")
+            .select("page_id", "digest", "refers_to").distinct())
 
 
-def _record(page_id: int, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
+def _record(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     block = http if refers_to is not None else http + payload
     digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
+    name = f"urn:uuid:{uuid.uuid4()}" if page_id is None else f"urn:page:{page_id}"
     head = ["WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}",
-            f"WARC-Record-ID: <urn:page:{page_id}>", f"WARC-Date: {date}", f"WARC-Payload-Digest: sha1:{digest}",
+            f"WARC-Record-ID: <{name}>", f"WARC-Date: {date}", f"WARC-Payload-Digest: sha1:{digest}",
             "Content-Type: application/http; msgtype=response", f"Content-Length: {len(block)}"]
     if url is not None:
         head.append("WARC-Target-URI: " + quote(url, safe="%:/?#[]@!$&'()*+,;=~"))
@@ -100,9 +102,11 @@ def _writer(folder: str, date: str):
 
         store, root = fs.FileSystem.from_uri(folder)
         held, size, number = [], 0, 0
+        task = TaskContext.get()
 
         def flush():
-            name = f"{root}/pages-{TaskContext.get().partitionId():06d}-{number:05d}.warc.zst"
+            # Another attempt of this task may hold other pages, so each has names of its own.
+            name = f"{root}/pages-{task.partitionId():06d}-{task.taskAttemptId()}-{number:05d}.warc.zst"
             part, written = f"{name}.{uuid.uuid4().hex}.part", 0
             with store.open_output_stream(part, compression=None) as out:
                 for data in archive_bytes(held):
@@ -130,18 +134,18 @@ def write_archives(pages: DataFrame, folder: str, date: str, least_bytes: int =
     Run it once and store the list ``(path, records, bytes)``: it names the
     archives that count.  Of pages with equal payloads of at least
     ``least_bytes``, the one with the largest page_id is the response.  Null html
-    is an empty payload; pages without an id are left out, as no record can name
-    them; rows that repeat a page_id are all written.
+    is an empty payload; a page without an id gets a random record name, and refers
+    to any page with an id and the same payload; rows that repeat a page_id are all written.
     """
     spark = pages.sparkSession
     folder = qualified(spark, folder)
     target = spark._jvm.org.apache.hadoop.fs.Path(folder)
     target.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(target)
-    pages = pages.select("page_id", "url", "html").where("page_id is not null")
-    # A page_id can come with several payloads, each a revisit or not.
-    return (pages.withColumn("digest", payload_digest("html"))
-            .join(revisits(pages, least_bytes), ["page_id", "digest"], "left").select("page_id", "url", "html", "refers_to")
-            .mapInArrow(_writer(folder, date), ARCHIVES))
+    pages = pages.select("page_id", "url", "html")
+    # A page_id can be null or come with several payloads, each a revisit or not.
+    other = revisits(pages, least_bytes).select(F.col("page_id").alias("_id"), F.col("digest").alias("_digest"), "refers_to")
+    return (pages.join(other, F.col("page_id").eqNullSafe(F.col("_id")) & (payload_digest("html") == F.col("_digest")), "left")
+            .select("page_id", "url", "html", "refers_to").mapInArrow(_writer(folder, date), ARCHIVES))
 
 
 def parsed_record(data: bytes) -> dict:
@@ -150,7 +154,7 @@ def parsed_record(data: bytes) -> dict:
     fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
     http, _, payload = rest[:int(fields["Content-Length"])].partition(b"\r\n\r\n")
     lengths = [line for line in http.decode().split("\r\n") if line.startswith("Content-Length: ")]
-    page = lambda name: int(fields[name].removeprefix("<urn:page:").removesuffix(">")) if name in fields else None
+    page = lambda name: int(fields[name][10:-1]) if fields.get(name, "").startswith("<urn:page:") else None
     digest = fields["WARC-Payload-Digest"].removeprefix("sha1:")
     revisit = fields["WARC-Type"] == "revisit"
     if not revisit and base64.b32encode(hashlib.sha1(payload).digest()).decode() != digest:
