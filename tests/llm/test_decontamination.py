@@ -5,6 +5,7 @@ from collections import Counter
 
 import numpy as np
 
+from tidyseries.llm import decontamination
 from tidyseries.llm.decontamination import RADIUS, Items, find_benchmark_passages, without_benchmark_passages
 
 
@@ -44,6 +45,20 @@ def test_every_similar_window_is_found(spark):
     assert find_benchmark_passages(docs.limit(0), benchmark).count() == 0
 
 
+def test_blocks_of_items_and_windows_change_nothing(spark, monkeypatch):
+    rng = random.Random(9)
+    items = [(i, " ".join("w%d" % rng.randrange(300) for _ in range(rng.randrange(5, 30)))) for i in range(40)]
+    rows = [(i, " ".join(items[(i + j) % 40][1] for j in range(i % 9))) for i in range(60)]
+    docs, benchmark = spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    whole = sorted(find_benchmark_passages(docs, benchmark).collect())
+    monkeypatch.setattr(decontamination, "MAX_ITEMS", 7)
+    assert sorted(find_benchmark_passages(docs, benchmark).collect()) == whole and len(whole) > 200
+    words = np.arange(5000, dtype=np.uint64)
+    prints = decontamination.fingerprints(words, 30)
+    monkeypatch.setattr(decontamination, "WINDOWS", 64)
+    assert len(prints) == 4971 and (decontamination.fingerprints(words, 30) == prints).all()
+
+
 def test_items_that_share_a_text_are_all_found(spark):
     words = ["w%d" % i for i in range(100)]
     benchmark = spark.createDataFrame([(i, " ".join(words)) for i in range(20)], "item_id long, text string")

@@ -8,14 +8,14 @@ the exact similarity of their 5-word shingles decides.  A document shorter than
 an item is a single window, and compared with it directly.
 
 Only windows that hold a shingle of some item are fingerprinted; any other has
-a similarity of 0.  Documents stay where they are; items go to them in blocks
-of a fixed size, and a larger benchmark takes more passes.
+a similarity of 0.  One scan of the corpus sets aside the documents with such a
+shingle, by a bitmap of bounded size.  Items go to these in blocks of a fixed size,
+one after the other, so that a larger benchmark takes no more scans of the corpus.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from functools import reduce
 from itertools import combinations
 
 import numpy as np
@@ -23,7 +23,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidyseries.llm.key_filter import key_bitmap, may_contain
 from tidyseries.llm.word_hashes import mixed, shingle_hashes, word_hashes
+from tidyseries.session import WorkTables, materialize
 
 WIDTH = 5
 SIMILARITY = 0.8
@@ -32,6 +34,10 @@ RADIUS = 15
 MAX_ITEMS = 2000
 MAX_WORDS = 1_000_000
 ROWS = 1000
+#: Windows fingerprinted at a time, each taking some 500 bytes.
+WINDOWS = 1 << 16
+
+PASSAGES = "doc_id long, item_id long, similarity double, first_word long"
 
 #: All 16-bit values with at most RADIUS // 4 bits set.
 NEAR = np.array([sum(1 << b for b in bits) for n in range(RADIUS // 4 + 1) for bits in combinations(range(16), n)], np.int64)
@@ -45,8 +51,12 @@ def _votes(words: np.ndarray) -> np.ndarray:
 
 def fingerprints(words: np.ndarray, length: int) -> np.ndarray:
     """SimHash of every window of ``length`` words."""
-    total = np.vstack([np.zeros((1, 64), np.int32), np.cumsum(_votes(words), axis=0, dtype=np.int32)])
-    return ((total[length:] - total[:-length]) > 0) @ (np.uint64(1) << BITS)
+    found = [np.zeros(0, np.uint64)]
+    for start in range(0, len(words) - length + 1, WINDOWS):
+        votes = _votes(words[start:start + WINDOWS + length - 1])
+        total = np.vstack([np.zeros((1, 64), np.int32), np.cumsum(votes, axis=0, dtype=np.int32)])
+        found.append(((total[length:] - total[:-length]) > 0) @ (np.uint64(1) << BITS))
+    return np.concatenate(found)
 
 
 class Items:
@@ -61,7 +71,10 @@ class Items:
         self.shingles = [Counter(shingles[at[i]:at[i + 1]].tolist()) for i in full]
         self.sizes = np.diff(at)[full]
         self.prints = np.array([fingerprints(words[rows[i]:rows[i + 1]], rows[i + 1] - rows[i])[0] for i in full], np.uint64)
-        self.known = np.unique(shingles)
+        self.known, place = np.unique(shingles, return_inverse=True)
+        # How long the items are that hold each known shingle.
+        holders = np.unique(place << 32 | np.repeat(np.diff(rows), np.diff(at)))
+        self.held_by, self.held_from = holders & 0xFFFFFFFF, np.searchsorted(holders >> 32, np.arange(len(self.known) + 1))
         self.blocks = []
         for block in range(4):
             part = ((self.prints >> np.uint64(16 * block)) & np.uint64(0xFFFF)).astype(np.int64)
@@ -98,8 +111,9 @@ class Items:
                 if likeness >= SIMILARITY:
                     best[item] = likeness, 0
         for group in np.split(hits, np.flatnonzero(np.diff(hits) > longest) + 1):
-            present = set(shingles[group].tolist())
-            lengths = {int(self.lengths[i]) for i, own in enumerate(self.shingles) if not present.isdisjoint(own)}
+            lengths = set()
+            for known in np.unique(at[group]).tolist():
+                lengths.update(self.held_by[self.held_from[known]:self.held_from[known + 1]].tolist())
             for length in sorted(n for n in lengths if n <= len(words)):
                 first = max(0, int(group[0]) - length + 1)
                 prints = fingerprints(words[first:int(group[-1]) + length + WIDTH], length)
@@ -147,6 +161,24 @@ def _item_blocks(benchmark: DataFrame):
         yield Items(ids, texts)
 
 
+def _shingles(batches):
+    for batch in batches:
+        shingles, _ = shingle_hashes(*word_hashes(batch.column(0)), WIDTH)
+        yield pa.RecordBatch.from_arrays([pa.array(shingles.view(np.int64))], names=["shingle"])
+
+
+def _with_shingle_of(bitmap):
+    """Keeps the rows whose text holds a shingle of the bitmap, and a few others."""
+    def keep(batches):
+        for batch in batches:
+            for start in range(0, batch.num_rows, ROWS):
+                part = batch.slice(start, ROWS)
+                shingles, at = shingle_hashes(*word_hashes(part.column("text")), WIDTH)
+                held = np.concatenate([[0], np.cumsum(may_contain(bitmap.value, shingles.view(np.int64)))])
+                yield part.filter(pa.array(np.diff(held[at]) > 0))
+    return keep
+
+
 def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``(doc_id, item_id, similarity, first_word)`` of every item that a document holds, at its best window.
 
@@ -156,12 +188,18 @@ def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame) -> DataF
     match nothing.  Rows that repeat a doc_id are searched each; equal results
     are given once.
     """
-    spark = documents.sparkSession
+    share = documents.sparkSession.sparkContext.broadcast
     docs = documents.select(F.col("doc_id").cast("long"), "text")
-    schema = "doc_id long, item_id long, similarity double, first_word long"
-    passes = [docs.mapInArrow(_finder(spark.sparkContext.broadcast(items)), schema)
-              for items in _item_blocks(benchmark) if len(items.ids)]
-    return reduce(DataFrame.union, passes).distinct() if passes else spark.createDataFrame([], schema)
+    with WorkTables(documents.sparkSession, "benchmark-passages") as tables:
+        shingles = tables.store(benchmark.select("text").mapInArrow(_shingles, "shingle long").distinct(), "shingles")
+        near = tables.store(docs.mapInArrow(_with_shingle_of(share(key_bitmap(shingles))), docs.schema), "near")
+        found = documents.sparkSession.createDataFrame([], PASSAGES)
+        for number, items in enumerate(_item_blocks(benchmark)):
+            if len(items.ids):
+                shared = share(items)
+                found = found.union(tables.store(near.mapInArrow(_finder(shared), PASSAGES), f"passages-{number}"))
+                shared.unpersist()
+        return materialize(found.distinct(), "benchmark-passages")
 
 
 def _without(items):
