@@ -37,6 +37,9 @@ ROWS = 1000
 #: Windows fingerprinted at a time, each taking some 500 bytes.
 WINDOWS = 1 << 16
 
+#: The bitmap of all items' shingles: texts have hundreds of shingles, and hardly any may pass by chance.
+BITMAP = {"bits_a_key": 64, "places": 6}
+
 PASSAGES = "doc_id long, item_id long, similarity double, first_word long"
 
 #: All 16-bit values with at most RADIUS // 4 bits set.
@@ -174,7 +177,7 @@ def _with_shingle_of(bitmap):
             for start in range(0, batch.num_rows, ROWS):
                 part = batch.slice(start, ROWS)
                 shingles, at = shingle_hashes(*word_hashes(part.column("text")), WIDTH)
-                held = np.concatenate([[0], np.cumsum(may_contain(bitmap.value, shingles.view(np.int64)))])
+                held = np.concatenate([[0], np.cumsum(may_contain(bitmap.value, shingles.view(np.int64), BITMAP["places"]))])
                 yield part.filter(pa.array(np.diff(held[at]) > 0))
     return keep
 
@@ -192,7 +195,7 @@ def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame) -> DataF
     docs = documents.select(F.col("doc_id").cast("long"), "text")
     with WorkTables(documents.sparkSession, "benchmark-passages") as tables:
         shingles = tables.store(benchmark.select("text").mapInArrow(_shingles, "shingle long").distinct(), "shingles")
-        near = tables.store(docs.mapInArrow(_with_shingle_of(share(key_bitmap(shingles))), docs.schema), "near")
+        near = tables.store(docs.mapInArrow(_with_shingle_of(share(key_bitmap(shingles, **BITMAP))), docs.schema), "near")
         found = documents.sparkSession.createDataFrame([], PASSAGES)
         for number, items in enumerate(_item_blocks(benchmark)):
             if len(items.ids):
