@@ -84,3 +84,14 @@ def test_blocks_find_all_fingerprints_within_the_radius():
             flipped ^= 1 << bit
         assert items.within_radius(flipped) == [j for j in range(200) if (int(items.prints[j]) ^ flipped).bit_count() <= RADIUS]
         assert i in items.within_radius(flipped)
+
+
+def test_clean_documents_are_kept_with_many_blocks(spark, monkeypatch):
+    rng = random.Random(3)
+    items = [(i, " ".join("w%d" % rng.randrange(500) for _ in range(rng.randrange(5, 40)))) for i in range(50)]
+    rows = [(i, f"start {i} " + (items[i % 50][1] if i % 3 else "w1 w2")) for i in range(300)]
+    docs, benchmark = spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    monkeypatch.setattr(decontamination, "MAX_ITEMS", 4)
+    clean = without_benchmark_passages(docs, benchmark)
+    assert sorted(r.doc_id for r in clean.collect()) == list(range(0, 300, 3))
+    assert clean.schema == docs.schema

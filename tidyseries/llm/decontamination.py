@@ -8,14 +8,17 @@ the exact similarity of their 5-word shingles decides.  A document shorter than
 an item is a single window, and compared with it directly.
 
 Only windows that hold a shingle of some item are fingerprinted; any other has
-a similarity of 0.  One scan of the corpus sets aside the documents with such a
-shingle, by a bitmap of bounded size.  Items go to these in blocks of a fixed size,
-one after the other, so that a larger benchmark takes no more scans of the corpus.
+a similarity of 0.  A bitmap of bounded size tells which documents have such a
+shingle.  Tasks build the lookup tables of the items in blocks of bounded size and
+store them in the shared folder; the tasks that read the corpus load one block after
+the other, so that one scan serves a benchmark of any size.
 """
 
 from __future__ import annotations
 
+import pickle
 from collections import Counter
+from functools import lru_cache
 from itertools import combinations
 
 import numpy as np
@@ -24,16 +27,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidyseries.llm.key_filter import key_bitmap, may_contain
+from tidyseries.llm.running_totals import running_totals
+from tidyseries.llm.warc import qualified
 from tidyseries.llm.word_hashes import mixed, shingle_hashes, word_hashes
-from tidyseries.session import WorkTables, materialize
+from tidyseries.session import WorkTables, materialize, work_dir
 
 WIDTH = 5
 SIMILARITY = 0.8
 RADIUS = 15
-#: Items and words of items in one pass over the documents.
+#: Items in one block, and bytes of their texts.
 MAX_ITEMS = 2000
-MAX_WORDS = 1_000_000
+MAX_BYTES = 6_000_000
+#: Rows hashed at a time, and bytes of rows that go through the blocks of items together.
 ROWS = 1000
+HELD_BYTES = 1 << 25
 #: Windows fingerprinted at a time, each taking some 500 bytes.
 WINDOWS = 1 << 16
 
@@ -131,37 +138,10 @@ class Items:
         return best
 
 
-def _finder(items):
-    def find(batches):
-        own = items.value
-        for batch in batches:
-            out = []
-            for start in range(0, batch.num_rows, ROWS):
-                part = batch.slice(start, ROWS)
-                words, rows = word_hashes(part.column("text"))
-                shingles, at = shingle_hashes(words, rows, WIDTH)
-                place = np.minimum(np.searchsorted(own.known, shingles), len(own.known) - 1)
-                hit = np.flatnonzero(own.known[place] == shingles)
-                for i in np.unique(np.searchsorted(at, hit, side="right") - 1).tolist():
-                    found = own.matches(words[rows[i]:rows[i + 1]], shingles[at[i]:at[i + 1]])
-                    out += [(part.column("doc_id")[i].as_py(), own.ids[item], *match) for item, match in found.items()]
-            columns = list(zip(*out)) or [()] * 4
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (
-                pa.int64(), pa.int64(), pa.float64(), pa.int64()))], names=["doc_id", "item_id", "similarity", "first_word"])
-    return find
-
-
-def _item_blocks(benchmark: DataFrame):
-    ids, texts, words = [], [], 0
-    for row in benchmark.select("item_id", "text").where("text is not null").distinct().toLocalIterator():
-        if texts and (len(texts) == MAX_ITEMS or words > MAX_WORDS):
-            yield Items(ids, texts)
-            ids, texts, words = [], [], 0
-        ids.append(row.item_id)
-        texts.append(row.text)
-        words += len(row.text.split())
-    if texts:
-        yield Items(ids, texts)
+def _block_of_items(rows: pa.Table) -> pa.Table:
+    items = Items(rows["item_id"].to_pylist(), rows["text"].to_pylist())
+    # Items without words match nothing.
+    return pa.table({"items": pa.array([pickle.dumps(items)] if items.ids else [], pa.binary())})
 
 
 def _shingles(batches):
@@ -170,16 +150,89 @@ def _shingles(batches):
         yield pa.RecordBatch.from_arrays([pa.array(shingles.view(np.int64))], names=["shingle"])
 
 
-def _with_shingle_of(bitmap):
-    """Keeps the rows whose text holds a shingle of the bitmap, and a few others."""
-    def keep(batches):
-        for batch in batches:
-            for start in range(0, batch.num_rows, ROWS):
-                part = batch.slice(start, ROWS)
-                shingles, at = shingle_hashes(*word_hashes(part.column("text")), WIDTH)
-                held = np.concatenate([[0], np.cumsum(may_contain(bitmap.value, shingles.view(np.int64), BITMAP["places"]))])
-                yield part.filter(pa.array(np.diff(held[at]) > 0))
-    return keep
+def _store_items(benchmark: DataFrame, folder: str) -> np.ndarray:
+    """Stores the benchmark's items in ``folder``, one row per block; returns the bitmap of all their shingles."""
+    items = benchmark.select(F.col("item_id").cast("long"), "text").where("text is not null").distinct()
+    # Each item counts for so many bytes more that the bytes bound the number of items too.
+    size = F.octet_length("text") + F.lit(-(-MAX_BYTES // MAX_ITEMS))
+    with WorkTables(benchmark.sparkSession, "benchmark-items") as tables:
+        placed = running_totals(items.withColumn("size", size), ["item_id", "text"], {"before": "size"}, tables)
+        (placed.select("item_id", "text", F.floor(F.col("before") / MAX_BYTES).alias("block"))
+         .groupBy("block").applyInArrow(_block_of_items, "items binary").write.parquet(folder))
+        shingles = tables.store(items.select("text").mapInArrow(_shingles, "shingle long").distinct(), "shingles")
+        return key_bitmap(shingles, **BITMAP)
+
+
+@lru_cache(1)
+def _load_items(folder: str, path: str, number: int) -> Items:
+    """One block of a file; a benchmark of a single block stays loaded from task to task."""
+    from pyarrow import fs, parquet
+
+    store, _ = fs.FileSystem.from_uri(folder)
+    with store.open_input_file(path) as file:
+        for at, batch in enumerate(parquet.ParquetFile(file).iter_batches(1)):
+            if at == number:
+                return pickle.loads(batch.column(0)[0].as_buffer())
+    raise ValueError(f"{path} has no block {number}")
+
+
+def _blocks(folder: str) -> list[tuple[str, int]]:
+    """The stored blocks, as files and places in them."""
+    from pyarrow import fs, parquet
+
+    store, root = fs.FileSystem.from_uri(folder)
+    found = []
+    for path in sorted(f.path for f in store.get_file_info(fs.FileSelector(root)) if f.base_name.startswith("part-")):
+        with store.open_input_file(path) as file:
+            found += [(path, number) for number in range(parquet.ParquetFile(file).metadata.num_rows)]
+    return found
+
+
+def _sorted_out(batches, bitmap: np.ndarray):
+    """All rows of the batches, as ``(may hold an item, rows)``; those that may are held back to come together."""
+    held, size = [], 0
+    for batch in batches:
+        for start in range(0, batch.num_rows, ROWS):
+            part = batch.slice(start, ROWS)
+            shingles, at = shingle_hashes(*word_hashes(part.column("text")), WIDTH)
+            known = np.concatenate([[0], np.cumsum(may_contain(bitmap, shingles.view(np.int64), BITMAP["places"]))])
+            near = np.diff(known[at]) > 0
+            yield False, part.filter(pa.array(~near))
+            if near.any():
+                held.append(part.filter(pa.array(near)))
+                size += held[-1].nbytes
+            if size >= HELD_BYTES:
+                yield from ((True, rows) for rows in pa.Table.from_batches(held).combine_chunks().to_batches())
+                held, size = [], 0
+    if held:
+        yield from ((True, rows) for rows in pa.Table.from_batches(held).combine_chunks().to_batches())
+
+
+def _held_items(texts: pa.Array, folder: str, blocks: list[tuple[str, int]]):
+    """``(row, item_id, similarity, first_word)`` of every item that the texts hold."""
+    for block in blocks:
+        own = _load_items(folder, *block)
+        for first in range(0, len(texts), ROWS):
+            words, rows = word_hashes(texts.slice(first, ROWS))
+            shingles, at = shingle_hashes(words, rows, WIDTH)
+            place = np.minimum(np.searchsorted(own.known, shingles), len(own.known) - 1)
+            hit = np.flatnonzero(own.known[place] == shingles)
+            for i in np.unique(np.searchsorted(at, hit, side="right") - 1).tolist():
+                for item, match in own.matches(words[rows[i]:rows[i + 1]], shingles[at[i]:at[i + 1]]).items():
+                    yield first + i, own.ids[item], *match
+
+
+def _finder(bitmap, folder: str):
+    def find(batches):
+        blocks = _blocks(folder)
+        for near, part in _sorted_out(batches, bitmap.value):
+            if near:
+                rows, *columns = list(zip(*_held_items(part.column("text"), folder, blocks))) or [()] * 4
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("doc_id").take(pa.array(rows, pa.int64())),
+                     *[pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.float64(), pa.int64()))]],
+                    names=["doc_id", "item_id", "similarity", "first_word"])
+    return find
 
 
 def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -191,37 +244,32 @@ def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame) -> DataF
     match nothing.  Rows that repeat a doc_id are searched each; equal results
     are given once.
     """
-    share = documents.sparkSession.sparkContext.broadcast
-    docs = documents.select(F.col("doc_id").cast("long"), "text")
-    with WorkTables(documents.sparkSession, "benchmark-passages") as tables:
-        shingles = tables.store(benchmark.select("text").mapInArrow(_shingles, "shingle long").distinct(), "shingles")
-        near = tables.store(docs.mapInArrow(_with_shingle_of(share(key_bitmap(shingles, **BITMAP))), docs.schema), "near")
-        found = documents.sparkSession.createDataFrame([], PASSAGES)
-        for number, items in enumerate(_item_blocks(benchmark)):
-            if len(items.ids):
-                shared = share(items)
-                found = found.union(tables.store(near.mapInArrow(_finder(shared), PASSAGES), f"passages-{number}"))
-                shared.unpersist()
+    spark = documents.sparkSession
+    with WorkTables(spark, "benchmark-passages") as tables:
+        folder = qualified(spark, f"{tables.folder}/items")
+        bitmap = spark.sparkContext.broadcast(_store_items(benchmark, folder))
+        found = documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(_finder(bitmap, folder), PASSAGES)
         return materialize(found.distinct(), "benchmark-passages")
 
 
-def _without(items):
+def _without(bitmap, folder: str):
     def keep(batches):
-        own = items.value
-        for batch in batches:
-            for start in range(0, batch.num_rows, ROWS):
-                part = batch.slice(start, ROWS)
-                words, rows = word_hashes(part.column("text"))
-                shingles, at = shingle_hashes(words, rows, WIDTH)
-                yield part.filter(pa.array([not own.matches(words[rows[i]:rows[i + 1]], shingles[at[i]:at[i + 1]])
-                                            for i in range(part.num_rows)], pa.bool_()))
+        blocks = _blocks(folder)
+        for near, part in _sorted_out(batches, bitmap.value):
+            if near:
+                clean = np.ones(part.num_rows, bool)
+                clean[[row for row, *_ in _held_items(part.column("text"), folder, blocks)]] = False
+                part = part.filter(pa.array(clean))
+            yield part
     return keep
 
 
 def without_benchmark_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of ``documents`` that hold no benchmark item; each is judged by its own text, whatever its doc_id."""
-    share = documents.sparkSession.sparkContext.broadcast
-    for items in _item_blocks(benchmark):
-        if len(items.ids):
-            documents = documents.mapInArrow(_without(share(items)), documents.schema)
-    return documents
+    """The rows of ``documents`` that hold no benchmark item; each is judged by its own text, whatever its doc_id.
+
+    The result is computed when it is read, from item tables that stay in the checkpoint folder.
+    """
+    spark = documents.sparkSession
+    folder = qualified(spark, work_dir(spark, "benchmark-items"))
+    bitmap = spark.sparkContext.broadcast(_store_items(benchmark, folder))
+    return documents.mapInArrow(_without(bitmap, folder), documents.schema)
