@@ -2,9 +2,11 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
-from tidyseries.sources.sinks import export_single_csv, read_exported_csv
+from tidyseries.sources.sinks import export_single_csv, move_parquet, read_exported_csv
+from tidyseries.sources.versions import VersionedWriter, read_latest
 
 TYPES = {"area": "string", "year": "int", "month": "string", "month_num": "int", "total": "bigint"}
 
@@ -37,3 +39,27 @@ def test_export_replace_leaves_only_the_file(spark, scratch):
         fh.write("old")
     export_single_csv(monthly(spark), scratch, "predictions.csv", order(), replace=True)
     assert os.listdir(scratch) == ["predictions.csv"]
+
+
+def test_readers_find_the_last_complete_version(spark, scratch):
+    table, path = VersionedWriter(f"{scratch}/table"), f"{scratch}/table"
+    with pytest.raises(FileNotFoundError):
+        read_latest(spark, path)
+    for n in range(4):
+        opened = read_latest(spark, path) if n else None
+        table.publish(spark.range(n, n + 1))
+        assert [r.id for r in read_latest(spark, path).collect()] == [n]
+        assert opened is None or [r.id for r in opened.collect()] == [n - 1]
+    assert len(os.listdir(path)) == 2
+    # A write that was cut short leaves a folder without a mark.
+    os.makedirs(f"{path}/version-0000000009")
+    assert [r.id for r in read_latest(spark, path).collect()] == [3]
+    VersionedWriter(path).publish(spark.range(7, 8))
+    assert [r.id for r in read_latest(spark, path).collect()] == [7] and len(os.listdir(path)) == 4
+
+
+def test_moved_tables_replace_earlier_ones(spark, scratch):
+    for n in range(2):
+        spark.range(n, n + 3).write.parquet(f"{scratch}/written{n}")
+        move_parquet(spark, f"{scratch}/written{n}", f"{scratch}/table")
+        assert sorted(r.id for r in spark.read.parquet(f"{scratch}/table").collect()) == [n, n + 1, n + 2]

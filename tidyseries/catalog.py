@@ -19,6 +19,7 @@ from tidyseries.operators import deliveries
 from tidyseries.operators import evaluate as E
 from tidyseries.operators import levels
 from tidyseries.operators import nowcast
+from tidyseries.operators import reconcile
 from tidyseries.operators import reports as R
 from tidyseries.operators import rollups as M
 from tidyseries.operators import series as S
@@ -140,6 +141,11 @@ def crosstab_subtotal_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.crosstab_subtotal_check(_lines(spark, data_dir))
 
 
+def subtotal_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The counts of every export, scaled until they agree with the subtotals published beside them."""
+    return reconcile.subtotal_reconciliation(_dealt_lines(spark, data_dir))
+
+
 def crosstab_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.crosstab_quality_report(_dealt_lines(spark, data_dir))
 

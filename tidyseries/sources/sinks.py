@@ -27,10 +27,18 @@ def _fs(spark: SparkSession, path: str):
 
 
 def move_parquet(spark: SparkSession, written: str, path: str) -> None:
-    """Moves the files of a table that this run wrote to ``path``, replacing earlier output there."""
-    spark.read.parquet(written).limit(0).write.mode("overwrite").parquet(path)
+    """Moves a table that this run wrote to ``path``, replacing earlier output there.
+
+    A new table appears in one step.  Earlier output is emptied first, as Spark
+    does when it overwrites a table.
+    """
     fs, source = _fs(spark, written)
     _, target = _fs(spark, path)
+    if not fs.exists(target):
+        if not fs.rename(source, target):
+            raise RuntimeError(f"could not move {written} to {path}")
+        return
+    spark.read.parquet(written).limit(0).write.mode("overwrite").parquet(path)
     for part in [entry.getPath() for entry in fs.listStatus(source)]:
         if part.getName().startswith("part-") and not fs.rename(part, target):
             raise RuntimeError(f"could not move {part.getName()} to {path}")
