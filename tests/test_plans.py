@@ -74,3 +74,16 @@ def test_sample_is_a_top_k_not_a_full_sort(spark):
     rows = [("A", 2020, f"m{i}", i, 1.0, 2.0) for i in range(50)]
     df = spark.createDataFrame(rows, "area string, year int, month string, month_num int, total double, prediction double")
     assert "TakeOrderedAndProject" in plan(E.sample_predictions(df, n=10))
+
+
+def test_the_code_that_takes_cells_apart_is_short_enough_to_be_compiled(spark, capsys):
+    lines = spark.createDataFrame([(1, n, ",,a,b") for n in range(5)], "file_id long, line_no int, line string")
+    layouts = C.stored_layouts(lines)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        C.tidy_rows(lines, layouts).explain("codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    # The JVM never compiles a method of more than 8000 bytes.
+    assert sizes and max(sizes) < 8000

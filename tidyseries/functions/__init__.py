@@ -10,6 +10,7 @@ from tidyseries.functions.csv import csv_cell, csv_field, split_csv_record
 from tidyseries.functions.numbers import (
     is_decimal_number,
     parse_count,
+    parse_counts_in,
     parse_decimal_double,
     parse_truncated_int,
 )
@@ -28,6 +29,7 @@ __all__ = [
     "is_decimal_number",
     "month_number",
     "parse_count",
+    "parse_counts_in",
     "parse_decimal_double",
     "parse_truncated_int",
     "repair_year_spelling",

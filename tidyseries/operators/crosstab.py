@@ -33,7 +33,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidyseries.functions.csv import csv_cell, split_csv_record
-from tidyseries.functions.numbers import DECIMAL_PATTERN, parse_count
+from tidyseries.functions.numbers import DECIMAL_PATTERN, parse_count, parse_counts_in
 from tidyseries.functions.text import clean_key, is_blank_line, strip_unicode
 from tidyseries.session import materialize
 
@@ -170,7 +170,8 @@ def file_layouts(lines: DataFrame) -> DataFrame:
     ``years`` and ``months`` hold the file's distinct stripped labels;
     ``area_at``, ``year_at`` and ``month_at`` give, for every position
     ``2 <= pos < width``, the number of its label in them, from 1, or 0 for a
-    blank one.  ``complete`` flags the columns without a blank label.
+    blank one.  ``complete`` flags the columns without a blank label, and
+    ``year_numbers`` holds the ``int`` year of each label in ``years``, or NULL.
     """
     head = leading_records(lines, HEADER_RECORDS)
 
@@ -195,7 +196,7 @@ def file_layouts(lines: DataFrame) -> DataFrame:
                                                                   for k in kinds])
     complete = F.transform(F.arrays_zip("area_at", "year_at", "month_at"),
                            lambda c: (c["area_at"] > 0) & (c["year_at"] > 0) & (c["month_at"] > 0))
-    return numbered.withColumn("complete", complete)
+    return numbered.withColumns({"complete": complete, "year_numbers": F.transform("years", year_from_label)})
 
 
 def _numbers_in(distinct: str, labels: str) -> Column:
@@ -216,7 +217,8 @@ def stored_layouts(lines: DataFrame) -> DataFrame:
     return materialize(complete_layouts(lines), "layouts")
 
 
-LAYOUT_ARRAYS = ("areas", "years", "months", "area_at", "year_at", "month_at", "complete")
+LABEL_ARRAYS = ("areas", "years", "months", "area_at", "year_at", "month_at")
+LAYOUT_ARRAYS = (*LABEL_ARRAYS, "year_numbers", "complete")
 
 
 def _column_labels(index: str) -> list[Column]:
@@ -231,7 +233,7 @@ def layout_columns(layouts: DataFrame, complete_only: bool = True) -> DataFrame:
     """One row per file and value column: ``(file_id, pos, area, year_label, month)``."""
     # The outer form spares the filter for empty arrays that Spark puts before
     # a plain explode, which would compute the whole array once more.
-    each = layouts.select("file_id", *LAYOUT_ARRAYS[:-1], F.posexplode_outer("complete").alias("_i", "_complete"))
+    each = layouts.select("file_id", *LABEL_ARRAYS, F.posexplode_outer("complete").alias("_i", "_complete"))
     each = each.where("_complete" if complete_only else "_i IS NOT NULL")
     return each.select("file_id", *_column_labels("_i"))
 
@@ -250,19 +252,19 @@ def drop_incomplete_headers(lines: DataFrame) -> DataFrame:
 # Data records and value cells
 # ---------------------------------------------------------------------------
 
-def data_records(lines: DataFrame, layouts: DataFrame | None = None, *, numbered: bool = False,
+def data_records(lines: DataFrame, layouts: DataFrame | None = None, *extra: str, numbered: bool = False,
                  block_lines: int = DEFAULT_BLOCK_LINES) -> DataFrame:
     """Data records (record 4 onward) of complete files, joined with their layout.
 
     Columns: ``file_id``, ``line_no``, ``record_idx`` (only when
     ``numbered``), ``sex_cell`` and ``age_cell`` (raw cells 0 and 1, ``""``
     when missing), ``values`` (raw value cells, positions 2 to
-    ``width - 1``) and the arrays of the layout.  ``layouts`` should be a
-    stored table; without them they are stored here.
+    ``width - 1``) and the arrays of the layout, with its columns ``extra``.  ``layouts``
+    should be a stored table; without them they are stored here.
     """
     lay = stored_layouts(lines) if layouts is None else layouts
     # A layout meets its file's records once per block of lines, so that no task gets a whole large file.
-    lay = lay.select("file_id", "last_header_line", "width", *LAYOUT_ARRAYS,
+    lay = lay.select("file_id", "last_header_line", "width", *extra, *LAYOUT_ARRAYS,
                      F.explode_outer(F.sequence(F.lit(0), _block("last_line", block_lines))).alias("_block"))
     src = records(lines).select("file_id", "line_no", "line", _block("line_no", block_lines).alias("_block"),
                                 csv_cell("line", 0).alias("sex_cell"), csv_cell("line", 1).alias("age_cell"))
@@ -273,7 +275,13 @@ def data_records(lines: DataFrame, layouts: DataFrame | None = None, *, numbered
         keep.append(_record_idx().alias("record_idx"))
     return joined.select(
         *keep, "sex_cell", "age_cell",
-        value_texts(split_csv_record("line"), F.col("width")).alias("values"), *LAYOUT_ARRAYS)
+        value_texts(split_csv_record("line"), F.col("width")).alias("values"), *extra, *LAYOUT_ARRAYS)
+
+
+def _counted(data: DataFrame) -> DataFrame:
+    """Data records with the parsed ``counts`` of their value cells."""
+    # A column of its own: inside the explode, the layout would be copied for every cell.
+    return data.withColumn("counts", parse_counts_in("values"))
 
 
 def unpivot_cells(lines: DataFrame, block_lines: int = DEFAULT_BLOCK_LINES) -> DataFrame:
@@ -285,15 +293,20 @@ def unpivot_cells(lines: DataFrame, block_lines: int = DEFAULT_BLOCK_LINES) -> D
                         "sex_cell", "age_cell", "value")
 
 
+def _complete_cells(data: DataFrame, values: str, name: str, *extra: str) -> DataFrame:
+    """One row per element of ``values`` in a complete column, beside its index ``_i`` and the layout."""
+    cells = data.select(*extra, *LAYOUT_ARRAYS, F.posexplode_outer(values).alias("_i", name))
+    # Without the default, Spark would first test the flags for NULL, next to the header lines they come from.
+    return cells.where(F.coalesce(F.get(F.col("complete"), F.col("_i")), F.lit(False)))
+
+
 def labelled_cells(data: DataFrame, *extra: str) -> DataFrame:
     """One row per value cell of ``data`` in a complete column, with the column's labels.
 
     ``posexplode`` over the value array is code-generated; each cell then
     looks its labels up by index in the arrays of the file's layout.
     """
-    cells = data.select(*extra, *LAYOUT_ARRAYS, F.posexplode_outer("values").alias("_i", "value"))
-    # Without the default, Spark would first test the flags for NULL, next to the header lines they come from.
-    return cells.where(F.coalesce(F.get(F.col("complete"), F.col("_i")), F.lit(False))).select(*extra, *_column_labels("_i"), "value")
+    return _complete_cells(data, "values", "value", *extra).select(*extra, *_column_labels("_i"), "value")
 
 
 def attach_headers(lines: DataFrame, block_lines: int = DEFAULT_BLOCK_LINES) -> DataFrame:
@@ -333,9 +346,10 @@ def parse_counts(lines: DataFrame) -> DataFrame:
 
 def keep_positive(lines: DataFrame, block_lines: int = DEFAULT_BLOCK_LINES) -> DataFrame:
     """Value cells whose parsed count is above zero, with no header or key filtering."""
-    return (unpivot_cells(lines, block_lines)
-            .select("file_id", "record_idx", "pos", parse_count("value").alias("count"))
-            .where(F.col("count") > 0))
+    d = _counted(data_records(lines, numbered=True, block_lines=block_lines))
+    return (d.select("file_id", "record_idx", F.posexplode_outer("counts").alias("_i", "count"))
+            .where(F.col("count") > 0)
+            .select("file_id", "record_idx", (F.col("_i") + FIRST_VALUE_POS).cast("int").alias("pos"), "count"))
 
 
 def label_cell_texts(lines: DataFrame) -> DataFrame:
@@ -381,18 +395,28 @@ def year_from_label(label: Column | str) -> Column:
     return F.when(label.rlike(YEAR_LABEL_PATTERN), label.try_cast("int"))
 
 
+def kept_records(data: DataFrame) -> DataFrame:
+    """Records with non-empty ``sex`` and ``age_group`` keys, and the parsed ``counts`` of their value cells."""
+    return _counted(keyed_records(data).where(_has_keys()))
+
+
+def record_cells(kept: DataFrame, *extra: str) -> DataFrame:
+    """Cells of :func:`kept_records` at kept columns, with labels, ``int`` year and parsed count."""
+    keys = ("file_id", *extra, "sex", "age_group")
+    year = F.get(F.col("year_numbers"), F.get(F.col("year_at"), F.col("_i")) - 1).alias("year")
+    return _complete_cells(kept, "counts", "deaths", *keys).select(*keys, *_column_labels("_i"), year, "deaths")
+
+
 def kept_cells(data: DataFrame, *extra: str) -> DataFrame:
-    """Cells of kept records (non-empty keys) at kept columns, with labels and parsed count."""
-    d = keyed_records(data).where(_has_keys())
-    return labelled_cells(d, "file_id", *extra, "sex", "age_group").withColumn("deaths", parse_count("value"))
+    """Cells of kept records (non-empty keys) at kept columns, with labels, ``int`` year and parsed count."""
+    return record_cells(kept_records(data), *extra)
 
 
 def tidy_rows(lines: DataFrame, layouts: DataFrame | None = None) -> DataFrame:
     """Positive counts of the reshape, still carrying ``file_id`` and ``year_label``."""
     return (kept_cells(data_records(lines, layouts))
             .where(F.col("deaths") > 0)
-            .select("file_id", "sex", "age_group", "area", "year_label",
-                    year_from_label("year_label").alias("year"), "month", "deaths"))
+            .select("file_id", "sex", "age_group", "area", "year_label", "year", "month", "deaths"))
 
 
 TIDY_COLUMNS = ("sex", "age_group", "area", "year", "month", "deaths")
