@@ -477,6 +477,18 @@ def short_files(lines: DataFrame, layouts: DataFrame | None = None) -> DataFrame
             .where(F.col("records") < HEADER_RECORDS))
 
 
+#: Cells that are compared with others of their record or file are dealt out in so many to a task, which keeps them in memory.
+CELLS_PER_TASK = 1_000_000
+MAX_TASKS = 10_000
+
+
+def comparing_tasks(layouts: DataFrame) -> int:
+    """How many tasks the cells of the files in ``layouts`` are dealt out to."""
+    cells = layouts.agg(F.sum(F.col("width").cast("double") * (F.col("last_line") + 1))).first()[0] or 0
+    least = int(layouts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(least, min(MAX_TASKS, int(cells / CELLS_PER_TASK)))
+
+
 # ---------------------------------------------------------------------------
 # Diagnostics
 # ---------------------------------------------------------------------------
@@ -484,10 +496,14 @@ def short_files(lines: DataFrame, layouts: DataFrame | None = None) -> DataFrame
 def crosstab_subtotal_check(lines: DataFrame) -> DataFrame:
     """Published ``Total`` cells that differ from the sum of the same record's area cells.
 
-    One pass: each record's cells collapse per (year, month) into the sum of
-    the areas and the list of published totals, before the shuffle.
+    Whole records of the files with such a column are dealt out to tasks; their
+    cells collapse there per (year, month) into the sum of the areas and the
+    list of published totals.
     """
-    cells = kept_cells(data_records(lines, numbered=True), "record_idx")
+    layouts = stored_layouts(lines).where(F.array_contains("areas", SUBTOTAL_LABEL))
+    kept = kept_records(data_records(lines, layouts, numbered=True)).select(
+        "file_id", "record_idx", "sex", "age_group", "counts", *LAYOUT_ARRAYS)
+    cells = record_cells(kept.repartition(comparing_tasks(layouts), "file_id", "record_idx"), "record_idx")
     is_total = F.col("area") == SUBTOTAL_LABEL
     periods = cells.groupBy("file_id", "record_idx", "sex", "age_group", "year_label", "month").agg(
         F.coalesce(F.sum(F.when(~is_total, F.col("deaths"))), F.lit(0)).cast("bigint").alias("summed"),
