@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidyseries.operators import crosstab as C
-from tidyseries.plans.tidy import CELL, checked_layouts, checked_years, covered_cells
+from tidyseries.plans.tidy import CELL, check_years, checked_layouts, covered_cells
 from tidyseries.session import WorkTables, materialize
 
 
@@ -37,7 +37,7 @@ def counts_known_on(lines: DataFrame, export_files: DataFrame, dates: list[date]
     only small sums are carried on to later dates.
     """
     dates = sorted(set(dates))
-    history = Window.partitionBy("registration_year", *CELL).orderBy(F.col("published_at").asc_nulls_first(), "file_id")
+    history = Window.partitionBy("registration_year", *CELL).orderBy("publication")
     change = F.col("deaths") - F.lag("deaths", 1, 0).over(history)
     passed = F.filter(F.array(*[F.lit(_microseconds(day)) for day in dates]).cast("array<bigint>"),
                       lambda start: start <= F.unix_micros("published_at"))
@@ -69,8 +69,8 @@ def repeated_exports(lines: DataFrame, export_files: DataFrame) -> DataFrame:
     content = ["rows", *[f"{half}{seed}" for seed in (1, 2) for half in ("high", "low")]]
     with WorkTables(lines.sparkSession, "repeated-exports") as work:
         complete = checked_layouts(lines, work)
-        rows = checked_years(C.tidy_rows(lines, complete), complete, work)
-        files = work.store(rows.groupBy("file_id").agg(F.count("*").alias("rows"), F.sum("deaths").alias("deaths"), *sums(1), *sums(2)), "files")
+        check_years(lines, complete)
+        files = work.store(C.tidy_rows(lines, complete).groupBy("file_id").agg(F.count("*").alias("rows"), F.sum("deaths").alias("deaths"), *sums(1), *sums(2)), "files")
         # NULL, for files that export_files lacks, comes before every time.
         first = (files.join(export_files.select("file_id", "published_at"), "file_id", "left").groupBy(*content)
                  .agg(F.min(F.struct("published_at", "file_id"))["file_id"].alias("first_file_id"), F.count("*").alias("copies")))

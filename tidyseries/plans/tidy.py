@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidyseries.operators import crosstab as C
@@ -99,32 +99,52 @@ def checked_layouts(lines: DataFrame, work: WorkTables) -> DataFrame:
     return layouts.where(F.col("header_records") == C.HEADER_RECORDS)
 
 
-def checked_years(rows: DataFrame, complete: DataFrame, work: WorkTables) -> DataFrame:
-    """The rows, stored first if some column has a bad year label; raises when such a column has a count."""
-    if not _has_bad_year_columns(complete):
-        return rows
-    staged = work.store(rows, "rows")
-    _raise_for(_bad_years(staged), *BAD_YEARS)
-    return staged
+def check_years(lines: DataFrame, complete: DataFrame) -> None:
+    """Raises when a column with a bad year label has a count; reads only files with such a column."""
+    bad = C.bad_year_columns(complete).select("file_id").distinct()
+    if not bad.isEmpty():
+        _raise_for(_bad_years(C.tidy_rows(lines, complete.join(bad, "file_id", "left_semi"))), *BAD_YEARS)
 
 
 CELL = ("sex", "age_group", "area", "year", "month")
 
 
 def covered_cells(lines: DataFrame, export_files: DataFrame, work: WorkTables) -> DataFrame:
-    """What each export says of each cell that it covers: ``(file_id, registration_year, published_at, cell..., deaths)``.
+    """What each export says of each cell that it covers: ``(registration_year, cell..., publication, published_at, file_id, deaths)``.
 
     An export covers a cell (sex, age group, area, year, month) with a blank or
-    zero count too.  Fails as :func:`crosstab_to_tidy` does.
+    zero count too.  ``publication`` numbers the exports of a registration year
+    by time and ``file_id``; those without an entry in ``export_files`` come first.
+    Fails as :func:`crosstab_to_tidy` does.
+
+    Whole records are brought together by registration year, sex and age group.
+    All exports of a cell then lie in one task, so that cells, which take many
+    times the room of their records, are compared where they are taken apart.
     """
     complete = checked_layouts(lines, work)
-    cells = C.kept_cells(C.data_records(lines, complete)).withColumn("year", C.year_from_label("year_label"))
-    # Only a bad year label needs its text; with it, zeros stay apart from the checked counts.
-    per_file = cells.groupBy("file_id", *CELL, F.when(F.col("year").isNull(), F.col("year_label"))
-                             .alias("year_label")).agg(
-        F.sum(F.greatest("deaths", F.lit(0))).cast("bigint").alias("deaths"))
-    per_file = checked_years(per_file, complete, work).where(F.col("year").isNotNull())
-    return per_file.join(export_files.select("file_id", "registration_year", "published_at"), "file_id", "left")
+    check_years(lines, complete)
+    in_order = Window.partitionBy("registration_year").orderBy(F.col("published_at").asc_nulls_first(), "file_id")
+    files = (complete.select("file_id").join(export_files.select("file_id", "registration_year", "published_at"), "file_id", "left")
+             .withColumn("publication", F.row_number().over(in_order)))
+    dated = work.store(complete.join(files, "file_id"), "dated-layouts")
+    of_file = ("registration_year", "published_at", "publication")
+    kept = C.kept_records(C.data_records(lines, dated, *of_file)).select(
+        "file_id", *of_file, "sex", "age_group", "counts", *C.LAYOUT_ARRAYS)
+    cells = C.record_cells(kept.repartition(C.comparing_tasks(dated), "registration_year", "sex", "age_group"), *of_file)
+    return (cells.where(F.col("year").isNotNull()).groupBy("registration_year", *CELL, "publication", "published_at", "file_id")
+            .agg(F.sum(F.greatest("deaths", F.lit(0))).alias("deaths")))
+
+
+def _of_last(value: str) -> Column:
+    """The ``bigint`` value of the row with the largest ``publication``, of which there is one.
+
+    The halves of the value follow the number in two integers.  Spark finds the largest
+    integers of all cells by hashing, while for structs it would sort them.
+    """
+    number = F.shiftleft(F.col("publication").cast("bigint"), 32)
+    high = F.max(number.bitwiseOR(F.shiftrightunsigned(value, 32)))
+    low = F.max(number.bitwiseOR(F.col(value).bitwiseAND(0xFFFFFFFF)))
+    return F.shiftleft(high, 32).bitwiseOR(low.bitwiseAND(0xFFFFFFFF))
 
 
 def latest_release_counts(lines: DataFrame, export_files: DataFrame, out_path: str) -> DataFrame:
@@ -135,12 +155,10 @@ def latest_release_counts(lines: DataFrame, export_files: DataFrame, out_path: s
     :func:`crosstab_to_tidy` does; writes and returns the Parquet table.
     """
     with WorkTables(lines.sparkSession, "latest-release-counts") as work:
-        # Structs compare field by field, with NULL below every time.
         latest = covered_cells(lines, export_files, work).groupBy("registration_year", *CELL).agg(
-            F.max(F.struct("published_at", "file_id", "deaths")).alias("_last"))
-        write_parquet(latest.where("_last.deaths > 0").select(
-            F.col("registration_year").cast("int").alias("registration_year"), *CELL, "_last.deaths", "_last.file_id"),
-            out_path)
+            _of_last("deaths").alias("deaths"), _of_last("file_id").alias("file_id"))
+        write_parquet(latest.where("deaths > 0").select(
+            F.col("registration_year").cast("int").alias("registration_year"), *CELL, "deaths", "file_id"), out_path)
     return lines.sparkSession.read.parquet(out_path)
 
 

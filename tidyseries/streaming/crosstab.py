@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidyseries.operators import crosstab as C
-from tidyseries.plans.tidy import checked_layouts, checked_years
+from tidyseries.plans.tidy import check_years, checked_layouts
 from tidyseries.session import WorkTables, delete_folder, folder_names, path_kind
 from tidyseries.sources.sinks import write_parquet
 from tidyseries.streaming.common import read_stream, run_available
@@ -105,8 +105,8 @@ def streaming_crosstab_ingest(spark: SparkSession, source: str, manifests: DataF
                 .join(announced, "file_id").where("present >= line_count").select("file_id"), "complete")
             whole = present.join(complete, "file_id", "left_semi")
             layouts = checked_layouts(whole, work)
-            rows = checked_years(C.tidy_rows(whole, layouts), layouts, work)
-            write_parquet(rows.select("file_id", *C.TIDY_COLUMNS), f"{out}/tidy/batch_id={batch_id}")
+            check_years(whole, layouts)
+            write_parquet(C.tidy_rows(whole, layouts).select("file_id", *C.TIDY_COLUMNS), f"{out}/tidy/batch_id={batch_id}")
             folded = _staged(session, out, before - staged_batches(batch_id + 1)).join(done, "file_id", "left_anti")
             write_parquet(arrived.unionByName(folded).join(complete, "file_id", "left_anti"), f"{out}/staged/{batch_id}")
             written.add(batch_id)
@@ -132,5 +132,5 @@ def _settled_layouts(waiting: DataFrame, work: WorkTables) -> DataFrame:
 def _reshape_unfinished(waiting: DataFrame, out: str, closing: bool) -> None:
     with WorkTables(waiting.sparkSession, "crosstab-unfinished") as work:
         layouts = checked_layouts(waiting, work) if closing else _settled_layouts(waiting, work)
-        rows = checked_years(C.tidy_rows(waiting, layouts), layouts, work)
-        write_parquet(rows.select("file_id", *C.TIDY_COLUMNS), f"{out}/unfinished")
+        check_years(waiting, layouts)
+        write_parquet(C.tidy_rows(waiting, layouts).select("file_id", *C.TIDY_COLUMNS), f"{out}/unfinished")
