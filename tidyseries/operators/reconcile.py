@@ -6,8 +6,8 @@ one published subtotal after the other, over and over, until all of them hold
 (iterative proportional fitting): this changes the counts as little as the
 subtotals allow, and zeros stay zero.
 
-Subtotals of one month never bind another, so a group to fit is as small as the
-lists of areas, sexes and age groups, whatever the size of the delivery.
+Subtotals of one month never bind another.  The months of a file are fitted side
+by side, and a large file is split into groups of years.
 """
 
 from __future__ import annotations
@@ -23,13 +23,17 @@ LABELS = ("sex", "age_group", "area")
 #: Fitting ends when a round changes no count by more than this share of it, or after so many rounds.
 TOLERANCE = 1e-9
 ROUNDS = 500
+#: A file with more cells than this is fitted in several groups of years.
+CELLS_PER_GROUP = 2_000_000
 
 RECONCILED = "file_id long, year int, month string, sex string, age_group string, area string, deaths long, fitted double"
 
 
-def fit_to_subtotals(labels: list[np.ndarray], deaths: np.ndarray) -> np.ndarray:
+def fit_to_subtotals(labels: list[np.ndarray], deaths: np.ndarray, months: np.ndarray | None = None) -> np.ndarray:
     """The fitted count of each row; ``labels`` are its sex, age group and area.
 
+    ``months`` numbers the month of each row, if there are several.
+
     A row with a ``Total`` label is a subtotal and gets the sum of the fitted
     counts below it.  Subtotals of zero bind nothing: exports leave cells blank.
     Where subtotals contradict each other, the coarser one holds.
@@ -45,7 +49,7 @@ def fit_to_subtotals(labels: list[np.ndarray], deaths: np.ndarray) -> np.ndarray
     kinds = []
     for kind in sorted(set(pattern[~detail].tolist()), key=lambda kind: (kind.bit_count(), kind)):
         # Rows with equal labels, those aside that this kind of subtotal sums over, belong together.
-        group = np.zeros(len(deaths), np.int64)
+        group = np.zeros(len(deaths), np.int64) if months is None else months.astype(np.int64)
         for i, code in enumerate(codes):
             if not kind >> i & 1:
                 group = group * (code.max() + 1) + code
@@ -68,7 +72,9 @@ def fit_to_subtotals(labels: list[np.ndarray], deaths: np.ndarray) -> np.ndarray
 
 def _fit(cells: pa.Table) -> pa.Table:
     labels = [cells[name].to_numpy().astype(str) for name in LABELS]
-    return cells.append_column("fitted", pa.array(fit_to_subtotals(labels, cells["deaths"].to_numpy())))
+    years, months = (np.unique(column, return_inverse=True)[1] for column in (cells["year"].to_numpy(), cells["month"].to_numpy().astype(str)))
+    fitted = fit_to_subtotals(labels, cells["deaths"].to_numpy(), years * (months.max() + 1) + months)
+    return cells.drop_columns(["_years"]).append_column("fitted", pa.array(fitted))
 
 
 def subtotal_reconciliation(lines: DataFrame) -> DataFrame:
@@ -81,8 +87,14 @@ def subtotal_reconciliation(lines: DataFrame) -> DataFrame:
     counts once, since subtotals leave out such copies.  Columns without a usable year are
     left out.
     """
-    cells = (C.kept_cells(C.data_records(lines).withColumn("_record", F.xxhash64("values")), "_record")
-             .withColumn("year", C.year_from_label("year_label")).where("deaths > 0 AND year IS NOT NULL"))
-    once = cells.groupBy("file_id", "year", "month", *LABELS, "pos", "_record").agg(F.max("deaths").alias("deaths"))
-    counts = once.groupBy("file_id", "year", "month", *LABELS).agg(F.sum("deaths").cast("bigint").alias("deaths"))
-    return counts.groupBy("file_id", "year", "month").applyInArrow(_fit, RECONCILED)
+    layouts = C.stored_layouts(lines)
+    # Whole records are dealt out once, by file; a large file goes to several tasks, each of which takes some of its years.
+    groups = F.ceil(F.col("width").cast("double") * F.col("last_line") / CELLS_PER_GROUP).cast("int")
+    kept = C.kept_records(C.data_records(lines, layouts, "last_line", "width").withColumn("_record", F.xxhash64("values"))).select(
+        "file_id", "_record", "sex", "age_group", "counts", *C.LAYOUT_ARRAYS, groups.alias("_groups"),
+        F.explode(F.sequence(F.lit(0), F.greatest(groups, F.lit(1)) - 1)).alias("_years"))
+    cells = (C.record_cells(kept.repartition(C.comparing_tasks(layouts), "file_id", "_years"), "_record", "_groups", "_years")
+             .where("deaths > 0 AND year IS NOT NULL AND (_groups <= 1 OR pmod(year, _groups) = _years)"))
+    once = cells.groupBy("file_id", "_years", "year", "month", *LABELS, "pos", "_record").agg(F.max("deaths").alias("deaths"))
+    counts = once.groupBy("file_id", "_years", "year", "month", *LABELS).agg(F.sum("deaths").cast("bigint").alias("deaths"))
+    return counts.groupBy("file_id", "_years").applyInArrow(_fit, RECONCILED)
