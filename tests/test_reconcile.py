@@ -65,3 +65,13 @@ def test_every_positive_count_is_kept(spark, data_dir):
     assert rows.where("fitted is null or isnan(fitted) or fitted < 0").count() == 0
     grand = rows.where("sex = 'Total' and age_group = 'Total' and area = 'Total'").selectExpr("abs(fitted / deaths - 1) < 1e-6 AS met").collect()
     assert sum(r.met for r in grand) >= 0.9 * len(grand) > 0
+
+
+def test_months_fitted_together_equal_months_fitted_alone():
+    # Made-up counts: the first month settles at once, the second takes many rounds.
+    one = [("H", "1", "A", 2), ("H", "1", "B", 3), ("H", "1", "Total", 5)]
+    two = [("H", "1", "A", 1), ("H", "1", "B", 3), ("M", "1", "A", 9), ("M", "1", "B", 2), ("H", "1", "Total", 9), ("M", "1", "Total", 8),
+           ("Total", "1", "A", 7), ("Total", "1", "B", 10)]
+    *labels, deaths = map(np.array, zip(*one, *two))
+    together = fit_to_subtotals(labels, deaths, np.array([0] * len(one) + [1] * len(two)))
+    assert together.tolist() == [*fitted(one).values(), *fitted(two).values()]

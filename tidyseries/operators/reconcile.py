@@ -57,13 +57,18 @@ def fit_to_subtotals(labels: list[np.ndarray], deaths: np.ndarray, months: np.nd
         own = pattern == kind
         published = np.bincount(group[own], deaths[own], group.max() + 1)
         kinds.append((own, group, published))
+    months = np.zeros(len(deaths), np.int64) if months is None else months
+    open_months = np.ones(months.max(initial=0) + 1, bool)
     for _ in range(ROUNDS):
         before = fitted.copy()
         for _, group, published in kinds:
             summed = np.bincount(group[detail], fitted[detail], len(published))
             factor = np.divide(published, summed, out=np.ones(len(published)), where=(published > 0) & (summed > 0))
-            fitted[detail] *= factor[group[detail]]
-        if np.allclose(fitted, before, rtol=TOLERANCE, atol=0):
+            fitted[detail] *= np.where(open_months[months[detail]], factor[group[detail]], 1.0)
+        # A month is left as it is once it has settled, whatever the others of its file still need.
+        open_months[:] = False
+        open_months[months[~np.isclose(fitted, before, rtol=TOLERANCE, atol=0)]] = True
+        if not open_months.any():
             break
     for own, group, published in kinds:
         fitted[own] = np.bincount(group[detail], fitted[detail], len(published))[group[own]]
