@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from tests.conftest import data_root
 from tidyseries.operators import crosstab as C
 from tidyseries.plans.releases import counts_known_on, new_years_since, repeated_exports
-from tidyseries.plans.tidy import latest_release_counts
+from tidyseries.plans.tidy import covered_cells, latest_release_counts
+from tidyseries.session import WorkTables
 from tidyseries.sources.tables import read_table
 
 
@@ -57,3 +58,22 @@ def test_order_padding_and_spelling_make_no_copy_differ(spark):
     files = spark.createDataFrame([(0, None, 2001), (2, None, 2001)], "file_id long, published_at timestamp, registration_year int")
     found = repeated_exports(spark.createDataFrame(rows, "file_id long, line_no int, line string"), files).collect()
     assert sorted(map(tuple, found)) == [(0, 0, 2, 12), (1, 0, 2, 12), (2, 2, 1, 13)]
+
+
+def test_columns_published_again_for_the_same_records_are_not_compared(spark):
+    # Three exports made up for the test: the second repeats a column of the first, the third has fewer records.
+    head = [",,Title", ",,2001,2001", ",,Enero,Enero"]
+    one = [",,North,South", *head, "Hombre,1 a 4 años,5,6", "Mujer,1 a 4 años,7,8"]
+    two = [",,North,East", *head, "Mujer,1 a 4 años,0,2", "Hombre,1 a 4 años,1,3"]
+    three = [",,North,East", *head, "Mujer,1 a 4 años,9,9"]
+    lines = spark.createDataFrame([(i, n, line) for i, own in enumerate((one, two, three)) for n, line in enumerate(own)],
+                                  "file_id long, line_no int, line string")
+    files = spark.createDataFrame([(i, 2001) for i in range(3)], "file_id long, registration_year int").withColumn(
+        "published_at", F.timestamp_seconds(F.lit(1_000_000_000) + F.col("file_id")))
+    with WorkTables(spark, "covered") as work:
+        found = {(r.file_id, r.area, r.sex, r.deaths) for r in covered_cells(lines, files, work).collect()}
+    with WorkTables(spark, "covered-apart") as work:
+        apart = covered_cells(lines, files, work, F.col("file_id")).count()
+    assert found == {(0, "South", "Hombre", 6), (0, "South", "Mujer", 8), (1, "North", "Hombre", 1), (1, "North", "Mujer", 0),
+                     (1, "East", "Hombre", 3), (1, "East", "Mujer", 2), (2, "North", "Mujer", 9), (2, "East", "Mujer", 9)}
+    assert apart == 10

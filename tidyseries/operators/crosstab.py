@@ -477,6 +477,36 @@ def short_files(lines: DataFrame, layouts: DataFrame | None = None) -> DataFrame
             .where(F.col("records") < HEADER_RECORDS))
 
 
+def record_sets(lines: DataFrame, layouts: DataFrame) -> DataFrame:
+    """``(file_id, record_set)`` of files with kept records; equal if the files have the same sexes and age groups."""
+    keys = keyed_records(records(lines).select("file_id", "line_no", csv_cell("line", 0).alias("sex_cell"), csv_cell("line", 1).alias("age_cell"))
+                         .join(layouts.select("file_id", "last_header_line"), "file_id").where("line_no > last_header_line")).where(_has_keys())
+    return keys.groupBy("file_id").agg(
+        F.sha2(F.to_json(F.sort_array(F.collect_set(F.struct("sex", "age_group")))), 256).alias("record_set"))
+
+
+def only_current_columns(layouts: DataFrame, *period: str) -> DataFrame:
+    """Layouts without the columns that a later export of the same ``period`` publishes again for the same records.
+
+    ``layouts`` have the columns of ``period``, ``record_set`` and ``publication``.
+    The labels of the columns left are in the layout arrays; ``current`` flags
+    them among all value columns, for :func:`current_values`.
+    """
+    columns = layout_columns(layouts, complete_only=False).withColumn("year", year_from_label("year_label"))
+    columns = columns.join(layouts.select("file_id", "record_set", "publication", *period), "file_id")
+    latest = Window.partitionBy(*period, "record_set", "area", "year", "month").orderBy(F.desc("publication"))
+    usable = (F.col("area") != "") & F.col("year").isNotNull() & (F.col("month") != "")
+    flags = (columns.select("file_id", "pos", (usable & (F.rank().over(latest) == 1)).alias("current"))
+             .groupBy("file_id").agg(F.sort_array(F.collect_list(F.struct("pos", "current")))["current"].alias("current")))
+    kept = {name: F.filter(name, lambda _, i: F.get(F.col("current"), i)) for name in ("area_at", "year_at", "month_at", "complete")}
+    return layouts.join(flags.where(F.array_contains("current", True)), "file_id").withColumns(kept)
+
+
+def current_values(data: DataFrame) -> DataFrame:
+    """Data records with the value cells of their ``current`` columns only."""
+    return data.withColumn("values", F.filter("values", lambda _, i: F.get(F.col("current"), i)))
+
+
 #: Cells that are compared with others of their record or file are dealt out in so many to a task, which keeps them in memory.
 CELLS_PER_TASK = 1_000_000
 MAX_TASKS = 10_000

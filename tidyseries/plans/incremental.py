@@ -82,9 +82,9 @@ def incremental_rollups(lines: DataFrame, export_files: DataFrame, out_dir: str)
     out, so a stopped run can be repeated.
     """
     spark = lines.sparkSession
-    year = F.extract(F.lit("YEAR"), F.to_utc_timestamp("published_at", F.current_timezone()))
+    delivery_of = F.coalesce(F.extract(F.lit("YEAR"), F.to_utc_timestamp("published_at", F.current_timezone())), F.lit(0))
     with WorkTables(spark, "deliveries") as work:
-        cells = covered_cells(lines, export_files, work).withColumn("delivery", F.coalesce(year, F.lit(0)))
+        cells = covered_cells(lines, export_files, work, delivery_of).withColumn("delivery", delivery_of)
         # Rows of a delivery lie together, so that reading one skips the files of the others.
         cells = work.store(cells.hint("rebalance", "delivery"), "cells")
         for delivery in sorted(r.delivery for r in cells.select("delivery").distinct().collect()):

@@ -41,12 +41,13 @@ def counts_known_on(lines: DataFrame, export_files: DataFrame, dates: list[date]
     change = F.col("deaths") - F.lag("deaths", 1, 0).over(history)
     passed = F.filter(F.array(*[F.lit(_microseconds(day)) for day in dates]).cast("array<bigint>"),
                       lambda start: start <= F.unix_micros("published_at"))
+    passed = F.coalesce(F.size(passed), F.lit(0))
     later = F.slice(F.array(*map(F.lit, dates)).cast("array<date>"), F.col("_passed") + 1, F.lit(max(1, len(dates))))
     with WorkTables(lines.sparkSession, "counts-known-on") as work:
-        cells = covered_cells(lines, export_files, work)
+        cells = covered_cells(lines, export_files, work, passed)
         for label in ("sex", "age_group", "area", "month"):
             cells = cells.where(F.col(label) != C.SUBTOTAL_LABEL)
-        changes = (cells.select("area", "year", change.alias("change"), F.coalesce(F.size(passed), F.lit(0)).alias("_passed"))
+        changes = (cells.select("area", "year", change.alias("change"), passed.alias("_passed"))
                    .groupBy("area", "year", "_passed").agg(F.sum("change").alias("change")))
         known = (changes.select(F.explode(later).alias("known_on"), "area", "year", "change")
                  .groupBy("known_on", "area", "year").agg(F.sum("change").alias("deaths")))

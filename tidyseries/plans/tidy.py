@@ -109,14 +109,20 @@ def check_years(lines: DataFrame, complete: DataFrame) -> None:
 CELL = ("sex", "age_group", "area", "year", "month")
 
 
-def covered_cells(lines: DataFrame, export_files: DataFrame, work: WorkTables) -> DataFrame:
-    """What each export says of each cell that it covers: ``(registration_year, cell..., publication, published_at, file_id, deaths)``.
+def covered_cells(lines: DataFrame, export_files: DataFrame, work: WorkTables, period: Column | None = None) -> DataFrame:
+    """What exports say of the cells that they cover: ``(registration_year, cell..., publication, published_at, file_id, deaths)``.
 
     An export covers a cell (sex, age group, area, year, month) with a blank or
     zero count too.  ``publication`` numbers the exports of a registration year
     by time and ``file_id``; those without an entry in ``export_files`` come first.
     Fails as :func:`crosstab_to_tidy` does.
 
+    The last publication of each cell is there for every ``period``, which is
+    computed from ``published_at``; without one, only the very last is sure to be.
+    A column that a later export of the period publishes again for the same sexes and
+    age groups is left out before its cells are read, so that cells do not
+    pile up where exports overlap.
+
     Whole records are brought together by registration year, sex and age group.
     All exports of a cell then lie in one task, so that cells, which take many
     times the room of their records, are compared where they are taken apart.
@@ -125,12 +131,15 @@ def covered_cells(lines: DataFrame, export_files: DataFrame, work: WorkTables) -
     check_years(lines, complete)
     in_order = Window.partitionBy("registration_year").orderBy(F.col("published_at").asc_nulls_first(), "file_id")
     files = (complete.select("file_id").join(export_files.select("file_id", "registration_year", "published_at"), "file_id", "left")
-             .withColumn("publication", F.row_number().over(in_order)))
+             .withColumns({"publication": F.row_number().over(in_order), "_period": F.lit(0) if period is None else period})
+             .join(C.record_sets(lines, complete), "file_id"))
     dated = work.store(complete.join(files, "file_id"), "dated-layouts")
+    current = work.store(C.only_current_columns(dated, "registration_year", "_period"), "current-layouts")
     of_file = ("registration_year", "published_at", "publication")
-    kept = C.kept_records(C.data_records(lines, dated, *of_file)).select(
+    kept = C.kept_records(C.current_values(C.data_records(lines, current, "current", *of_file))).select(
         "file_id", *of_file, "sex", "age_group", "counts", *C.LAYOUT_ARRAYS)
-    cells = C.record_cells(kept.repartition(C.comparing_tasks(dated), "registration_year", "sex", "age_group"), *of_file)
+    tasks = C.comparing_tasks(current.withColumn("width", F.size("complete")))
+    cells = C.record_cells(kept.repartition(tasks, "registration_year", "sex", "age_group"), *of_file)
     return (cells.where(F.col("year").isNotNull()).groupBy("registration_year", *CELL, "publication", "published_at", "file_id")
             .agg(F.sum(F.greatest("deaths", F.lit(0))).alias("deaths")))
 
