@@ -77,3 +77,11 @@ def test_columns_published_again_for_the_same_records_are_not_compared(spark):
     assert found == {(0, "South", "Hombre", 6), (0, "South", "Mujer", 8), (1, "North", "Hombre", 1), (1, "North", "Mujer", 0),
                      (1, "East", "Hombre", 3), (1, "East", "Mujer", 2), (2, "North", "Mujer", 9), (2, "East", "Mujer", 9)}
     assert apart == 10
+
+
+def test_the_check_of_years_reads_only_columns_without_one(spark):
+    # An export made up for the test: its second column has a usable year, its last one no month.
+    export = [",,North,South,East,West", ",,Title", ",,Total,2001,n/a,Total", ",,Enero,Enero,Enero,", "Hombre,1 a 4 años,5,6,7,8", ",1 a 4 años,1,1,1,1"]
+    lines = spark.createDataFrame([(1, n, line) for n, line in enumerate(export)], "file_id long, line_no int, line string")
+    found = C.counts_in_bad_years(lines, C.stored_layouts(lines)).select("pos", "area", "year_label", "year", "deaths")
+    assert sorted(map(tuple, found.collect())) == [(2, "North", "Total", None, 5), (4, "East", "n/a", None, 7)]

@@ -446,10 +446,20 @@ def parse_year_labels(lines: DataFrame, layouts: DataFrame | None = None) -> Dat
     return layout_columns(lay).select("file_id", "pos", "year_label", year_from_label("year_label").alias("year"))
 
 
+def counts_in_bad_years(lines: DataFrame, layouts: DataFrame) -> DataFrame:
+    """Positive counts of kept records in columns whose label gives no ``int`` year, with their labels.
+
+    Only cells of such columns are parsed, and only files that have one are read apart.
+    """
+    no_year = F.transform("year_at", lambda at, i: F.get(F.col("complete"), i) & F.get(F.col("year_numbers"), at - 1).isNull())
+    affected = layouts.withColumn("complete", no_year).where(F.array_contains("complete", True))
+    others_blank = F.transform("values", lambda value, i: F.when(F.get(F.col("complete"), i), value).otherwise(""))
+    return kept_cells(data_records(lines, affected).withColumn("values", others_blank)).where("deaths > 0")
+
+
 def _emitted_below(bad: DataFrame, lines: DataFrame, layouts: DataFrame) -> DataFrame:
     """The kept columns ``bad (file_id, pos, year_label)`` and how many counts the reshape emits below them."""
-    affected = layouts.join(bad.select("file_id").distinct(), "file_id", "left_semi")
-    emitted = (kept_cells(data_records(lines, affected)).where(F.col("deaths") > 0)
+    emitted = (counts_in_bad_years(lines, layouts)
                .join(bad.select("file_id", "pos"), ["file_id", "pos"], "left_semi")
                .groupBy("file_id", "pos").agg(F.count(F.lit(1)).alias("emitted_cells")))
     return (bad.join(emitted, ["file_id", "pos"], "left")

@@ -100,10 +100,9 @@ def checked_layouts(lines: DataFrame, work: WorkTables) -> DataFrame:
 
 
 def check_years(lines: DataFrame, complete: DataFrame) -> None:
-    """Raises when a column with a bad year label has a count; reads only files with such a column."""
-    bad = C.bad_year_columns(complete).select("file_id").distinct()
-    if not bad.isEmpty():
-        _raise_for(_bad_years(C.tidy_rows(lines, complete.join(bad, "file_id", "left_semi"))), *BAD_YEARS)
+    """Raises when a column with a bad year label has a count; parses only such columns."""
+    if _has_bad_year_columns(complete):
+        _raise_for(_bad_years(C.counts_in_bad_years(lines, complete)), *BAD_YEARS)
 
 
 CELL = ("sex", "age_group", "area", "year", "month")
