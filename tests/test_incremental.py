@@ -64,3 +64,24 @@ def test_a_failed_delivery_changes_nothing(spark, scratch, monkeypatch):
     assert rows(monthly_totals(spark, scratch)) == before
     assert apply_delivery(later, scratch, "second")
     assert rows(monthly_totals(spark, scratch)) == [("North", 2001, "Mayo", 5, 9)]
+
+
+def test_a_delivery_stores_only_what_it_published(spark, scratch):
+    apply_delivery(cells(spark, (1, "North", 2001, 5), (1, "South", 2001, 3)), scratch, "first")
+    apply_delivery(cells(spark, (2, "North", 2001, 9)), scratch, "second")
+    assert [r.area for r in spark.read.parquet(f"{scratch}/cells/number=2").collect()] == ["North"]
+    assert rows(monthly_totals(spark, scratch)) == [("North", 2001, "Mayo", 5, 9), ("South", 2001, "Mayo", 5, 3)]
+
+
+def test_later_exports_carry_on_from_the_stored_totals(spark, scratch):
+    folder = os.path.join(data_root(), "sf0.001")
+    lines, files = (read_table(spark, folder, name) for name in ("crosstab_lines", "export_files"))
+    known = files.join(lines.select("file_id").distinct(), "file_id", "left_semi")
+    early = known.where(F.year("published_at") < known.agg(F.median(F.year("published_at"))).first()[0])
+    incremental_rollups(lines.join(early, "file_id", "left_semi"), files, f"{scratch}/out")
+    kept = spark.read.parquet(f"{scratch}/out/cells").inputFiles()
+    got = rows(incremental_rollups(lines, files, f"{scratch}/out"))
+    assert kept and set(kept) < set(spark.read.parquet(f"{scratch}/out/cells").inputFiles())
+    latest = latest_release_counts(lines, files, f"{scratch}/latest")
+    want = latest.groupBy("area", "year", "month").agg(F.sum("deaths").alias("total")).withColumn("month_num", month_number("month"))
+    assert got == rows(want.select("area", "year", "month", "month_num", "total"))
