@@ -101,7 +101,7 @@ def test_counts_of_a_record_are_read_as_single_counts_are(spark):
 
     # Cell texts made up for the test.
     texts = ["", " ", "0", "5", "-4", "+5", "007", "5.0", "2.9", "1e1", " 7 ", " 8", "\x005", "1,234", "abc", "-0",
-             "9223372036854775807", "9223372036854775808", None]
+             "000000000000000012", "0000000000000000012", "9223372036854775807", "9223372036854775808", None]
     rows = spark.createDataFrame([(texts,)], "cells array<string>")
     together = rows.select(parse_counts_in("cells")).first()[0]
     assert together == [r[0] for r in rows.selectExpr("posexplode(cells) AS (i, c)").orderBy("i").select(parse_count("c")).collect()]
