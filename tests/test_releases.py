@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.conftest import data_root
 from tidyseries.operators import crosstab as C
 from tidyseries.plans.releases import counts_known_on, new_years_since, repeated_exports
-from tidyseries.plans.tidy import covered_cells, latest_release_counts
+from tidyseries.plans.tidy import covered_cells, current_layouts, latest_release_counts
 from tidyseries.session import WorkTables
 from tidyseries.sources.tables import read_table
 
@@ -85,3 +85,24 @@ def test_the_check_of_years_reads_only_columns_without_one(spark):
     lines = spark.createDataFrame([(1, n, line) for n, line in enumerate(export)], "file_id long, line_no int, line string")
     found = C.counts_in_bad_years(lines, C.stored_layouts(lines)).select("pos", "area", "year_label", "year", "deaths")
     assert sorted(map(tuple, found.collect())) == [(2, "North", "Total", None, 5), (4, "East", "n/a", None, 7)]
+
+
+def test_known_counts_follow_records_that_only_some_exports_have(spark):
+    # Three exports made up for the test: the second lacks the records of women, the third has those of one age group.
+    # Men of 1 to 4 and of 10 to 14 years are always together.
+    head = [",,North,Total", ",,Title", ",,2001,2001", ",,Enero,Enero"]
+    one = [*head, "Hombre,1 a 4 años,1,1", "Hombre,5 a 9 años,2,2", "Mujer,1 a 4 años,4,4", "Mujer,5 a 9 años,8,8", "Total,1 a 4 años,5,5", "Hombre,10 a 14 años,16,1"]
+    two = [*head, "Hombre,1 a 4 años,10,1", "Hombre,10 a 14 años,32,1", "Hombre,5 a 9 años,,2", "Hombre,5 a 9 años,20,2"]
+    three = [*head, "Hombre,5 a 9 años,100,1", "Mujer,5 a 9 años,200,1"]
+    lines = spark.createDataFrame([(i, n, line) for i, own in enumerate((one, two, three)) for n, line in enumerate(own)],
+                                  "file_id long, line_no int, line string")
+    files = spark.createDataFrame([(i, 2001, f"{2002 + i}-03-01 00:00:00") for i in range(3)], "file_id long, registration_year int, at string")
+    files = files.select("file_id", "registration_year", F.to_timestamp("at").alias("published_at"))
+    found = {(r.known_on.year, r.area, r.year, r.deaths) for r in counts_known_on(lines, files, new_years_since(lines, files)).collect()}
+    assert found == {(2003, "North", 2001, 31), (2004, "North", 2001, 74), (2005, "North", 2001, 346)}
+    with WorkTables(spark, "parts") as work:
+        parts = C.record_parts(lines, current_layouts(lines, files, work, F.col("file_id")))
+        together = {frozenset(map(tuple, r.records)) for r in parts.where("sex != 'Total'").groupBy("part").agg(
+            F.collect_list(F.struct("sex", "age_group")).alias("records")).collect()}
+    assert together == {frozenset([("Hombre", "1 a 4 años"), ("Hombre", "10 a 14 años")]), frozenset([("Hombre", "5 a 9 años")]),
+                        frozenset([("Mujer", "1 a 4 años")]), frozenset([("Mujer", "5 a 9 años")])}

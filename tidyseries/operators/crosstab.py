@@ -229,6 +229,11 @@ def _column_labels(index: str) -> list[Column]:
             label("year").alias("year_label"), label("month").alias("month")]
 
 
+def _column_year(index: str) -> Column:
+    """The ``int`` year of the column with that index, from the layout arrays beside it."""
+    return F.get(F.col("year_numbers"), F.get(F.col("year_at"), F.col(index)) - 1).alias("year")
+
+
 def layout_columns(layouts: DataFrame, complete_only: bool = True) -> DataFrame:
     """One row per file and value column: ``(file_id, pos, area, year_label, month)``."""
     # The outer form spares the filter for empty arrays that Spark puts before
@@ -403,8 +408,7 @@ def kept_records(data: DataFrame) -> DataFrame:
 def record_cells(kept: DataFrame, *extra: str) -> DataFrame:
     """Cells of :func:`kept_records` at kept columns, with labels, ``int`` year and parsed count."""
     keys = ("file_id", *extra, "sex", "age_group")
-    year = F.get(F.col("year_numbers"), F.get(F.col("year_at"), F.col("_i")) - 1).alias("year")
-    return _complete_cells(kept, "counts", "deaths", *keys).select(*keys, *_column_labels("_i"), year, "deaths")
+    return _complete_cells(kept, "counts", "deaths", *keys).select(*keys, *_column_labels("_i"), _column_year("_i"), "deaths")
 
 
 def kept_cells(data: DataFrame, *extra: str) -> DataFrame:
@@ -487,14 +491,47 @@ def short_files(lines: DataFrame, layouts: DataFrame | None = None) -> DataFrame
             .where(F.col("records") < HEADER_RECORDS))
 
 
+def _record_keys(lines: DataFrame, layouts: DataFrame) -> DataFrame:
+    """``(file_id, sex, age_group)`` of the kept records of the files in ``layouts``."""
+    cells = records(lines).select("file_id", "line_no", csv_cell("line", 0).alias("sex_cell"), csv_cell("line", 1).alias("age_cell"))
+    data = cells.join(layouts.select("file_id", "last_header_line"), "file_id").where("line_no > last_header_line")
+    return keyed_records(data).where(_has_keys()).select("file_id", "sex", "age_group")
+
+
 def record_sets(lines: DataFrame, layouts: DataFrame) -> DataFrame:
     """``(file_id, record_set)`` of files with kept records; equal if the files have the same sexes and age groups."""
-    keys = keyed_records(records(lines).select("file_id", "line_no", csv_cell("line", 0).alias("sex_cell"), csv_cell("line", 1).alias("age_cell"))
-                         .join(layouts.select("file_id", "last_header_line"), "file_id").where("line_no > last_header_line")).where(_has_keys())
-    return keys.groupBy("file_id").agg(
+    return _record_keys(lines, layouts).groupBy("file_id").agg(
         F.sha2(F.to_json(F.sort_array(F.collect_set(F.struct("sex", "age_group")))), 256).alias("record_set"))
 
 
+def record_parts(lines: DataFrame, layouts: DataFrame) -> DataFrame:
+    """``(sex, age_group, part)``: two records are in one part if every export has both of them or neither.
+
+    ``layouts`` have the ``record_set`` of their export, of which one export is
+    read.  The numbers of the parts are not the same each time, so the result has to be stored.
+    """
+    one_of_each = layouts.groupBy("record_set").agg(F.min("file_id").alias("file_id"))
+    held = _record_keys(lines, layouts.join(one_of_each, "file_id", "left_semi")).distinct()
+    # Two 64-bit hashes of the exports that hold a record stand for them, however many there are.
+    holders = [F.bit_xor(F.xxhash64(F.lit(seed), "file_id")).alias(f"_holders{seed}") for seed in (1, 2)]
+    parts = (held.groupBy("sex", "age_group").agg(*holders).groupBy("_holders1", "_holders2")
+             .agg(F.collect_list(F.struct("sex", "age_group")).alias("_records")))
+    return parts.select(F.monotonically_increasing_id().alias("part"), "_records").select("part", F.inline("_records"))
+
+
+def part_cells(kept: DataFrame, parts: DataFrame, layouts: DataFrame, tasks: int, *extra: str) -> DataFrame:
+    """Cells of :func:`kept_records` added up over the records of each part: ``(file_id, extra..., part, labels..., year, deaths)``.
+
+    Only numbers are moved and added up; the labels of a column are looked up for its sums.
+    """
+    counts = kept.join(parts, ["sex", "age_group"]).select("file_id", "part", "counts").repartition(tasks, "file_id", "part")
+    sums = (counts.select("file_id", "part", F.posexplode_outer("counts").alias("_i", "deaths")).where("_i IS NOT NULL")
+            .groupBy("file_id", "part", "_i").agg(F.sum(F.greatest("deaths", F.lit(0))).alias("deaths")))
+    return (sums.join(layouts.select("file_id", *extra, *LAYOUT_ARRAYS), "file_id")
+            .where(F.get(F.col("complete"), F.col("_i")))
+            .select("file_id", *extra, "part", *_column_labels("_i"), _column_year("_i"), "deaths"))
+
+
 def only_current_columns(layouts: DataFrame, *period: str) -> DataFrame:
     """Layouts without the columns that a later export of the same ``period`` publishes again for the same records.
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidyseries.operators import crosstab as C
-from tidyseries.plans.tidy import CELL, check_years, checked_layouts, covered_cells
+from tidyseries.plans.tidy import OF_EXPORT, check_years, checked_layouts, current_layouts, current_records, current_tasks
 from tidyseries.session import WorkTables, materialize
 
 
@@ -33,21 +33,28 @@ def counts_known_on(lines: DataFrame, export_files: DataFrame, dates: list[date]
     year has no row while nothing is known of it.
 
     Each publication of a cell changes what was known by the difference to the
-    one before it.  These changes are summed per area, year and date first, so
-    only small sums are carried on to later dates.
+    one before it.  Records that exports have only together always change
+    together, so they are added up before publications are compared.  The changes
+    are summed per area, year and date, so only small sums are carried on to later dates.
     """
     dates = sorted(set(dates))
-    history = Window.partitionBy("registration_year", *CELL).orderBy("publication")
+    cell = ("registration_year", "part", "area", "year", "month")
+    history = Window.partitionBy(*cell).orderBy("publication")
     change = F.col("deaths") - F.lag("deaths", 1, 0).over(history)
     passed = F.filter(F.array(*[F.lit(_microseconds(day)) for day in dates]).cast("array<bigint>"),
                       lambda start: start <= F.unix_micros("published_at"))
     passed = F.coalesce(F.size(passed), F.lit(0))
     later = F.slice(F.array(*map(F.lit, dates)).cast("array<date>"), F.col("_passed") + 1, F.lit(max(1, len(dates))))
     with WorkTables(lines.sparkSession, "counts-known-on") as work:
-        cells = covered_cells(lines, export_files, work, passed)
-        for label in ("sex", "age_group", "area", "month"):
-            cells = cells.where(F.col(label) != C.SUBTOTAL_LABEL)
-        changes = (cells.select("area", "year", change.alias("change"), passed.alias("_passed"))
+        current = current_layouts(lines, export_files, work, passed)
+        parts = work.store(C.record_parts(lines, current), "record-parts")
+        tasks = current_tasks(current)
+        kept = current_records(lines, current).where((F.col("sex") != C.SUBTOTAL_LABEL) & (F.col("age_group") != C.SUBTOTAL_LABEL))
+        cells = (C.part_cells(kept, parts, current, tasks, *OF_EXPORT).where(F.col("year").isNotNull())
+                 .where((F.col("area") != C.SUBTOTAL_LABEL) & (F.col("month") != C.SUBTOTAL_LABEL)))
+        known_cells = (cells.repartition(tasks, *cell).groupBy(*cell, "publication", "published_at")
+                       .agg(F.sum("deaths").alias("deaths")))
+        changes = (known_cells.select("area", "year", change.alias("change"), passed.alias("_passed"))
                    .groupBy("area", "year", "_passed").agg(F.sum("change").alias("change")))
         known = (changes.select(F.explode(later).alias("known_on"), "area", "year", "change")
                  .groupBy("known_on", "area", "year").agg(F.sum("change").alias("deaths")))

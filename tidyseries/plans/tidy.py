@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from tidyseries.operators import crosstab as C
 from tidyseries.session import WorkTables, delete_folder
 from tidyseries.sources.sinks import move_parquet, write_parquet
+from tidyseries.sources.tables import dealt_out
 
 MAX_LISTED = 20
 
@@ -108,23 +109,21 @@ def check_years(lines: DataFrame, complete: DataFrame) -> None:
 CELL = ("sex", "age_group", "area", "year", "month")
 
 
-def covered_cells(lines: DataFrame, export_files: DataFrame, work: WorkTables, period: Column | None = None) -> DataFrame:
-    """What exports say of the cells that they cover: ``(registration_year, cell..., publication, published_at, file_id, deaths)``.
+OF_EXPORT = ("registration_year", "published_at", "publication")
 
-    An export covers a cell (sex, age group, area, year, month) with a blank or
-    zero count too.  ``publication`` numbers the exports of a registration year
-    by time and ``file_id``; those without an entry in ``export_files`` come first.
-    Fails as :func:`crosstab_to_tidy` does.
+
+def current_layouts(lines: DataFrame, export_files: DataFrame, work: WorkTables, period: Column | None = None) -> DataFrame:
+    """The stored layouts of exports with their ``OF_EXPORT`` columns, without the columns that were soon published again.
+
+    ``publication`` numbers the exports of a registration year by time and
+    ``file_id``; those without an entry in ``export_files`` come first.  Fails as
+    :func:`crosstab_to_tidy` does.
 
     The last publication of each cell is there for every ``period``, which is
     computed from ``published_at``; without one, only the very last is sure to be.
     A column that a later export of the period publishes again for the same sexes and
     age groups is left out before its cells are read, so that cells do not
     pile up where exports overlap.
-
-    Whole records are brought together by registration year, sex and age group.
-    All exports of a cell then lie in one task, so that cells, which take many
-    times the room of their records, are compared where they are taken apart.
     """
     complete = checked_layouts(lines, work)
     check_years(lines, complete)
@@ -133,12 +132,34 @@ def covered_cells(lines: DataFrame, export_files: DataFrame, work: WorkTables, p
              .withColumns({"publication": F.row_number().over(in_order), "_period": F.lit(0) if period is None else period})
              .join(C.record_sets(lines, complete), "file_id"))
     dated = work.store(complete.join(files, "file_id"), "dated-layouts")
-    current = work.store(C.only_current_columns(dated, "registration_year", "_period"), "current-layouts")
-    of_file = ("registration_year", "published_at", "publication")
-    kept = C.kept_records(C.current_values(C.data_records(lines, current, "current", *of_file))).select(
-        "file_id", *of_file, "sex", "age_group", "counts", *C.LAYOUT_ARRAYS)
-    tasks = C.comparing_tasks(current.withColumn("width", F.size("complete")))
-    cells = C.record_cells(kept.repartition(tasks, "registration_year", "sex", "age_group"), *of_file)
+    return work.store(C.only_current_columns(dated, "registration_year", "_period"), "current-layouts")
+
+
+def current_records(lines: DataFrame, current: DataFrame) -> DataFrame:
+    """Kept records of exports with the parsed ``counts`` of their columns in :func:`current_layouts`."""
+    # Only here are cells taken apart, which one task for a small table would slow down.
+    return C.kept_records(C.current_values(C.data_records(dealt_out(lines, "file_id", "line_no"), current, "current", *OF_EXPORT)))
+
+
+def current_tasks(current: DataFrame) -> int:
+    """How many tasks the cells of :func:`current_layouts` are dealt out to."""
+    return C.comparing_tasks(current.withColumn("width", F.size("complete")))
+
+
+def covered_cells(lines: DataFrame, export_files: DataFrame, work: WorkTables, period: Column | None = None) -> DataFrame:
+    """What exports say of the cells that they cover: ``(registration_year, cell..., publication, published_at, file_id, deaths)``.
+
+    An export covers a cell (sex, age group, area, year, month) with a blank or
+    zero count too.  Cells come from the columns of :func:`current_layouts`, which
+    tells what ``publication`` and ``period`` are.
+
+    Whole records are brought together by registration year, sex and age group.
+    All exports of a cell then lie in one task, so that cells, which take many
+    times the room of their records, are compared where they are taken apart.
+    """
+    current = current_layouts(lines, export_files, work, period)
+    kept = current_records(lines, current).select("file_id", *OF_EXPORT, "sex", "age_group", "counts", *C.LAYOUT_ARRAYS)
+    cells = C.record_cells(kept.repartition(current_tasks(current), "registration_year", "sex", "age_group"), *OF_EXPORT)
     return (cells.where(F.col("year").isNotNull()).groupBy("registration_year", *CELL, "publication", "published_at", "file_id")
             .agg(F.sum(F.greatest("deaths", F.lit(0))).alias("deaths")))
 
