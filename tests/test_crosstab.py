@@ -196,3 +196,18 @@ def test_subtotal_check_lists_mismatches(spark):
     texts[4] = texts[4][:-1] + "10"  # publish 10 where the areas add up to 4 + 5
     mism = [tuple(r) for r in C.crosstab_subtotal_check(lines_df(spark, texts)).collect()]
     assert mism == [(1, 4, 9, "Hombre", "20-24 años", "2021", "Enero", 10, 9)]
+
+
+def test_quality_report_of_odd_files(spark):
+    """Lines made up for the test: late headers, repeated and unnumbered lines, files without data or headers."""
+    head = [",,A,", ",,t,t", ",,2020,2020", ",,Enero,Mayo"]
+    found = [(1, i, text) for i, text in enumerate(["", " "] * 5 + head + ["Mujer,x,5,1", "", "Hombre,x,n/a,2"])]
+    found += [(2, i, text) for i, text in enumerate(head + ["Mujer,x,3,1", "Mujer,x,3,1", ",x,9,9"])] + [(2, 5, "Mujer,x,3,1")]
+    found += [(3, i, text) for i, text in enumerate(head)] + [(4, i, text) for i, text in enumerate(head[:3])] + [(5, 0, "")]
+    found += [(6, None, head[0])] + [(6, i, text) for i, text in enumerate(head[1:] + ["Mujer,x,7,1", None])] + [(None, 0, "x")]
+    lines = spark.createDataFrame(found, "file_id bigint, line_no int, line string").repartition(5, "file_id", "line_no")
+    got = {tuple(r) for r in C.crosstab_quality_report(lines).collect()}
+    assert got == {(1, 1, 1, 2, 2, 1, 1, 5), (2, 1, 1, 4, 3, 0, 3, 9), (3, 1, 1, 0, 0, 0, 0, 0), (6, 1, 1, 1, 1, 0, 1, 7)}
+    assert C.crosstab_quality_report(lines.limit(0)).isEmpty()
+    whole, limited = C.file_layouts(lines), C.file_layouts(lines, C.last_header_line_no(lines))
+    assert sorted(whole.collect(), key=str) == sorted(limited.collect(), key=str)

@@ -58,6 +58,15 @@ def test_a_large_file_meets_its_layout_in_many_tasks(spark):
     assert len(sizes) > 4 and max(r["count"] for r in sizes) < 200
 
 
+def test_repartitioned_text_is_shuffled_once_for_the_quality_report(spark):
+    head = [",,A,A", ",,t,t", ",,2020,2020", ",,Enero,Mayo"]
+    one_file = spark.createDataFrame([(7, i, text) for i, text in enumerate(head + ["Mujer,Total,1,0"] * 20)],
+                                     "file_id bigint, line_no int, line string").repartition(4, "file_id", "line_no")
+    below = r"REPARTITION_BY_NUM[^\n]*\n(?:[^\n]*Project[^\n]*\n)?[^\n]*Filter[^\n]*line_no#\d+ "
+    assert re.search(below + "<= 3", plan(C.file_layouts(one_file, C.last_header_line_no(one_file))))
+    assert re.search(below + "> 3", plan(C.crosstab_quality_report(one_file)))
+
+
 def test_top_areas_is_a_distributed_top_k_over_a_pruned_scan(spark, data_dir):
     p = plan(R.top_areas(facts(spark, data_dir)))
     assert "TakeOrderedAndProject" in p

@@ -161,7 +161,12 @@ def value_texts(cells: Column, width: Column) -> Column:
     return padded_slice(cells, FIRST_VALUE_POS, width - FIRST_VALUE_POS)
 
 
-def file_layouts(lines: DataFrame) -> DataFrame:
+def last_header_line_no(lines: DataFrame) -> int | None:
+    """The largest line number of a header record in any file; no text is shuffled to find it."""
+    return leading_records(lines, HEADER_RECORDS).agg(F.max("line_no")).first()[0]
+
+
+def file_layouts(lines: DataFrame, header_end: int | None = None) -> DataFrame:
     """One row per file that has records: its header records and column labels.
 
     Columns: ``file_id``, ``header_records`` (records found among 0..3),
@@ -172,8 +177,12 @@ def file_layouts(lines: DataFrame) -> DataFrame:
     ``2 <= pos < width``, the number of its label in them, from 1, or 0 for a
     blank one.  ``complete`` flags the columns without a blank label, and
     ``year_numbers`` holds the ``int`` year of each label in ``years``, or NULL.
+
+    With ``header_end``, the :func:`last_header_line_no`, the text of later lines
+    is left where it is read, even if ``lines`` are repartitioned.
     """
-    head = leading_records(lines, HEADER_RECORDS)
+    first = lines if header_end is None else lines.where(F.col("line_no").isNull() | (F.col("line_no") <= header_end))
+    head = leading_records(first, HEADER_RECORDS)
 
     def line_of(idx: int) -> Column:
         return F.max(F.when(F.col("record_idx") == idx, F.col("line")))
@@ -207,14 +216,14 @@ def _numbers_in(distinct: str, labels: str) -> Column:
         F.transform(labels, lambda label: F.array_position(distinct, label).cast("int")))
 
 
-def complete_layouts(lines: DataFrame) -> DataFrame:
+def complete_layouts(lines: DataFrame, header_end: int | None = None) -> DataFrame:
     """Layouts of files that have all four header records."""
-    return file_layouts(lines).where(F.col("header_records") == HEADER_RECORDS)
+    return file_layouts(lines, header_end).where(F.col("header_records") == HEADER_RECORDS)
 
 
-def stored_layouts(lines: DataFrame) -> DataFrame:
+def stored_layouts(lines: DataFrame, header_end: int | None = None) -> DataFrame:
     """Complete layouts in a stored table, whose size tells Spark whether to broadcast them."""
-    return materialize(complete_layouts(lines), "layouts")
+    return materialize(complete_layouts(lines, header_end), "layouts")
 
 
 LABEL_ARRAYS = ("areas", "years", "months", "area_at", "year_at", "month_at")
@@ -593,13 +602,16 @@ def crosstab_subtotal_check(lines: DataFrame) -> DataFrame:
 def crosstab_quality_report(lines: DataFrame) -> DataFrame:
     """Per file: columns kept and dropped, records kept, unparsed cells, rows and deaths emitted.
 
-    All figures of the data records come from one pass over their cells.
+    All figures of the data records come from one pass over their cells.  The
+    header lines are read for the layouts and the others for that pass, so that
+    repartitioned text is shuffled once.
     """
-    lay = stored_layouts(lines)
+    lay = stored_layouts(lines, last_header_line_no(lines))
+    data = lines.where(F.col("line_no") > lay.agg(F.min("last_header_line")).first()[0])
     kept_columns = F.size(F.filter("complete", lambda c: c))
     columns = lay.select("file_id", kept_columns.cast("int").alias("kept_columns"),
                          (F.size("complete") - kept_columns).cast("int").alias("dropped_columns"))
-    cells = keyed_records(data_records(lines, lay)).select(
+    cells = keyed_records(data_records(data, lay)).select(
         "file_id", _has_keys().alias("_keyed"), "complete", F.posexplode_outer("values").alias("_i", "value"))
     # A record counts at its first cell; one without value cells has a single row without an index.
     first = F.coalesce(F.col("_i"), F.lit(0)) == 0
