@@ -8,6 +8,7 @@ from tidyseries.operators import crosstab as C
 from tidyseries.operators import evaluate as E
 from tidyseries.operators import reports as R
 from tidyseries.operators import rollups as M
+from tidyseries.plans.roundtrip import crosstab_roundtrip
 
 
 def plan(df) -> str:
@@ -67,6 +68,23 @@ def test_repartitioned_text_is_shuffled_once_for_the_quality_report(spark):
     assert re.search(below + "> 3", plan(C.crosstab_quality_report(one_file)))
 
 
+def test_the_round_trip_lays_facts_out_once(spark, data_dir):
+    given = facts(spark, data_dir).limit(500)
+    assert not set(crosstab_roundtrip(given).inputFiles()) & set(given.inputFiles())
+
+
+def test_the_round_trip_of_odd_facts(spark):
+    """Facts made up for the test: repeated, without a label or count, below zero, with labels that need quotes."""
+    found = [("Mujer", "x", "A", 2020, "Mayo", 3)] * 2 + [(" Mujer", "x", 'B "1", C', 2020, " Mayo", 4), ("Mujer", "x", 'B "1", C', 2020, "Mayo", 1)]
+    found += [(None, "x", "A", 2020, "Mayo", 9), ("Mujer", None, "A", 2020, "Mayo", 9), ("Mujer", "x", None, 2020, "Mayo", 9),
+              ("Mujer", "x", "A", 2020, None, 9), ("Mujer", "x", " ", 2020, "Mayo", 9), ("Hombre", "x", "A", 2020, "Mayo", -2),
+              ("Hombre", "x", "A", 2021, "Mayo", None)]
+    odd = spark.createDataFrame(found, "sex string, age_group string, area string, year int, month string, deaths long")
+    assert sorted(map(tuple, crosstab_roundtrip(odd).collect())) == [
+        ("Mujer", "x", "A", 2020, "Mayo", 6), ("Mujer", "x", 'B "1", C', 2020, "Mayo", 5)]
+    assert crosstab_roundtrip(odd.limit(0)).isEmpty()
+
+
 def test_top_areas_is_a_distributed_top_k_over_a_pruned_scan(spark, data_dir):
     p = plan(R.top_areas(facts(spark, data_dir)))
     assert "TakeOrderedAndProject" in p

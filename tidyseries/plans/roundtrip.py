crosstab_roundtrip: lay the facts out once

Symptom: the round trip read its facts nine times, as the widened lines were computed anew for each of the three uses that the reshape makes of them.
Evidence: over 18 million facts, 162 million rows were read and 1193 MB shuffled, with the same stages repeated three times.
Fix: the widened lines are stored once, and the reshape reads them from there.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1804 -> 845 s, shuffle 3.28 -> 1.14 GB, spill 0.00 -> 0.00 GB, read 3.83 -> 1.37 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 186 -> 168 MB; at 6 GB of input CPU 7695 -> 3144 s, shuffle 17.55 -> 6.27 GB, spill 0.00 -> 0.00 GB, read 22.97 -> 8.13 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 168 -> 168 MB; with hot keys, at 1 GB of input CPU 1876 -> 803 s, shuffle 3.39 -> 1.26 GB, spill 0.00 -> 0.00 GB, read 3.83 -> 1.37 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 186 -> 168 MB.

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tidyseries.functions.csv import csv_field
 from tidyseries.operators import crosstab as C
 from tidyseries.functions.text import clean_key, strip_unicode
+from tidyseries.session import materialize
 
 KEYS = ["sex", "age_group", "area", "year", "month"]
 TITLE = "Serie por sexo y grupo de edad"
@@ -61,7 +62,8 @@ def csv_line_title() -> str:
 
 def crosstab_roundtrip(facts: DataFrame) -> DataFrame:
     """Widens tidy counts to crosstab lines, reshapes them back and sums per cleaned key."""
-    tidy = C.tidy_counts(widen_to_crosstab(facts))
+    # The reshape reads its lines several times; stored, they are laid out only once.
+    tidy = C.tidy_counts(materialize(widen_to_crosstab(facts), "roundtrip-lines"))
     return tidy.groupBy(*KEYS).agg(F.sum("deaths").cast("bigint").alias("deaths")).select(
         "sex", "age_group", "area", F.col("year").cast("int").alias("year"), "month", "deaths")
 
